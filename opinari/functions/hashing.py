@@ -1,0 +1,103 @@
+"""The classifier's feature index of a term, as a codegen-friendly Spark expression.
+
+``HashingTF`` places a term in bucket ``murmur3_x86_32(utf8(term), seed=42)``
+modulo the number of buckets (non-negative). Spark SQL's ``hash()`` uses the
+same MurmurHash3 with the same seed, but mixes a trailing partial 4-byte block
+differently, so the two agree only when the UTF-8 length is a multiple of 4.
+
+:func:`term_bucket` therefore hashes the 4-byte-aligned prefix with ``hash()``,
+undoes the final avalanche step (a bijection on 32 bits) to recover the inner
+hash state, and finishes the standard algorithm for the 0 to 3 tail bytes.
+Everything is straight-line 64-bit integer arithmetic in the JVM: no UDF and no
+per-byte loop.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MASK = 0xFFFFFFFF
+# MurmurHash3 x86_32 constants: the two block multipliers, the two avalanche
+# multipliers, and the modular inverses (mod 2^32) of the avalanche multipliers.
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+_F1 = 0x85EBCA6B
+_F2 = 0xC2B2AE35
+_F1_INV = 0xA5CB9243
+_F2_INV = 0x7ED1B41D
+
+
+def _mul32(x: Column, const: int) -> Column:
+    """(x * const) mod 2^32 for 0 <= x < 2^32, without 64-bit overflow."""
+    lo = x * F.lit(const & 0xFFFF)
+    hi = (x * F.lit(const >> 16)).bitwiseAND(F.lit(0xFFFF)) * F.lit(1 << 16)
+    return (lo + hi).bitwiseAND(F.lit(_MASK))
+
+
+def _rotl32(x: Column, r: int) -> Column:
+    return F.shiftleft(x, r).bitwiseOR(F.shiftrightunsigned(x, 32 - r)).bitwiseAND(F.lit(_MASK))
+
+
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value`` once (a lambda over a one-element array).
+
+    Each hashing step reads its input two or three times; binding the input to a
+    lambda variable keeps the expression linear in the number of steps however
+    the optimizer inlines it (nesting the steps directly grows exponentially).
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _fmix(h: Column) -> Column:
+    """MurmurHash3's final avalanche on an unsigned 32-bit value."""
+    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
+    h = _let(h, lambda v: _mul32(v, _F1))
+    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 13)))
+    h = _let(h, lambda v: _mul32(v, _F2))
+    return _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
+
+
+def _fmix_inverse(h: Column) -> Column:
+    """The inverse of :func:`_fmix` (each step is a bijection on 32 bits)."""
+    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
+    h = _let(h, lambda v: _mul32(v, _F2_INV))
+    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 13))
+             .bitwiseXOR(F.shiftrightunsigned(v, 26)))
+    h = _let(h, lambda v: _mul32(v, _F1_INV))
+    return _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
+
+
+def murmur3_utf8(term: Column | str) -> Column:
+    """MurmurHash3 x86_32 with seed 42 of the UTF-8 bytes of ``term``, as a signed int."""
+    t = F.col(term) if isinstance(term, str) else term
+
+    def from_bytes(data: Column) -> Column:
+        n = F.octet_length(data).cast("bigint")
+        aligned = n - n % F.lit(4)
+        # hash() of the aligned prefix is avalanche(state ^ aligned) ...
+        head = data.substr(F.lit(1), aligned.cast("int"))
+        state = _fmix_inverse(F.hash(head).cast("bigint").bitwiseAND(F.lit(_MASK))) \
+            .bitwiseXOR(aligned)
+        # ... and the 0-3 tail bytes form one little-endian word, mixed in once.
+        tail_hex = F.hex(data.substr((aligned + 1).cast("int"), F.lit(3)))
+        le_hex = F.concat(F.substring(tail_hex, 5, 2), F.substring(tail_hex, 3, 2),
+                          F.substring(tail_hex, 1, 2))
+        k1 = F.coalesce(F.conv(le_hex, 16, 10).cast("bigint"), F.lit(0))
+        k1 = _let(_mul32(k1, _C1), lambda v: _mul32(_rotl32(v, 15), _C2))
+        unsigned = _fmix(state.bitwiseXOR(k1).bitwiseXOR(n))
+        return _let(unsigned, lambda v: F.when(v >= F.lit(1 << 31), v - F.lit(1 << 32))
+                    .otherwise(v)).cast("int")
+
+    return _let(F.encode(t, "UTF-8"), from_bytes)
+
+
+def term_bucket(term: Column | str, num_buckets: int = 2048) -> Column:
+    """The ``HashingTF(numFeatures=num_buckets)`` index of a single term."""
+    return F.pmod(murmur3_utf8(term), F.lit(num_buckets)).cast("int")
+
+
+def with_term_bucket(df: DataFrame, term_col: str, out_col: str = "bucket",
+                     num_buckets: int = 2048) -> DataFrame:
+    """``df`` with ``out_col``, the ``HashingTF`` index of ``term_col``."""
+    return df.withColumn(out_col, term_bucket(F.col(term_col), num_buckets))
