@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinari.functions.text import text_stages
+from opinari.functions.text import spanish_stop_words, text_stages
 from opinari.operators import features as X
 from opinari.operators import model as M
 from opinari.plans.tables import prediction_log, read_table, table_path
@@ -163,6 +163,40 @@ def rescore_prediction_log(spark: SparkSession, data_dir: str, output: str | Non
     return spark.read.parquet(target)
 
 
+# The cleaning of ``opinari.functions.text.clean_text`` in SQL (RE2 and Java regex
+# read these patterns alike).
+_CLEAN_SQL = r"""trim(regexp_replace(regexp_replace(lower(coalesce(text, '')),
+    'http[^\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g'), '[^a-záéíóúñü]+', ' ', 'g'))"""
+
+CLEAN_TEXT_SQL = f"SELECT prediction_id, {_CLEAN_SQL} AS clean_text FROM prediction_log"
+
+TOKENIZE_SQL = f"""
+SELECT prediction_id, list_filter(string_split({_CLEAN_SQL}, ' '), lambda x: x <> '') AS tokens
+FROM prediction_log
+"""
+
+# ``{stop_words}`` takes a SQL list literal of the stop words (see ``stop_words_sql``).
+REMOVE_STOPWORDS_SQL = f"""
+SELECT prediction_id,
+       list_filter(string_split({_CLEAN_SQL}, ' '),
+                   lambda x: x <> '' AND NOT list_contains({{stop_words}}, lower(x))) AS terms
+FROM prediction_log
+"""
+
+TEXT_TERMS_SQL = f"""
+SELECT sample_id, text, label,
+       list_filter(string_split({_CLEAN_SQL}, ' '),
+                   lambda x: x <> '' AND NOT list_contains({{stop_words}}, lower(x))) AS terms
+FROM labelled_texts
+"""
+
+
+def stop_words_sql(sql: str, words: list[str] | None = None) -> str:
+    """Fill a ``{stop_words}`` placeholder with a SQL list of the stop words."""
+    listed = ", ".join("'" + w.replace("'", "''") + "'" for w in (words or spanish_stop_words()))
+    return sql.replace("{stop_words}", f"[{listed}]")
+
+
 def text_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = read_table(spark, data_dir, "labelled_texts").select("sample_id", "text", "label")
     return X.with_terms(corpus)
