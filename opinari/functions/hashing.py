@@ -51,21 +51,16 @@ def _let(value: Column, body) -> Column:
 
 def _fmix(h: Column) -> Column:
     """MurmurHash3's final avalanche on an unsigned 32-bit value."""
-    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
-    h = _let(h, lambda v: _mul32(v, _F1))
-    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 13)))
-    h = _let(h, lambda v: _mul32(v, _F2))
-    return _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
+    for step in _STEPS_FMIX:
+        h = _let(h, step)
+    return h
 
 
 def _fmix_inverse(h: Column) -> Column:
     """The inverse of :func:`_fmix` (each step is a bijection on 32 bits)."""
-    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
-    h = _let(h, lambda v: _mul32(v, _F2_INV))
-    h = _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 13))
-             .bitwiseXOR(F.shiftrightunsigned(v, 26)))
-    h = _let(h, lambda v: _mul32(v, _F1_INV))
-    return _let(h, lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)))
+    for step in _STEPS_INVERSE:
+        h = _let(h, step)
+    return h
 
 
 def murmur3_utf8(term: Column | str) -> Column:
@@ -99,5 +94,50 @@ def term_bucket(term: Column | str, num_buckets: int = 2048) -> Column:
 
 def with_term_bucket(df: DataFrame, term_col: str, out_col: str = "bucket",
                      num_buckets: int = 2048) -> DataFrame:
-    """``df`` with ``out_col``, the ``HashingTF`` index of ``term_col``."""
-    return df.withColumn(out_col, term_bucket(F.col(term_col), num_buckets))
+    """``df`` with ``out_col``, the ``HashingTF`` index of ``term_col``: the fast path.
+
+    Same value as :func:`term_bucket`, computed as one projection per hashing step,
+    which compiles to straight-line generated code instead of interpreted lambdas.
+    The steps stay separate because Catalyst does not merge projections that would
+    duplicate non-trivial expressions; the result comes out of a one-element
+    ``explode`` so that no filter on it can be pushed down into the steps (which
+    would inline them again).
+    """
+    h, n, k = "__mm_h", "__mm_n", "__mm_k"
+    t = F.col(term_col)
+    data = F.encode(t, "UTF-8")
+    length = F.octet_length(t).cast("bigint")
+    aligned = length - length % F.lit(4)
+    tail_hex = F.hex(data.substr((aligned + 1).cast("int"), F.lit(3)))
+    out = df.withColumns({
+        h: F.hash(data.substr(F.lit(1), aligned.cast("int"))).cast("bigint")
+        .bitwiseAND(F.lit(_MASK)),
+        n: length,
+        k: F.coalesce(F.conv(F.concat(F.substring(tail_hex, 5, 2), F.substring(tail_hex, 3, 2),
+                                      F.substring(tail_hex, 1, 2)), 16, 10).cast("bigint"),
+                      F.lit(0)),
+    })
+    steps = _STEPS_INVERSE + [
+        lambda v: v.bitwiseXOR(F.col(n) - F.col(n) % F.lit(4))
+        .bitwiseXOR(_mul32(_rotl32(_mul32(F.col(k), _C1), 15), _C2)).bitwiseXOR(F.col(n))
+    ] + _STEPS_FMIX
+    for step in steps:
+        out = out.withColumn(h, step(F.col(h)))
+    signed = F.when(F.col(h) >= F.lit(1 << 31), F.col(h) - F.lit(1 << 32)).otherwise(F.col(h))
+    bucket = F.pmod(signed, F.lit(num_buckets)).cast("int")
+    cols = [c for c in df.columns if c != out_col]
+    return out.select(*cols, F.explode(F.array(bucket)).alias(out_col))
+
+
+_STEPS_FMIX = [lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)),
+               lambda v: _mul32(v, _F1),
+               lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 13)),
+               lambda v: _mul32(v, _F2),
+               lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16))]
+
+_STEPS_INVERSE = [lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16)),
+                  lambda v: _mul32(v, _F2_INV),
+                  lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 13))
+                  .bitwiseXOR(F.shiftrightunsigned(v, 26)),
+                  lambda v: _mul32(v, _F1_INV),
+                  lambda v: v.bitwiseXOR(F.shiftrightunsigned(v, 16))]

@@ -28,6 +28,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from opinari.functions.hashing import with_term_bucket
 from opinari.functions.text import SPANISH_LETTERS, text_stages
 from opinari.operators import model as M
+from opinari.operators.parallel import spread
 
 
 def with_terms(df: DataFrame, text_col: str = "text", letters: str = SPANISH_LETTERS,
@@ -35,8 +36,8 @@ def with_terms(df: DataFrame, text_col: str = "text", letters: str = SPANISH_LET
                ) -> DataFrame:
     """Add the classifier's text columns (any of clean_text, tokens, terms) to ``df``."""
     hidden = {c: f"__in_{i}" for i, c in enumerate(df.columns)}
-    staged = df.select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
-                       F.col(f"`{text_col}`").alias("text"))
+    staged = spread(df).select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
+                               F.col(f"`{text_col}`").alias("text"))
     out = PipelineModel(text_stages("text", letters, stop_words)).transform(staged)
     return out.select(*[F.col(h).alias(c) for c, h in hidden.items()], *keep)
 

@@ -34,6 +34,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
     StructType
 
 from opinari.functions.text import SPANISH_LETTERS, text_stages
+from opinari.operators.parallel import spread
 
 NUM_FEATURES = 2048
 
@@ -61,7 +62,7 @@ def fit(corpus: DataFrame, text_col: str = "text", label_col: str = "label",
     """
     features = text_stages("text", letters, stop_words) + [
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features, binary=False)]
-    rows = training_rows(corpus, text_col, label_col)
+    rows = spread(training_rows(corpus, text_col, label_col))
     tf = PipelineModel(features).transform(rows).select("label", "tf")
     tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -131,8 +132,8 @@ def score(model: PipelineModel, df: DataFrame, text_col: str = "text",
     and ``prediction``. Null text scores as empty text. No Python runs per row.
     """
     hidden = {c: f"__in_{i}" for i, c in enumerate(df.columns)}
-    staged = df.select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
-                       F.col(f"`{text_col}`").cast("string").alias("text"))
+    staged = spread(df).select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
+                               F.col(f"`{text_col}`").cast("string").alias("text"))
     out = model.transform(staged)
     cols = [F.col(h).alias(c) for c, h in hidden.items()]
     cols += [F.col("sentiment"), confidence(F.col("probability")).alias("confidence")]
