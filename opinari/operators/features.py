@@ -42,18 +42,29 @@ def with_terms(df: DataFrame, text_col: str = "text", letters: str = SPANISH_LET
     return out.select(*[F.col(h).alias(c) for c, h in hidden.items()], *keep)
 
 
+def _explode_terms(df: DataFrame, id_cols: list[str], terms_col: str) -> DataFrame:
+    """One row per term occurrence.
+
+    ``explode_outer`` plus a null filter, rather than ``explode``: for ``explode``
+    the optimizer infers a ``size(terms) > 0`` filter and pushes it below any
+    shuffle into the text pipeline, which then runs twice per row.
+    """
+    occ = df.select(*id_cols, F.explode_outer(terms_col).alias("term"))
+    return occ.where(F.col("term").isNotNull())
+
+
 def term_counts(df: DataFrame, id_cols: list[str], terms_col: str = "terms",
                 num_features: int = M.NUM_FEATURES) -> DataFrame:
     """Sparse term frequencies: one row per id and non-zero bucket, ``tf`` as double."""
-    occ = df.select(*id_cols, F.explode(terms_col).alias("term"))
-    occ = with_term_bucket(occ, "term", "bucket", num_features)
+    occ = with_term_bucket(_explode_terms(df, id_cols, terms_col), "term", "bucket",
+                           num_features)
     return (occ.groupBy(*id_cols, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf")))
 
 
 def term_document_counts(df: DataFrame, terms_col: str = "terms",
                          num_features: int = M.NUM_FEATURES) -> DataFrame:
     """Each distinct term with its bucket and the number of rows whose terms contain it."""
-    occ = df.select(F.explode(F.array_distinct(terms_col)).alias("term"))
+    occ = _explode_terms(df.select(F.array_distinct(terms_col).alias("terms")), [], "terms")
     counts = occ.groupBy("term").agg(F.count(F.lit(1)).alias("n_rows"))
     return with_term_bucket(counts, "term", "bucket", num_features) \
         .select("term", "bucket", "n_rows")
@@ -106,12 +117,16 @@ def tfidf_weights(counts: DataFrame, idf: DataFrame) -> DataFrame:
 
 def class_scores(model: PipelineModel, df: DataFrame, id_cols: list[str],
                  text_col: str = "text") -> DataFrame:
-    """One row per input row and class: raw (log) score, probability, winning index."""
+    """One row per input row and class: raw (log) score, probability, winning index.
+
+    (``posexplode_outer``: a plain ``posexplode`` would make the optimizer push an
+    inferred non-empty filter into the model and score every row twice.)
+    """
     scored = M.score(model, df.select(*id_cols, text_col), text_col, keep_vectors=True)
     pairs = F.arrays_zip(vector_to_array("log_scores").alias("raw_score"),
                          vector_to_array("probability").alias("probability"))
     return (scored.select(*id_cols, F.col("prediction").cast("int").alias("prediction_index"),
-                          F.posexplode(pairs).alias("label_index", "p"))
+                          F.posexplode_outer(pairs).alias("label_index", "p"))
             .select(*id_cols, F.col("label_index").cast("int"),
                     F.col("p.raw_score").alias("raw_score"),
                     F.col("p.probability").alias("probability"), "prediction_index"))
