@@ -14,6 +14,12 @@ Everything stays inside the JVM: no Python UDF touches a row.
 
 from __future__ import annotations
 
+import glob
+import os
+import zipfile
+
+import pyspark
+from pyspark import SparkContext
 from pyspark.ml import Transformer
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer, StopWordsRemover
 from pyspark.sql import Column
@@ -38,9 +44,24 @@ _STOPWORDS_DROPPED = (
 _STOPWORDS_ADDED = "ser si sido siendo vosotras vosotros"
 
 
+def _bundled_stop_words(language: str) -> list[str]:
+    """Spark's bundled stop list: from the running JVM, else from the MLlib jar."""
+    if SparkContext._active_spark_context is not None:
+        return list(StopWordsRemover.loadDefaultStopWords(language))
+    homes = [os.path.join(os.path.dirname(pyspark.__file__), "jars")]
+    if os.environ.get("SPARK_HOME"):
+        homes.append(os.path.join(os.environ["SPARK_HOME"], "jars"))
+    for home in homes:
+        for jar in sorted(glob.glob(os.path.join(home, "spark-mllib_*.jar"))):
+            with zipfile.ZipFile(jar) as z:
+                data = z.read(f"org/apache/spark/ml/feature/stopwords/{language}.txt")
+            return data.decode("utf-8").split()
+    raise RuntimeError("Spark's MLlib jar was not found; start a SparkSession first")
+
+
 def spanish_stop_words() -> list[str]:
     """The default 310-word Spanish stop list, sorted."""
-    bundled = StopWordsRemover.loadDefaultStopWords("spanish")
+    bundled = _bundled_stop_words("spanish")
     dropped = set(_STOPWORDS_DROPPED.split())
     words = {w for w in bundled if w not in dropped} | set(_STOPWORDS_ADDED.split())
     return sorted(words)
