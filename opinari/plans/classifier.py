@@ -226,3 +226,165 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     log = X.with_terms(prediction_log(spark, data_dir).select("prediction_id", "text"))
     return X.term_counts(log, ["prediction_id"])
 
+
+
+# ---------------------------------------------------------------------------
+# The classifier in plain SQL (DuckDB dialect), used by the tests to check the
+# jobs above. ``{stop_words}`` is filled by ``stop_words_sql``. The CTEs state:
+# the terms of a text; MurmurHash3 x86_32 (seed 42) of each distinct term's UTF-8
+# bytes, taken modulo 2048; IDF ln((N + 1) / (df + 1)); Naive Bayes with smoothing
+# 1; and scores raw[c] = log_prior[c] + sum_j tf[j] * idf[j] * theta[c, j].
+
+_TERMS_SQL = f"""list_filter(string_split({_CLEAN_SQL}, ' '),
+    lambda x: x <> '' AND NOT list_contains({{stop_words}}, lower(x)))"""
+
+# 32-bit helpers on UBIGINT values below 2^32.
+_MUL = "(({a}) * {c}::UBIGINT) % 4294967296"
+_ROTL = "(((({a}) << {r}) | (({a}) >> {s})) & 4294967295)"
+
+
+def _mixk(k: str) -> str:
+    return _MUL.format(a=_ROTL.format(a=_MUL.format(a=k, c=0xCC9E2D51), r=15, s=17),
+                       c=0x1B873593)
+
+
+_MIXH = ("((" + _MUL.format(a=_ROTL.format(a="xor(h, {k})", r=13, s=19), c=5)
+         + ") + 3864292196) % 4294967296")
+
+_BUCKETS_SQL = f"""
+hashed_bytes AS (
+  SELECT term, hex(encode(term)) AS hx, octet_length(encode(term)) AS n FROM vocab),
+blocks AS (
+  SELECT term, n, hx,
+         list_transform(generate_series(0, n // 4 - 1),
+           lambda i: ('0x' || substr(hx, 8 * i + 7, 2) || substr(hx, 8 * i + 5, 2)
+                      || substr(hx, 8 * i + 3, 2) || substr(hx, 8 * i + 1, 2))::UBIGINT)
+           AS words,
+         substr(hx, (n // 4) * 8 + 1) AS tail_hex
+  FROM hashed_bytes),
+mixed AS (
+  SELECT term, n,
+         list_reduce(words, lambda h, k: {_MIXH.format(k=_mixk('k'))}, 42::UBIGINT) AS h,
+         CASE WHEN tail_hex = '' THEN 0::UBIGINT
+              ELSE ('0x' || substr(tail_hex, 5, 2) || substr(tail_hex, 3, 2)
+                    || substr(tail_hex, 1, 2))::UBIGINT END AS tail
+  FROM blocks),
+final0 AS (SELECT term, xor(xor(h, {_mixk('tail')}), n::UBIGINT) AS h FROM mixed),
+final1 AS (SELECT term, xor(h, h >> 16) AS h FROM final0),
+final2 AS (SELECT term, {_MUL.format(a='h', c=0x85EBCA6B)} AS h FROM final1),
+final3 AS (SELECT term, xor(h, h >> 13) AS h FROM final2),
+final4 AS (SELECT term, {_MUL.format(a='h', c=0xC2B2AE35)} AS h FROM final3),
+final5 AS (SELECT term, xor(h, h >> 16) AS h FROM final4),
+buckets AS (
+  SELECT term, (((CASE WHEN h >= 2147483648 THEN h::BIGINT - 4294967296 ELSE h::BIGINT END)
+                 % 2048 + 2048) % 2048)::INTEGER AS bucket
+  FROM final5)"""
+
+_MODEL_SQL = f"""
+train AS (
+  SELECT row_number() OVER () AS rid, text, label FROM labelled_texts
+  WHERE text IS NOT NULL AND label IS NOT NULL),
+n_train AS (SELECT count(*) AS n FROM train),
+classes AS (
+  SELECT label, count(*) AS n_c,
+         (row_number() OVER (ORDER BY count(*) DESC, label) - 1)::INTEGER AS c
+  FROM train GROUP BY label),
+n_classes AS (SELECT count(*) AS k FROM classes),
+train_terms AS (SELECT rid, label, unnest({_TERMS_SQL}) AS term FROM train)"""
+
+_MODEL_FIT_SQL = """
+all_buckets AS (SELECT range::INTEGER AS bucket FROM range(2048)),
+train_tf AS (
+  SELECT rid, label, bucket, count(*) AS tf
+  FROM train_terms JOIN buckets USING (term) GROUP BY ALL),
+doc_freq AS (SELECT bucket, count(DISTINCT rid) AS df FROM train_tf GROUP BY bucket),
+idf AS (
+  SELECT bucket, coalesce(df, 0) AS df, n, ln((n + 1.0) / (coalesce(df, 0) + 1.0)) AS idf
+  FROM all_buckets LEFT JOIN doc_freq USING (bucket), n_train),
+class_sums AS (
+  SELECT c, bucket, sum(tf * idf) AS s
+  FROM train_tf JOIN classes USING (label) JOIN idf USING (bucket) GROUP BY ALL),
+class_totals AS (
+  SELECT c, coalesce(sum(s), 0) AS total FROM classes LEFT JOIN class_sums USING (c)
+  GROUP BY c),
+theta AS (
+  SELECT cl.c, cl.label, b.bucket,
+         ln(coalesce(s.s, 0) + 1.0) - ln(t.total + 2048) AS theta
+  FROM classes cl CROSS JOIN all_buckets b
+  LEFT JOIN class_sums s ON s.c = cl.c AND s.bucket = b.bucket
+  JOIN class_totals t ON t.c = cl.c),
+prior AS (
+  SELECT c, label, ln(n_c + 1.0) - ln(n + k) AS pi FROM classes, n_train, n_classes)"""
+
+_DOC_TERMS_SQL = f"""
+doc_terms AS (SELECT id, unnest({_TERMS_SQL}) AS term FROM docs)"""
+
+_SCORES_SQL = """
+doc_tf AS (
+  SELECT id, bucket, count(*) AS tf FROM doc_terms JOIN buckets USING (term) GROUP BY ALL),
+dot AS (
+  SELECT d.id, t.c, sum(d.tf * i.idf * t.theta) AS dot
+  FROM doc_tf d JOIN idf i USING (bucket) JOIN theta t USING (bucket) GROUP BY ALL),
+raw AS (
+  SELECT docs.id, p.c, p.label, p.pi + coalesce(dot.dot, 0) AS raw
+  FROM docs CROSS JOIN prior p LEFT JOIN dot ON dot.id = docs.id AND dot.c = p.c),
+shifted AS (SELECT *, exp(raw - max(raw) OVER (PARTITION BY id)) AS e FROM raw),
+probs AS (
+  SELECT id, c, label, raw, e / sum(e) OVER (PARTITION BY id) AS probability,
+         row_number() OVER (PARTITION BY id ORDER BY raw DESC, c ASC) AS rank
+  FROM shifted),
+winners AS (
+  SELECT id, c AS prediction_index, label AS sentiment, probability AS confidence
+  FROM probs WHERE rank = 1)"""
+
+
+def _classifier_sql(docs: str, select: str, vocab_from: str = "doc_terms") -> str:
+    return (f"WITH {docs},{_MODEL_SQL},{_DOC_TERMS_SQL},\n"
+            f"vocab AS (SELECT term FROM train_terms UNION SELECT term FROM {vocab_from}),"
+            f"{_BUCKETS_SQL},{_MODEL_FIT_SQL},{_SCORES_SQL}\n{select}")
+
+
+_LOG_DOCS = "docs AS (SELECT prediction_id AS id, text FROM prediction_log)"
+
+SCORE_TEXTS_SQL = _classifier_sql(_LOG_DOCS, """
+SELECT d.id AS prediction_id, d.text, w.sentiment, w.confidence
+FROM docs d JOIN winners w USING (id)""")
+
+CONFIDENCE_SQL = _classifier_sql(
+    _LOG_DOCS, "SELECT id AS prediction_id, confidence FROM winners")
+
+DECODE_LABEL_SQL = _classifier_sql(
+    _LOG_DOCS, "SELECT id AS prediction_id, prediction_index, sentiment FROM winners")
+
+NB_PREDICT_SQL = _classifier_sql(_LOG_DOCS, """
+SELECT p.id AS prediction_id, p.c AS label_index, p.raw AS raw_score, p.probability,
+       w.prediction_index
+FROM probs p JOIN winners w USING (id)""")
+
+SENTIMENT_OVERVIEW_ENTRY_SQL = _classifier_sql(
+    "docs AS (SELECT row_number() OVER () AS id, text FROM labelled_texts)", """
+SELECT sentiment, count(*) AS n, avg(confidence) AS avg_confidence
+FROM winners GROUP BY sentiment""")
+
+HASHING_TF_SQL = _classifier_sql(
+    _LOG_DOCS, "SELECT id AS prediction_id, bucket, tf::DOUBLE AS tf FROM doc_tf")
+
+TFIDF_SQL = _classifier_sql(_LOG_DOCS, """
+SELECT d.id AS prediction_id, d.bucket, d.tf * i.idf AS weight
+FROM doc_tf d JOIN idf i USING (bucket)""")
+
+IDF_FIT_SQL = _classifier_sql(_LOG_DOCS, """
+SELECT bucket, df::BIGINT AS doc_freq, idf, n::BIGINT AS num_docs FROM idf""",
+                              vocab_from="train_terms")
+
+NB_FIT_SQL = _classifier_sql(_LOG_DOCS, """
+SELECT t.label, t.c AS label_index, t.bucket, p.pi AS log_prior, t.theta AS log_likelihood
+FROM theta t JOIN prior p USING (c)""", vocab_from="train_terms")
+
+TERM_BUCKETS_SQL = f"""
+WITH corpus AS (SELECT row_number() OVER () AS rid, text FROM labelled_texts),
+corpus_terms AS (SELECT DISTINCT rid, unnest({_TERMS_SQL}) AS term FROM corpus),
+vocab AS (SELECT DISTINCT term FROM corpus_terms),{_BUCKETS_SQL}
+SELECT term, bucket, count(*) AS n_rows
+FROM corpus_terms JOIN buckets USING (term) GROUP BY term, bucket
+"""

@@ -32,6 +32,16 @@ CHECKED = [
     (C.text_terms, C.TEXT_TERMS_SQL),
     (C.index_labels, C.INDEX_LABELS_SQL),
     (C.train_model, C.TRAIN_MODEL_SQL),
+    (C.term_buckets, C.TERM_BUCKETS_SQL),
+    (C.hashing_tf, C.HASHING_TF_SQL),
+    (C.tfidf, C.TFIDF_SQL),
+    (C.idf_fit, C.IDF_FIT_SQL),
+    (C.nb_fit, C.NB_FIT_SQL),
+    (C.nb_predict, C.NB_PREDICT_SQL),
+    (C.decode_label, C.DECODE_LABEL_SQL),
+    (C.confidence, C.CONFIDENCE_SQL),
+    (C.score_texts, C.SCORE_TEXTS_SQL),
+    (C.sentiment_overview_entry, C.SENTIMENT_OVERVIEW_ENTRY_SQL),
     (Q.validate_requests, Q.VALIDATE_REQUESTS_SQL),
 ]
 
