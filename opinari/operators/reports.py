@@ -167,17 +167,25 @@ def drop_replayed_writes(log: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
 
     Rows of one ``(writer, batch_id)`` are written within moments of each other;
     a replay of the batch comes after a failure and restart, later by more than
-    ``gap_seconds``. Each batch's rows are split into writes at such gaps and only
-    the first write is kept. Rows without a batch id (on-demand appends) are kept.
-    The window spans one micro-batch, whose size the stream's trigger bounds.
+    ``gap_seconds``. A batch's first write is its rows before the first such gap.
+    Rows without a batch id (on-demand appends) are all kept.
+
+    A batch may be huge, so its rows are never gathered in one task: they are
+    summarised per time slot of width ``gap_seconds`` (earliest and latest write
+    time, a partial aggregate), which is exact because a gap wider than a slot
+    always falls between two occupied slots. The first gap of each batch is found
+    on those few slot rows, and every row is then filtered by its batch's cutoff.
     """
-    gap = int(gap_seconds * MICROS_PER_SECOND)
-    stream = log.where(F.col("batch_id").isNotNull())
-    w = Window.partitionBy("writer", "batch_id").orderBy("scored_at", "prediction_id")
+    gap = max(int(gap_seconds * MICROS_PER_SECOND), 1)
     t = F.unix_micros(F.col("scored_at"))
-    starts = F.when(t - F.lag(t).over(w) > F.lit(gap), 1).otherwise(0)
-    marked = stream.withColumn("__new_write", starts)
-    first = (marked.withColumn("__write", F.sum("__new_write").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .where(F.col("__write") == 0).drop("__new_write", "__write"))
+    stream = log.where(F.col("batch_id").isNotNull())
+    slots = (stream.groupBy("writer", "batch_id", F.floor(t / F.lit(gap)).alias("slot"))
+             .agg(F.min(t).alias("first_us"), F.max(t).alias("last_us")))
+    w = Window.partitionBy("writer", "batch_id").orderBy("slot")
+    starts = (slots.withColumn("previous_us", F.lag("last_us").over(w))
+              .where(F.col("first_us") - F.col("previous_us") > F.lit(gap)))
+    cutoffs = starts.groupBy("writer", "batch_id").agg(F.min("first_us").alias("cutoff_us"))
+    first = (stream.join(cutoffs, ["writer", "batch_id"], "left")
+             .where(F.col("cutoff_us").isNull() | (t < F.col("cutoff_us")))
+             .select(*log.columns))
     return first.unionByName(log.where(F.col("batch_id").isNull()))
