@@ -81,7 +81,15 @@ def fit(corpus: DataFrame, text_col: str = "text", label_col: str = "label",
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Save the model, replacing any model already at ``path``."""
+    """Save the model at ``path``, replacing a model saved there earlier.
+
+    A path that holds anything but a saved model is not touched: it raises.
+    """
+    spark = SparkSession.getActiveSession()
+    fs, hpath = _filesystem(spark, path)
+    if _holds_anything(fs, hpath) and not fs.exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "metadata")):
+        raise ValueError(f"{path} holds something other than a saved model")
     model.write().overwrite().save(path)
 
 
@@ -148,27 +156,29 @@ def confidence(probability: Column) -> Column:
 
 
 def load_or_fit(path: str, corpus_factory, **fit_options) -> tuple[PipelineModel, bool]:
-    """Load the model at ``path``; if no model exists there, fit one and save it.
+    """Load the model at ``path``; if nothing is there yet, fit one and save it.
 
     ``corpus_factory`` is called only when a fit is needed. A path that holds
     something that fails to load raises, and is left untouched. Returns the model
     and whether it was trained.
     """
     spark = SparkSession.getActiveSession()
-    if _model_exists(spark, path):
+    fs, hpath = _filesystem(spark, path)
+    if _holds_anything(fs, hpath):
         return load(path), False
     model = fit(corpus_factory(), **fit_options)
     save(model, path)
     return model, True
 
 
-def _model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds anything at all (then it must load as a model)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _holds_anything(fs, hpath) -> bool:
+    """Whether ``hpath`` exists and is not an empty folder."""
     if not fs.exists(hpath):
         return False
-    if fs.getFileStatus(hpath).isDirectory() and len(fs.listStatus(hpath)) == 0:
-        return False
-    return True
+    return not (fs.getFileStatus(hpath).isDirectory() and len(fs.listStatus(hpath)) == 0)

@@ -2,23 +2,25 @@
 
 Layout under the log root (every file holds all seven columns)::
 
-    <root>/<writer>/batch-<n>/part-*.parquet     one folder per stream micro-batch
-    <root>/<writer>/append-<id>/part-*.parquet   one folder per on-demand append
-    <root>/api/<stream>-batch-<n>/part-*.parquet one folder per micro-batch of a
-                                                 request stream (batch id not stored)
-
-A stream micro-batch always writes its own folder in overwrite mode, so a batch
-replayed after a failure replaces its earlier output instead of duplicating it,
-while appends by other writers live in other folders and stay untouched. The
-root is read recursively, so readers see every folder, and a plain Parquet file
-or folder with the same columns (for example an exported log) reads the same way.
-Writers must name distinct writer folders; a stream writer's name should be tied
-to its checkpoint, because batch numbers restart with a new checkpoint.
+    <root>/<writer>/batch-<n>/attempt-<t>-<id>/part-*.parquet   a stream micro-batch
+    <root>/<writer>/append-<id>/part-*.parquet                  an on-demand append
+
+Nothing is ever deleted or rewritten. Each attempt at a stream micro-batch
+writes a new attempt folder; readers take, per batch, only the newest attempt
+that completed (Spark's ``_SUCCESS`` marker), so a batch replayed after a failure
+replaces its earlier output instead of duplicating it, atomically for readers.
+Appends by other writers live in their own folders. Superseded attempts are
+filtered by file path at the scan, so resolving them costs a listing of the
+attempt folders, not a pass over the data. A plain Parquet file or folder with the
+same columns (for example an exported log) reads the same way. A stream writer's
+name should be tied to its checkpoint, because batch numbers restart with a new
+checkpoint.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -43,14 +45,50 @@ _WRITER_NAME = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_.-]*$")
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The whole log under its fixed schema; a log never written reads as empty."""
+    return read_resolved(spark, path, LOG_SCHEMA)
+
+
+def read_resolved(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written by :func:`write_batch` / :func:`append_records` style
+    writers: every file, except batch attempts superseded by a newer completed one."""
     try:
-        return (spark.read.schema(LOG_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .parquet(path))
+        df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return spark.createDataFrame([], schema)
+    stale = superseded_attempts(spark, path)
+    if not stale:
+        return df
+    attempt = F.regexp_extract(F.col("_metadata.file_path"), _ATTEMPT_OF_FILE, 1)
+    return df.where(~attempt.isin(stale)).select(*schema.fieldNames())
+
+
+# "<writer>/batch-<n>/attempt-<t>-<id>" of a data file's path.
+_ATTEMPT_OF_FILE = r"([^/]+/batch-[0-9]+/attempt-[^/]+)/[^/]+$"
+
+
+def superseded_attempts(spark: SparkSession, root: str) -> list[str]:
+    """``writer/batch-n/attempt-...`` folders that readers must skip: every attempt
+    of a batch except its newest completed one (incomplete attempts included)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/batch-*/attempt-*")
+    found = fs.globStatus(pattern) or []
+    by_batch: dict[str, list[tuple[str, bool]]] = {}
+    for status in found:
+        p = status.getPath()
+        batch = p.getParent()
+        key = f"{batch.getParent().getName()}/{batch.getName()}"
+        done = fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+        by_batch.setdefault(key, []).append((p.getName(), done))
+    stale = []
+    for key, attempts in by_batch.items():
+        completed = sorted(name for name, done in attempts if done)
+        keep = completed[-1] if completed else None
+        stale += [f"{key}/{name}" for name, _ in attempts if name != keep]
+    return stale
 
 
 def new_prediction_id() -> Column:
@@ -100,21 +138,29 @@ def append_records(records: DataFrame, log_path: str, writer: str = "api") -> st
     return folder
 
 
-def write_batch(records: DataFrame, log_path: str, writer: str, batch_id: int,
-                folder: str | None = None, store_batch_id: bool = True) -> bool:
-    """Write one stream micro-batch to its own folder, replacing an earlier attempt.
+def write_attempt(df: DataFrame, root: str, key: str, batch_id: int) -> bool:
+    """Write ``df`` as a new attempt of ``<root>/<key>/batch-<n>``; nothing if empty.
 
-    The folder is ``<writer>/batch-<n>`` unless ``folder`` names another one under
-    the writer (for several streams sharing a writer name, such as ``api``). With
-    ``store_batch_id`` false the records carry a null batch id. An empty batch
-    writes nothing. Returns whether anything was written.
+    Read such folders with :func:`read_resolved`: only the newest completed attempt
+    of each batch counts, so writing a batch again replaces it for readers while
+    nothing is deleted.
     """
-    if records.isEmpty():
+    if df.isEmpty():
         return False
-    leaf = folder or f"batch-{int(batch_id):012d}"
-    if not _WRITER_NAME.match(leaf):
-        raise ValueError(f"invalid folder name {leaf!r}")
-    target = f"{log_path.rstrip('/')}/{_check_writer(writer)}/{leaf}"
-    rows = _as_log_rows(records, writer, int(batch_id) if store_batch_id else None)
-    rows.write.mode("overwrite").parquet(target)
+    attempt = f"attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    target = (f"{root.rstrip('/')}/{_check_writer(key)}/"
+              f"batch-{int(batch_id):012d}/{attempt}")
+    df.write.mode("errorifexists").parquet(target)
     return True
+
+
+def write_batch(records: DataFrame, log_path: str, writer: str, batch_id: int,
+                store_batch_id: bool = True, folder: str | None = None) -> bool:
+    """Write one stream micro-batch of log records (see :func:`write_attempt`).
+
+    ``folder`` keys the batch folder (default: the writer name), for several
+    streams logging under one writer name such as ``api``. With ``store_batch_id``
+    false the records carry a null batch id. Returns whether anything was written.
+    """
+    rows = _as_log_rows(records, writer, int(batch_id) if store_batch_id else None)
+    return write_attempt(rows, log_path, folder or writer, batch_id)

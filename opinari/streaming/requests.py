@@ -2,9 +2,10 @@
 
 Each micro-batch is validated and scored like the batch job
 (:func:`opinari.operators.requests.score_requests`); its results are written to
-their own folder of the results table and its accepted requests to their own
-folder of the prediction log (writer ``api``), both replaced on replay. A
-restart or a replayed batch therefore never logs a request twice.
+a new attempt folder of the results table and its accepted requests to a new
+attempt folder of the prediction log (writer ``api``); readers take only the
+newest completed attempt of each batch. A restart or a replayed batch therefore
+never logs a request twice, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, \
+    TimestampType
 
 from opinari.operators.requests import accepted_records, score_requests
-from opinari.sources.log import write_batch
+from opinari.sources.log import read_resolved, write_attempt, write_batch
 from opinari.streaming.inbox import _trigger, writer_name
 
 REQUEST_SCHEMA = StructType([
@@ -46,12 +48,10 @@ def start_request_stream(requests: DataFrame, model: PipelineModel, results_path
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if batch.isEmpty():
+            if not write_attempt(batch, results_path, stream, batch_id):
                 return
-            (batch.write.mode("overwrite")
-             .parquet(f"{results_path.rstrip('/')}/batch-{int(batch_id):012d}"))
             write_batch(accepted_records(batch), log_path, "api", batch_id,
-                        folder=f"{stream}-batch-{int(batch_id):012d}", store_batch_id=False)
+                        store_batch_id=False, folder=stream)
         finally:
             batch.unpersist()
 
@@ -60,6 +60,15 @@ def start_request_stream(requests: DataFrame, model: PipelineModel, results_path
     return _trigger(w, available_now, processing_time).start()
 
 
+RESULT_SCHEMA = StructType([
+    StructField("request_id", LongType(), True),
+    StructField("text", StringType(), True),
+    StructField("sentiment", StringType(), True),
+    StructField("confidence", DoubleType(), True),
+    StructField("error", StringType(), True),
+])
+
+
 def read_results(spark: SparkSession, results_path: str) -> DataFrame:
-    """All request results written so far."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(results_path)
+    """All request results written so far (a replayed batch counts once)."""
+    return read_resolved(spark, results_path, RESULT_SCHEMA)

@@ -146,3 +146,12 @@ def test_load_or_fit(spark, tmp_path):
     with pytest.raises(Exception):
         M.load_or_fit(str(broken), factory)
     assert os.listdir(broken) == ["metadata"] and calls == [1]
+
+
+def test_save_refuses_to_replace_something_else(spark, tiny, tmp_path):
+    other = tmp_path / "not-a-model"
+    other.mkdir()
+    (other / "notes.txt").write_text("kept")
+    with pytest.raises(ValueError):
+        M.save(tiny, str(other))
+    assert (other / "notes.txt").read_text() == "kept"

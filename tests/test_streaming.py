@@ -116,3 +116,25 @@ def test_request_stream_logs_each_accepted_request_once(spark, model, tmp_path):
     logged = read_log(spark, log).collect()
     assert sorted(r.text for r in logged) == ["muy bueno", "muy bueno"]
     assert all(r.writer == "api" and r.batch_id is None for r in logged)
+
+
+def test_replayed_batch_keeps_only_its_newest_completed_attempt(spark, tmp_path):
+    from opinari.sources.log import LOG_SCHEMA, write_batch
+    import datetime as dt
+    log = str(tmp_path / "log")
+    t = dt.datetime(2025, 3, 1, 8, 0, 0)
+    first = spark.createDataFrame([("a", "x", "p", 0.5, t, None, None)], LOG_SCHEMA)
+    second = spark.createDataFrame([("b", "x", "p", 0.5, t, None, None),
+                                    ("c", "y", "n", 0.7, t, None, None)], LOG_SCHEMA)
+    assert write_batch(first, log, "s1", 0)
+    assert write_batch(first, log, "s1", 1)
+    assert write_batch(second, log, "s1", 1)        # a replay of batch 1
+    assert not write_batch(second.limit(0), log, "s1", 2)
+    # An attempt that never completed (no _SUCCESS marker) is ignored.
+    broken = os.path.join(log, "s1", "batch-000000000003", "attempt-0")
+    second.write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    rows = sorted((r.prediction_id, r.batch_id) for r in read_log(spark, log).collect())
+    assert rows == [("a", 0), ("b", 1), ("c", 1)]
+    files = sum(len(f) for _, _, f in os.walk(log))
+    assert files > 0 and os.path.isdir(os.path.join(log, "s1", "batch-000000000001"))
