@@ -46,11 +46,20 @@ CLASS_SCHEMA = StructType([
 ])
 
 
+def drop_incomplete(corpus: DataFrame, text_col: str = "text",
+                    label_col: str = "label") -> DataFrame:
+    """Corpus rows whose text and label are both present, all columns unchanged.
+
+    Empty, blank or letter-free texts, empty labels and repeated rows are kept.
+    """
+    return corpus.dropna(subset=[text_col, label_col])
+
+
 def training_rows(corpus: DataFrame, text_col: str = "text",
                   label_col: str = "label") -> DataFrame:
     """``(text, label)`` rows usable for training: both present, repeats kept."""
-    return (corpus.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-            .dropna(subset=["text", "label"]))
+    return drop_incomplete(corpus.select(F.col(text_col).alias("text"),
+                                         F.col(label_col).alias("label")))
 
 
 def fit(corpus: DataFrame, text_col: str = "text", label_col: str = "label",

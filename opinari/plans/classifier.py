@@ -38,6 +38,16 @@ def sentiment_overview(scored: DataFrame) -> DataFrame:
                                            F.avg("confidence").alias("avg_confidence"))
 
 
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus rows training uses: text and label both present, all columns kept."""
+    return M.drop_incomplete(read_table(spark, data_dir, "labelled_texts"))
+
+
+DROP_INCOMPLETE_SQL = """
+SELECT * FROM labelled_texts WHERE text IS NOT NULL AND label IS NOT NULL
+"""
+
+
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit on the corpus, save to ``model_dir`` (replacing any model there) and
     return one row per class: label, label_index, n_rows, log_prior."""

@@ -31,6 +31,7 @@ CHECKED = [
     (C.remove_stopwords, C.REMOVE_STOPWORDS_SQL),
     (C.text_terms, C.TEXT_TERMS_SQL),
     (C.index_labels, C.INDEX_LABELS_SQL),
+    (C.drop_incomplete, C.DROP_INCOMPLETE_SQL),
     (C.train_model, C.TRAIN_MODEL_SQL),
     (C.term_buckets, C.TERM_BUCKETS_SQL),
     (C.hashing_tf, C.HASHING_TF_SQL),
