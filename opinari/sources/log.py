@@ -138,14 +138,16 @@ def append_records(records: DataFrame, log_path: str, writer: str = "api") -> st
     return folder
 
 
-def write_attempt(df: DataFrame, root: str, key: str, batch_id: int) -> bool:
+def write_attempt(df: DataFrame, root: str, key: str, batch_id: int,
+                  check_empty: bool = True) -> bool:
     """Write ``df`` as a new attempt of ``<root>/<key>/batch-<n>``; nothing if empty.
 
     Read such folders with :func:`read_resolved`: only the newest completed attempt
     of each batch counts, so writing a batch again replaces it for readers while
-    nothing is deleted.
+    nothing is deleted. Callers that know ``df`` is not empty pass
+    ``check_empty=False`` to save a job.
     """
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return False
     attempt = f"attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     target = (f"{root.rstrip('/')}/{_check_writer(key)}/"
@@ -155,7 +157,8 @@ def write_attempt(df: DataFrame, root: str, key: str, batch_id: int) -> bool:
 
 
 def write_batch(records: DataFrame, log_path: str, writer: str, batch_id: int,
-                store_batch_id: bool = True, folder: str | None = None) -> bool:
+                store_batch_id: bool = True, folder: str | None = None,
+                check_empty: bool = True) -> bool:
     """Write one stream micro-batch of log records (see :func:`write_attempt`).
 
     ``folder`` keys the batch folder (default: the writer name), for several
@@ -163,4 +166,4 @@ def write_batch(records: DataFrame, log_path: str, writer: str, batch_id: int,
     false the records carry a null batch id. Returns whether anything was written.
     """
     rows = _as_log_rows(records, writer, int(batch_id) if store_batch_id else None)
-    return write_attempt(rows, log_path, folder or writer, batch_id)
+    return write_attempt(rows, log_path, folder or writer, batch_id, check_empty)

@@ -40,14 +40,16 @@ def rows_of(df, cols=("text", "sentiment", "confidence")):
     return Counter(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_stream_equals_batch(spark, model, tmp_path):
+@pytest.mark.parametrize("spread", [None, 4])
+def test_stream_equals_batch(spark, model, tmp_path, spread):
     inbox = str(tmp_path / "inbox")
     for i, (name, body) in enumerate(FILES.items()):
         write(inbox, name, body, mtime=1_700_000_000 + i)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    S.run_to_end(S.start_scored_stream(spark, inbox, model, out, ckpt, available_now=True))
+    S.run_to_end(S.start_scored_stream(spark, inbox, model, out, ckpt, available_now=True,
+                                       spread_partitions=spread))
     cols = ("text", "label", "sentiment", "confidence")
-    streamed = rows_of(spark.read.parquet(out), cols)
+    streamed = rows_of(S.read_scored(spark, out), cols)
     assert streamed == rows_of(score_inbox_folder(spark, inbox, model), cols)
     assert sum(streamed.values()) == 8
 
