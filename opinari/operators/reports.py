@@ -118,6 +118,17 @@ def listing_document(log: DataFrame, sentiment: str | None) -> DataFrame:
         .alias("records"))
 
 
+def writer_activity(log: DataFrame) -> DataFrame:
+    """Per log writer (a stream job or on-demand scoring): how many predictions, how
+    many micro-batches, the mean confidence and the first and last write time."""
+    return log.groupBy("writer").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.avg("confidence").alias("avg_confidence"),
+        F.min("scored_at").alias("first_scored_at"),
+        F.max("scored_at").alias("last_scored_at"))
+
+
 def utc_bucket(ts: Column, grain: str) -> Column:
     """Start of the UTC hour or day of ``ts``, independent of the session time zone."""
     size = GRAIN_MICROS[grain]

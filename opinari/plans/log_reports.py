@@ -145,6 +145,18 @@ FROM prediction_log GROUP BY ALL
 """
 
 
+def writer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.writer_activity(prediction_log(spark, data_dir))
+
+
+WRITER_ACTIVITY_SQL = """
+SELECT writer, count(*) AS n, count(DISTINCT batch_id) AS batches,
+       avg(confidence) AS avg_confidence, min(scored_at) AS first_scored_at,
+       max(scored_at) AS last_scored_at
+FROM prediction_log GROUP BY writer
+"""
+
+
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_log(spark, data_dir)
 
