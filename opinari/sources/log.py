@@ -70,25 +70,29 @@ _ATTEMPT_OF_FILE = r"([^/]+/batch-[0-9]+/attempt-[^/]+)/[^/]+$"
 
 def superseded_attempts(spark: SparkSession, root: str) -> list[str]:
     """``writer/batch-n/attempt-...`` folders that readers must skip: every attempt
-    of a batch except its newest completed one (incomplete attempts included)."""
+    of a batch except its newest completed one (incomplete attempts included).
+
+    Two listings (all attempt folders, all completion markers) answer it, with no
+    per-folder calls to the file system.
+    """
     jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/batch-*/attempt-*")
-    found = fs.globStatus(pattern) or []
-    by_batch: dict[str, list[tuple[str, bool]]] = {}
-    for status in found:
-        p = status.getPath()
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = f"{root.rstrip('/')}/*/batch-*/attempt-*"
+
+    def listed(glob: str) -> list:
+        return list(fs.globStatus(path(glob)) or [])
+
+    def key(p) -> str:
         batch = p.getParent()
-        key = f"{batch.getParent().getName()}/{batch.getName()}"
-        done = fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-        by_batch.setdefault(key, []).append((p.getName(), done))
-    stale = []
-    for key, attempts in by_batch.items():
-        completed = sorted(name for name, done in attempts if done)
-        keep = completed[-1] if completed else None
-        stale += [f"{key}/{name}" for name, _ in attempts if name != keep]
-    return stale
+        return f"{batch.getParent().getName()}/{batch.getName()}/{p.getName()}"
+
+    attempts = [key(s.getPath()) for s in listed(pattern)]
+    completed = {key(s.getPath().getParent()) for s in listed(pattern + "/_SUCCESS")}
+    newest: dict[str, str] = {}
+    for a in sorted(completed):
+        newest[a.rsplit("/", 1)[0]] = a
+    return [a for a in attempts if newest.get(a.rsplit("/", 1)[0]) != a]
 
 
 def new_prediction_id() -> Column:
