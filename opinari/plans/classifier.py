@@ -94,10 +94,12 @@ GROUP BY label
 
 
 def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted IDF weight, document frequency and corpus size of every bucket."""
     return X.idf_table(spark, corpus_model(spark, data_dir))
 
 
 def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted log priors and per-bucket log likelihoods: classes x buckets rows."""
     return X.nb_parameters(spark, corpus_model(spark, data_dir))
 
 
@@ -108,11 +110,13 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per logged text and class: raw log score, probability and the winner's index."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
     return X.class_scores(corpus_model(spark, data_dir), log, ["prediction_id"])
 
 
 def decode_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged text's winning class index and its label."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
     scored = M.score(corpus_model(spark, data_dir), log, keep_vectors=True)
     return scored.select("prediction_id",
@@ -120,6 +124,7 @@ def decode_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged text's largest class probability."""
     return score_texts(spark, data_dir).select("prediction_id", "confidence")
 
 
@@ -208,6 +213,7 @@ def stop_words_sql(sql: str, words: list[str] | None = None) -> str:
 
 
 def text_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus row with the terms the classifier sees."""
     corpus = read_table(spark, data_dir, "labelled_texts").select("sample_id", "text", "label")
     return X.with_terms(corpus)
 
@@ -218,21 +224,25 @@ def term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged text cleaned: lower-case, no URLs, Spanish letters, single spaces."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
     return X.with_terms(log, keep=("clean_text",)).drop("text")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged text's tokens, in order, repeats kept."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
     return X.with_terms(log, keep=("tokens",)).drop("text")
 
 
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged text's tokens without the stop words."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
     return X.with_terms(log, keep=("terms",)).drop("text")
 
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term counts per logged text and feature bucket."""
     log = X.with_terms(prediction_log(spark, data_dir).select("prediction_id", "text"))
     return X.term_counts(log, ["prediction_id"])
 

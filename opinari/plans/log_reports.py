@@ -16,6 +16,7 @@ from opinari.session import new_folder
 
 
 def count_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of log records, every record counted; 0 for a log never written."""
     return R.count_predictions(prediction_log(spark, data_dir))
 
 
@@ -23,6 +24,7 @@ COUNT_PREDICTIONS_SQL = "SELECT count(*) AS total FROM prediction_log"
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per predicted sentiment, labels exactly as stored."""
     return R.sentiment_distribution(prediction_log(spark, data_dir))
 
 
@@ -32,6 +34,7 @@ SELECT sentiment, count(*) AS n FROM prediction_log GROUP BY sentiment
 
 
 def avg_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean confidence of the whole log; 0.0 when it is empty."""
     return R.avg_confidence(prediction_log(spark, data_dir))
 
 
@@ -41,6 +44,7 @@ SELECT coalesce(avg(confidence), 0.0) AS avg_confidence FROM prediction_log
 
 
 def avg_confidence_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predicted sentiment: records and mean confidence."""
     return R.confidence_by_sentiment(prediction_log(spark, data_dir))
 
 
@@ -51,6 +55,7 @@ FROM prediction_log GROUP BY sentiment
 
 
 def stats_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, count per sentiment and mean confidence as one record."""
     return R.stats_summary(prediction_log(spark, data_dir))
 
 
@@ -67,11 +72,13 @@ FROM per_label
 
 
 def stats_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary as one JSON document (total, distribution, mean)."""
     return R.stats_document(prediction_log(spark, data_dir))
 
 
 def filter_sentiment(spark: SparkSession, data_dir: str,
                      sentiment: str | None = "Positivo") -> DataFrame:
+    """Records whose sentiment equals ``sentiment`` exactly; empty keeps all."""
     return R.filter_sentiment(prediction_log(spark, data_dir), sentiment)
 
 
@@ -80,6 +87,7 @@ FILTER_SENTIMENT_SQL = "SELECT * FROM prediction_log WHERE sentiment = 'Positivo
 
 def list_predictions(spark: SparkSession, data_dir: str,
                      sentiment: str | None = "negativo") -> DataFrame:
+    """Matching records newest first, numbered, with the match count."""
     return R.list_predictions(prediction_log(spark, data_dir), sentiment)
 
 
@@ -94,6 +102,7 @@ ORDER BY position
 
 def latest_predictions(spark: SparkSession, data_dir: str, n: int = 50,
                        sentiment: str | None = None) -> DataFrame:
+    """The newest ``n`` records, optionally of one sentiment, in order."""
     return R.latest_predictions(prediction_log(spark, data_dir), n, sentiment)
 
 
@@ -108,6 +117,7 @@ LIMIT 50
 
 def latest_predictions_by_sentiment(spark: SparkSession, data_dir: str,
                                     n: int = 5) -> DataFrame:
+    """Each sentiment's newest ``n`` records."""
     return R.latest_by_sentiment(prediction_log(spark, data_dir), n)
 
 
@@ -123,6 +133,7 @@ QUALIFY position <= 5
 
 def listing_document(spark: SparkSession, data_dir: str,
                      sentiment: str | None = "neutro") -> DataFrame:
+    """One row: match count and every match, newest first, as an array."""
     return R.listing_document(prediction_log(spark, data_dir), sentiment)
 
 
@@ -135,6 +146,7 @@ FROM prediction_log WHERE sentiment = 'neutro'
 
 
 def prediction_timeline(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
+    """Records per UTC hour or day and sentiment."""
     return R.prediction_timeline(prediction_log(spark, data_dir), grain)
 
 
@@ -146,6 +158,7 @@ FROM prediction_log GROUP BY ALL
 
 
 def writer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per writer: records, micro-batches, mean confidence, first and last write."""
     return R.writer_activity(prediction_log(spark, data_dir))
 
 
@@ -158,6 +171,7 @@ FROM prediction_log GROUP BY writer
 
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log under its fixed schema."""
     return prediction_log(spark, data_dir)
 
 
@@ -176,4 +190,5 @@ def export_json(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def log_replay_dedup(spark: SparkSession, data_dir: str, gap_seconds: float = 1.0
                      ) -> DataFrame:
+    """The log without the second writes of replayed stream micro-batches."""
     return R.drop_replayed_writes(prediction_log(spark, data_dir), gap_seconds)
