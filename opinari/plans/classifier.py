@@ -49,7 +49,7 @@ SELECT * FROM labelled_texts WHERE text IS NOT NULL AND label IS NOT NULL
 
 
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit on the corpus, save to ``model_dir`` (replacing any model there) and
+    """Fit on the corpus, save to ``model_dir`` (replacing a model saved there) and
     return one row per class: label, label_index, n_rows, log_prior."""
     model = corpus_model(spark, data_dir)
     M.save(model, model_dir or new_folder(spark, "model"))
