@@ -1,15 +1,20 @@
-"""The classifier's feature index of a term, as a codegen-friendly Spark expression.
+"""The classifier's feature index of a term, computed by Spark expressions.
 
 ``HashingTF`` places a term in bucket ``murmur3_x86_32(utf8(term), seed=42)``
 modulo the number of buckets (non-negative). Spark SQL's ``hash()`` uses the
 same MurmurHash3 with the same seed, but mixes a trailing partial 4-byte block
 differently, so the two agree only when the UTF-8 length is a multiple of 4.
 
-:func:`term_bucket` therefore hashes the 4-byte-aligned prefix with ``hash()``,
-undoes the final avalanche step (a bijection on 32 bits) to recover the inner
-hash state, and finishes the standard algorithm for the 0 to 3 tail bytes.
-Everything is straight-line 64-bit integer arithmetic in the JVM: no UDF and no
-per-byte loop.
+Both functions here therefore hash the 4-byte-aligned prefix with ``hash()``,
+undo its final avalanche step (a bijection on 32 bits) to recover the inner hash
+state, and finish the standard algorithm for the 0 to 3 tail bytes: straight-line
+64-bit integer arithmetic in the JVM, with no UDF and no per-byte loop.
+
+* :func:`with_term_bucket` adds the bucket as a column of a DataFrame, one
+  projection per step, compiled by whole-stage codegen: the form for large tables.
+* :func:`term_bucket` is the same value as a single :class:`~pyspark.sql.Column`,
+  binding each step's input with a lambda; it is evaluated without codegen, about
+  2.5 times slower, and suits ad-hoc use.
 """
 
 from __future__ import annotations

@@ -1,0 +1 @@
+"""DataFrame operations: the classifier, feature tables, log reports, request scoring."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with restart-safe sinks: the inbox and request streams."""
