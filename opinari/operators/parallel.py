@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core for the row-wise work after it.
+    """``df`` spread over the cores for the row-wise work after it, if it has few splits.
 
     Text cleaning, feature hashing and scoring cost far more per row than reading
-    does, so an input with fewer splits than cores (a single large file, one
-    Parquet row group) would leave cores idle. Such an input is repartitioned
-    round-robin to the default parallelism; an input that already has enough
-    partitions, as large tables do, is left as it is, so no shuffle is added at
-    scale. Streaming inputs are left as they are.
+    does, so an input with few splits (a single large file, one Parquet row
+    group) would leave most cores idle. An input that would use at most half of
+    the cores is repartitioned round-robin to the default parallelism; any other
+    input, as large tables are, is left as it is, so no shuffle is added at scale.
+    Streaming inputs are left as they are.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 2 > cores:
         return df
     return df.repartition(cores)
