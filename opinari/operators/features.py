@@ -22,8 +22,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, \
-    StructType
 
 from opinari.functions.hashing import with_term_bucket
 from opinari.functions.text import SPANISH_LETTERS, text_stages
@@ -70,41 +68,38 @@ def term_document_counts(df: DataFrame, terms_col: str = "terms",
         .select("term", "bucket", "n_rows")
 
 
-IDF_SCHEMA = StructType([
-    StructField("bucket", IntegerType(), False),
-    StructField("doc_freq", LongType(), False),
-    StructField("idf", DoubleType(), False),
-    StructField("num_docs", LongType(), False),
-])
-
-
 def idf_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """The fitted IDF stage as one row per bucket, empty buckets included."""
-    m = M.idf_model(model)
-    weights = m.idf.toArray().tolist()
-    rows = [(j, int(d), float(w), int(m.numDocs)) for j, (d, w) in
-            enumerate(zip(m.docFreq, weights))]
-    return spark.createDataFrame(rows, IDF_SCHEMA)
-
+    """The fitted IDF stage as one row per bucket, empty buckets included.
 
-NB_SCHEMA = StructType([
-    StructField("label", StringType(), False),
-    StructField("label_index", IntegerType(), False),
-    StructField("bucket", IntegerType(), False),
-    StructField("log_prior", DoubleType(), False),
-    StructField("log_likelihood", DoubleType(), False),
-])
+    The weights leave the driver as one row of arrays; Spark explodes them.
+    """
+    m = M.idf_model(model)
+    row = ([int(d) for d in m.docFreq], [float(w) for w in m.idf.toArray()], int(m.numDocs))
+    arrays = spark.createDataFrame([row], "doc_freq array<bigint>, idf array<double>, "
+                                          "num_docs bigint")
+    return (arrays.select(F.posexplode(F.arrays_zip("doc_freq", "idf")).alias("bucket", "v"),
+                          "num_docs")
+            .select(F.col("bucket").cast("int"), F.col("v.doc_freq").alias("doc_freq"),
+                    F.col("v.idf").alias("idf"), "num_docs"))
 
 
 def nb_parameters(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """Naive Bayes priors and per-bucket log likelihoods: classes x buckets rows."""
+    """Naive Bayes priors and per-bucket log likelihoods: classes x buckets rows.
+
+    The parameters leave the driver as one row of arrays per class; Spark explodes
+    them.
+    """
     nb = M.nb_model(model)
-    names = M.labels(model)
     theta = nb.theta.toArray()
     pi = nb.pi.toArray()
-    rows = [(names[c], c, j, float(pi[c]), float(theta[c, j]))
-            for c in range(theta.shape[0]) for j in range(theta.shape[1])]
-    return spark.createDataFrame(rows, NB_SCHEMA)
+    rows = [(name, c, float(pi[c]), [float(x) for x in theta[c]])
+            for c, name in enumerate(M.labels(model))]
+    per_class = spark.createDataFrame(
+        rows, "label string, label_index int, log_prior double, theta array<double>")
+    return (per_class.select("label", "label_index", "log_prior",
+                             F.posexplode("theta").alias("bucket", "log_likelihood"))
+            .select("label", "label_index", F.col("bucket").cast("int"), "log_prior",
+                    "log_likelihood"))
 
 
 def tfidf_weights(counts: DataFrame, idf: DataFrame) -> DataFrame:
