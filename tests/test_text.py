@@ -91,3 +91,27 @@ def test_term_bucket_equals_hashing_tf_on_random_terms(spark, buckets):
     out = df.select("t", term_bucket("t", buckets).alias("b")).where(F.col("b") >= 0)
     got = {r.t: r.b for r in out.collect()}
     assert all(got[t] == hashing.indexOf(t) for t in terms)
+
+
+def test_clean_text_matches_python_statement_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from .bruteforce import clean
+
+    # Characters chosen to exercise URL ends, whitespace classes, case and accents.
+    alphabet = st.sampled_from(list(
+        "aAbZzñÑüÜáÉíÓúçßK€😀 \t\n\r\x0b\x0c\x1c\x1f\x85\xa0  　"
+        "-.,:/?!'\"0123456789") + ["http", "HTTPS://", "www.", "http://x.test/a?b=1"])
+    samples = []
+
+    @settings(max_examples=400, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(alphabet, max_size=24).map("".join))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "i int, t string")
+    got = {r.i: r.c for r in df.select("i", clean_text("t").alias("c")).collect()}
+    mismatches = [(t, got[i], clean(t)) for i, t in enumerate(samples) if got[i] != clean(t)]
+    assert not mismatches, mismatches[:5]
