@@ -3,14 +3,15 @@
 The fitted model is one :class:`~pyspark.ml.PipelineModel`:
 
     SQLTransformer (cleaning) -> RegexTokenizer -> StopWordsRemover -> HashingTF(2048)
-    -> IDF -> StringIndexer -> NaiveBayes(multinomial, smoothing 1) -> IndexToString
+    -> IDF -> NaiveBayes(multinomial, smoothing 1) -> IndexToString
 
 so a saved model scores raw text in any session, batch or streaming, with no
-project code on the path. Internal column names are fixed (``text`` in; ``label``
+project code on the path. The class order comes from a ``StringIndexer`` fitted
+on the labels (by descending count, ties by label) and is kept in the
+``IndexToString`` stage. Internal column names are fixed (``text`` in; ``label``
 for training; ``clean_text``, ``tokens``, ``terms``, ``tf``, ``features``,
-``label_index``, ``log_scores``, ``probability``, ``prediction``, ``sentiment``
-out); :func:`score` hides the caller's columns while the model runs, so they can
-use any names, including ``label``.
+``log_scores``, ``probability``, ``prediction``, ``sentiment`` out); :func:`score`
+hides the caller's columns while the model runs, so they can use any names.
 
 Fitting reads the corpus once into a persisted table of ``(label, tf)`` and fits
 the label index, the IDF weights and Naive Bayes from it. Each fit is a
@@ -25,8 +26,7 @@ import math
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, IDF, IDFModel, IndexToString, StringIndexer, \
-    StringIndexerModel
+from pyspark.ml.feature import HashingTF, IDF, IDFModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ def fit(corpus: DataFrame, text_col: str = "text", label_col: str = "label",
         tf.unpersist()
     decoder = IndexToString(inputCol="prediction", outputCol="sentiment",
                             labels=list(indexer.labelsArray[0]))
-    return PipelineModel(features + [idf, indexer, nb_model, decoder])
+    return PipelineModel(features + [idf, nb_model, decoder])
 
 
 def save(model: PipelineModel, path: str) -> None:
@@ -115,7 +115,7 @@ def _stage(model: PipelineModel, kind: type):
 
 def labels(model: PipelineModel) -> list[str]:
     """Class labels in class-index order."""
-    return list(_stage(model, StringIndexerModel).labelsArray[0])
+    return list(_stage(model, IndexToString).getLabels())
 
 
 def idf_model(model: PipelineModel) -> IDFModel:
