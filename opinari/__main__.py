@@ -5,6 +5,7 @@
     python -m opinari score        --model DIR --input PATH --output DIR [--text-col C]
     python -m opinari stream-inbox --inbox DIR --model DIR --corpus PATH --log DIR
                                    --checkpoint DIR [--files-per-batch N] [--once]
+    python -m opinari score-requests --model DIR --requests PATH --log DIR --output DIR
     python -m opinari stats        --log DIR [--json]
     python -m opinari export-json  --log DIR --output DIR
 
@@ -21,6 +22,7 @@ from pyspark.sql import SparkSession
 
 from opinari.operators import model as M
 from opinari.operators import reports as R
+from opinari.operators import requests as Q
 from opinari.plans import uploads as U
 from opinari.sources.log import read_log
 from opinari.streaming.inbox import run_to_end
@@ -56,6 +58,13 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--spread-partitions", type=int, default=None)
     i.add_argument("--once", action="store_true", help="process what is there, then stop")
 
+    q = sub.add_parser("score-requests",
+                       help="validate and score request bodies; log the accepted ones")
+    q.add_argument("--model", required=True)
+    q.add_argument("--requests", required=True, help="Parquet table: request_id, body")
+    q.add_argument("--log", required=True)
+    q.add_argument("--output", required=True, help="where the per-request results go")
+
     st = sub.add_parser("stats", help="print the log summary")
     st.add_argument("--log", required=True)
     st.add_argument("--json", action="store_true")
@@ -91,6 +100,10 @@ def main(argv: list[str] | None = None) -> None:
             run_to_end(query)
         else:
             query.awaitTermination()
+    elif args.command == "score-requests":
+        results = Q.score_requests(M.load(args.model), spark.read.parquet(args.requests))
+        results.write.mode("errorifexists").parquet(args.output)
+        Q.log_accepted(spark.read.parquet(args.output), args.log)
     elif args.command == "stats":
         log = read_log(spark, args.log)
         if args.json:

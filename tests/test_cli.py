@@ -28,10 +28,19 @@ def test_command_line_jobs(spark, tmp_path, capsys):
           "--log", log, "--checkpoint", str(tmp_path / "ckpt"), "--once"])
     assert read_log(spark, log).count() == 2
 
+    requests = str(tmp_path / "requests")
+    # Made-up request bodies: one valid, one not.
+    spark.createDataFrame([(1, '{"texto":"muy bueno"}'), (2, "nope")],
+                          "request_id long, body string").write.parquet(requests)
+    main(["score-requests", "--model", model, "--requests", requests, "--log", log,
+          "--output", str(tmp_path / "results")])
+    results = {r.request_id: r for r in spark.read.parquet(str(tmp_path / "results")).collect()}
+    assert results[1].sentiment is not None and results[2].error is not None
+
     capsys.readouterr()
     main(["stats", "--log", log, "--json"])
     doc = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert doc["total_documentos"] == 2
+    assert doc["total_documentos"] == 3
 
     main(["export-json", "--log", log, "--output", str(tmp_path / "json")])
-    assert spark.read.text(str(tmp_path / "json")).count() == 2
+    assert spark.read.text(str(tmp_path / "json")).count() == 3
