@@ -6,7 +6,7 @@ def test_spread_only_inputs_with_few_splits(spark, tmp_path):
     one = spark.range(1000).coalesce(1)
     assert spread(one).rdd.getNumPartitions() == cores
     many = spark.range(0, 1000, numPartitions=cores)
-    assert spread(many).rdd.getNumPartitions() == cores
+    assert spread(many) is many
     assert spread(many).count() == 1000
     folder = tmp_path / "in"
     one.write.parquet(str(folder))
