@@ -167,3 +167,22 @@ def test_replayed_batch_writes_are_dropped(spark):
     kept = sorted(r.prediction_id for r in R.drop_replayed_writes(made_up_log(spark, rows))
                   .collect())
     assert kept == ["a1", "a2", "a3", "c1", "d1", "d2"]
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_parameters_equal_sql(spark, odd_dir, sf001, which):
+    folder = odd_dir if which == "odd" else sf001
+    t = tables(folder)
+    hourly = L.prediction_timeline(spark, folder, grain="hour").collect()
+    assert same_rows(hourly, duck(t, L.PREDICTION_TIMELINE_SQL.replace("86400", "3600")))
+    latest = L.latest_predictions(spark, folder, n=7, sentiment="neutral").collect()
+    assert same_rows(latest, duck(t, """
+        SELECT row_number() OVER (ORDER BY scored_at DESC, prediction_id DESC) AS position,
+               prediction_id, text, sentiment, confidence, scored_at
+        FROM prediction_log WHERE sentiment = 'neutral' ORDER BY position LIMIT 7"""))
+    listed = L.list_predictions(spark, folder, sentiment=None).collect()
+    assert same_rows(listed, duck(t, L.LIST_PREDICTIONS_SQL.replace(
+        "WHERE sentiment = 'negativo'", "")))
+    top = L.latest_predictions_by_sentiment(spark, folder, n=1).collect()
+    assert same_rows(top, duck(t, L.LATEST_PREDICTIONS_BY_SENTIMENT_SQL.replace(
+        "position <= 5", "position <= 1")))
