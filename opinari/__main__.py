@@ -6,6 +6,8 @@
     python -m opinari stream-inbox --inbox DIR --model DIR --corpus PATH --log DIR
                                    --checkpoint DIR [--files-per-batch N] [--once]
     python -m opinari score-requests --model DIR --requests PATH --log DIR --output DIR
+    python -m opinari stream-requests --landing DIR --model DIR --results DIR --log DIR
+                                   --checkpoint DIR [--files-per-batch N] [--once]
     python -m opinari stats        --log DIR [--json]
     python -m opinari export-json  --log DIR --output DIR
 
@@ -25,6 +27,7 @@ from opinari.operators import reports as R
 from opinari.operators import requests as Q
 from opinari.plans import uploads as U
 from opinari.sources.log import read_log
+from opinari.streaming import requests as RS
 from opinari.streaming.inbox import run_to_end
 
 
@@ -65,6 +68,16 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("--log", required=True)
     q.add_argument("--output", required=True, help="where the per-request results go")
 
+    r = sub.add_parser("stream-requests",
+                       help="validate and score request files as they land; log accepted ones")
+    r.add_argument("--landing", required=True, help="folder of Parquet request files")
+    r.add_argument("--model", required=True)
+    r.add_argument("--results", required=True)
+    r.add_argument("--log", required=True)
+    r.add_argument("--checkpoint", required=True)
+    r.add_argument("--files-per-batch", type=int, default=None)
+    r.add_argument("--once", action="store_true", help="process what is there, then stop")
+
     st = sub.add_parser("stats", help="print the log summary")
     st.add_argument("--log", required=True)
     st.add_argument("--json", action="store_true")
@@ -104,6 +117,15 @@ def main(argv: list[str] | None = None) -> None:
         results = Q.score_requests(M.load(args.model), spark.read.parquet(args.requests))
         results.write.mode("errorifexists").parquet(args.output)
         Q.log_accepted(spark.read.parquet(args.output), args.log)
+    elif args.command == "stream-requests":
+        query = RS.start_request_stream(
+            RS.read_request_stream(spark, args.landing, args.files_per_batch),
+            M.load(args.model), args.results, args.log, args.checkpoint,
+            available_now=args.once)
+        if args.once:
+            run_to_end(query)
+        else:
+            query.awaitTermination()
     elif args.command == "stats":
         log = read_log(spark, args.log)
         if args.json:

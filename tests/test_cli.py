@@ -37,10 +37,19 @@ def test_command_line_jobs(spark, tmp_path, capsys):
     results = {r.request_id: r for r in spark.read.parquet(str(tmp_path / "results")).collect()}
     assert results[1].sentiment is not None and results[2].error is not None
 
+    landing = str(tmp_path / "landing")
+    # Made-up request rows landing as a file.
+    spark.createDataFrame([(3, None, "app", '{"texto":"malo"}')],
+                          "request_id long, received_at timestamp, client string, body string") \
+        .write.parquet(landing)
+    main(["stream-requests", "--landing", landing, "--model", model, "--results",
+          str(tmp_path / "stream-results"), "--log", log, "--checkpoint",
+          str(tmp_path / "ckpt-requests"), "--once"])
+
     capsys.readouterr()
     main(["stats", "--log", log, "--json"])
     doc = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
-    assert doc["total_documentos"] == 3
+    assert doc["total_documentos"] == 4
 
     main(["export-json", "--log", log, "--output", str(tmp_path / "json")])
-    assert spark.read.text(str(tmp_path / "json")).count() == 3
+    assert spark.read.text(str(tmp_path / "json")).count() == 4
