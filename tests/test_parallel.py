@@ -12,3 +12,23 @@ def test_spread_only_inputs_with_few_splits(spark, tmp_path):
     one.write.parquet(str(folder))
     stream = spark.readStream.schema("id long").parquet(str(folder))
     assert spread(stream) is stream
+
+
+def test_positions_follow_a_distributed_sort(spark):
+    from pyspark.sql import functions as F
+
+    from opinari.operators.ranking import with_position
+
+    df = spark.range(0, 20000, numPartitions=8).select(
+        (F.col("id") % 97).alias("k"), F.col("id"))
+    # Keep the sorted output in several partitions, as large data would be.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered, total = with_position(df, [F.col("k").desc(), F.col("id").asc()])
+        rows = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert total == 20000 and numbered.rdd.getNumPartitions() > 1
+    assert [r.position for r in rows] == list(range(1, 20001))
+    assert [(r.k, r.id) for r in rows] == sorted(((r.k, r.id) for r in rows),
+                                                 key=lambda kv: (-kv[0], kv[1]))
