@@ -129,6 +129,23 @@ def writer_activity(log: DataFrame) -> DataFrame:
         F.max("scored_at").alias("last_scored_at"))
 
 
+def batch_throughput(log: DataFrame) -> DataFrame:
+    """Per stream micro-batch: rows, first and last write, the write span in seconds
+    and rows per second (null when all rows share one write time). On-demand rows,
+    which have no batch, are left out; a replayed batch's writes count together."""
+    first, last = F.min("scored_at"), F.max("scored_at")
+    per_batch = (log.where(F.col("batch_id").isNotNull())
+                 .groupBy("writer", "batch_id")
+                 .agg(F.count(F.lit(1)).alias("n"), first.alias("first_scored_at"),
+                      last.alias("last_scored_at")))
+    span = (F.unix_micros("last_scored_at") - F.unix_micros("first_scored_at")) \
+        / F.lit(float(MICROS_PER_SECOND))
+    return per_batch.select(
+        "writer", "batch_id", "n", "first_scored_at", "last_scored_at",
+        span.alias("span_seconds"),
+        F.when(span > 0, F.col("n") / span).alias("rows_per_second"))
+
+
 def utc_bucket(ts: Column, grain: str) -> Column:
     """Start of the UTC hour or day of ``ts``, independent of the session time zone."""
     size = GRAIN_MICROS[grain]

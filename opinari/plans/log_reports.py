@@ -170,6 +170,25 @@ FROM prediction_log GROUP BY writer
 """
 
 
+def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stream micro-batch: rows, write span and rows per second."""
+    return R.batch_throughput(prediction_log(spark, data_dir))
+
+
+BATCH_THROUGHPUT_SQL = """
+WITH per_batch AS (
+  SELECT writer, batch_id, count(*) AS n, min(scored_at) AS first_scored_at,
+         max(scored_at) AS last_scored_at
+  FROM prediction_log WHERE batch_id IS NOT NULL GROUP BY writer, batch_id)
+SELECT writer, batch_id, n, first_scored_at, last_scored_at,
+       (epoch_us(last_scored_at) - epoch_us(first_scored_at)) / 1000000.0 AS span_seconds,
+       CASE WHEN last_scored_at > first_scored_at
+            THEN n / ((epoch_us(last_scored_at) - epoch_us(first_scored_at)) / 1000000.0)
+       END AS rows_per_second
+FROM per_batch
+"""
+
+
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log under its fixed schema."""
     return prediction_log(spark, data_dir)

@@ -27,6 +27,7 @@ CHECKED = [
     (L.prediction_timeline, L.PREDICTION_TIMELINE_SQL),
     (L.log_scan, L.LOG_SCAN_SQL),
     (L.writer_activity, L.WRITER_ACTIVITY_SQL),
+    (L.batch_throughput, L.BATCH_THROUGHPUT_SQL),
     (C.clean_text, C.CLEAN_TEXT_SQL),
     (C.tokenize, C.TOKENIZE_SQL),
     (C.remove_stopwords, C.REMOVE_STOPWORDS_SQL),
