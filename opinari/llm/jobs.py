@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinari.llm import language_id, packing, secret_scan, sharding, token_files
+from opinari.llm import (decontaminate, jaccard_join, language_id, line_dedup, packing, secret_scan,
+                         sharding, token_files)
 from opinari.session import new_folder
 
 
@@ -20,6 +21,25 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of all documents whose three-word shingles are at least 90 per cent alike."""
+    return jaccard_join.near_duplicates(documents(spark, data_dir), n=3, percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat a passage of an earlier one."""
+    return line_dedup.remove_repeated_lines(documents(spark, data_dir))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with the benchmark, and whether it is contaminated."""
+    found = decontaminate.with_contamination(decontaminate.find_benchmark_text(
+        documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "longest")
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 16 random shards of equal row counts: where each one went."""
     rows = sharding.shuffle_into_shards(spark, f"{data_dir}/documents.parquet", 16)

@@ -81,13 +81,15 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Learn from about ``per_language`` texts of each language, picked by hash.
 
     Rows without a text or a language are left out. A limit is half the least cosine of
-    the sample's texts to their own language's centres.
+    the sample's texts to their own language's centres. A model without any labelled text
+    finds every text undetermined and rejects only those without letters.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang IS NOT NULL AND text IS NOT NULL").where(has_letter(F.col("text")))
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().toLocalIterator()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1),
+                             np.ones(BUCKETS, np.float32))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (
         lang, per_language / n)))[F.col("lang")]
     sample = rows.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / (1 << 30) < share)
