@@ -27,6 +27,8 @@ from opinari.session import shared_folder
 
 #: Documents that share an n-gram are compared in blocks of about this many.
 BLOCK = 1000
+#: So many documents to fetch are sent to all tasks (about 30 bytes each); more are joined.
+BROADCAST_ROWS = 300_000
 #: 64-bit parts of the bitmap of a set.
 BITMAP = 16
 
@@ -71,6 +73,25 @@ def ngram_sets(h: np.ndarray, ends: np.ndarray, n: int, counts: np.ndarray
     return value[new], np.searchsorted(doc[new], np.arange(len(sizes) + 1))
 
 
+def sketches(grams: np.ndarray, ends: np.ndarray, parts: int = BITMAP
+             ) -> tuple[np.ndarray, list[bytes]]:
+    """A 64-bit hash of each set, and its bitmap of ``parts`` 64-bit parts: a bit says whether
+    an odd number of the set's n-grams fall on it."""
+    sizes = np.diff(ends)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    spread = mix(grams * np.uint64(0x9E3779B97F4A7C15))
+    sums = np.r_[np.uint64(0), np.cumsum(spread, dtype=np.uint64)]
+    node = mix(sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+    bitmaps, width = [], 64 * parts
+    for a in range(0, len(sizes), 1024):  # rows at a time, for their bits' sake
+        b = min(a + 1024, len(sizes))
+        bit = ((spread[ends[a]:ends[b]] >> np.uint64(40)) % np.uint64(width)).astype(np.int64)
+        odd = np.bincount((doc[ends[a]:ends[b]] - a) * width + bit, minlength=(b - a) * width) & 1
+        packed = np.packbits(odd.astype(np.uint8)).tobytes()
+        bitmaps += [packed[i:i + 8 * parts] for i in range(0, len(packed), 8 * parts)]
+    return node, bitmaps
+
+
 def _profiles(texts: DataFrame, n: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Per row its set's size, its set's hash as ``node``, bitmap and first n-grams."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,17 +99,7 @@ def _profiles(texts: DataFrame, n: int, percent: int, counts: np.ndarray) -> Dat
             grams, ends = ngram_sets(*words(*flat(batch.column("text")), WHITE_SPACE), n, counts)
             sizes = np.diff(ends)
             doc = np.repeat(np.arange(len(sizes)), sizes)
-            spread = mix(grams * np.uint64(0x9E3779B97F4A7C15))
-            sums = np.r_[np.uint64(0), np.cumsum(spread, dtype=np.uint64)]
-            node = mix(sums[ends[1:]] - sums[ends[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-            bitmaps = []
-            for a in range(0, len(sizes), 1024):  # rows at a time, for their bits' sake
-                b = min(a + 1024, len(sizes))
-                bit = (spread[ends[a]:ends[b]] >> np.uint64(54)).astype(np.int64)
-                odd = np.bincount((doc[ends[a]:ends[b]] - a) * 64 * BITMAP + bit,
-                                  minlength=(b - a) * 64 * BITMAP) & 1
-                packed = np.packbits(odd.astype(np.uint8)).tobytes()
-                bitmaps += [packed[8 * BITMAP * i:8 * BITMAP * (i + 1)] for i in range(b - a)]
+            node, bitmaps = sketches(grams, ends)
             first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
             kept = np.arange(len(grams)) - ends[:-1][doc] < first[doc]
             yield pa.RecordBatch.from_arrays([
@@ -118,7 +129,7 @@ def _candidates(members: DataFrame, percent: int, tree: bool) -> DataFrame:
     def pairs(t: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         node, component, n, place = (t.column(c).to_numpy() for c in
                                      ("node", "component", "n", "place"))
-        bits = np.frombuffer(b"".join(t.column("bits").to_pylist()), np.uint64).reshape(-1, BITMAP)
+        bits = np.frombuffer(b"".join(t.column("bits").to_pylist()), np.uint64).reshape(len(node), -1)
         keys = np.stack([t.column(c).to_numpy() for c in ("gram", "low", "high")])
         edges = np.r_[0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, len(node)]
         sizes = np.diff(edges)
@@ -243,6 +254,16 @@ def linked_sets(keys: DataFrame, bits: DataFrame, texts_of: Callable[[DataFrame]
     return connected_components(links.where("alike"))
 
 
+def texts_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """``places`` (with id and text_hash) and the texts there."""
+    places = places.checkpoint()
+    if places.count() <= BROADCAST_ROWS:
+        places = F.broadcast(places)
+    own = texts.select(F.col("id").alias("own"), F.col("text_hash").alias("own_hash"), "text")
+    return own.join(places, F.col("id").eqNullSafe(F.col("own"))
+                    & (F.col("text_hash") == F.col("own_hash")))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` per cent.
@@ -261,10 +282,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     sets = profiles.where("n > 0").dropDuplicates(["node"])
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        own = texts.select(F.col("id").alias("own"), F.col("text_hash").alias("own_hash"), "text")
-        return nodes.join(sets.select("node", "id", "text_hash"), "node").join(
-            own, F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash"))
-        ).select("node", "text").dropDuplicates(["node"])
+        return texts_at(nodes.join(sets.select("node", "id", "text_hash"), "node"), texts
+                        ).select("node", "text").dropDuplicates(["node"])
 
     parts = linked_sets(sets.select("node", "n", F.posexplode("grams").alias("place", "gram")),
                         sets.select("node", "bits"), texts_of, n, percent)

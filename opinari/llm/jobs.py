@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinari.llm import (decontaminate, jaccard_join, language_id, line_dedup, packing, secret_scan,
-                         sharding, token_files)
+from opinari.llm import (bm25_search, decontaminate, jaccard_join, language_id, line_dedup, packing,
+                         paragraph_dedup, secret_scan, sharding, token_files)
 from opinari.session import new_folder
 
 
@@ -31,6 +31,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_lines(documents(spark, data_dir))
 
 
+def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the paragraphs that an earlier one has, exactly or nearly."""
+    return paragraph_dedup.remove_repeated_paragraphs(documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th document, the ten documents that match its text best."""
+    docs = documents(spark, data_dir)
+    queries = docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return bm25_search.search(docs, queries, k=10)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with the benchmark, and whether it is contaminated."""
     found = decontaminate.with_contamination(decontaminate.find_benchmark_text(

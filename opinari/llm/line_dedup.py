@@ -50,12 +50,24 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id",
                .agg(F.array_distinct(F.flatten(F.collect_set("at"))).alias("__removed"))
                .withColumnRenamed("__text", "__same"))
 
-    all_lines = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("__removed"))
+    return without_lines(rows, removed, names, id_col, text_col)
+
+
+def without_lines(rows: DataFrame, removed: DataFrame, names: list[str], id_col: str,
+                  text_col: str) -> DataFrame:
+    """``names`` of the rows, their texts without the removed lines, and ``n_removed``.
+
+    ``rows`` has the text's hash as __text; ``removed`` has __id, __same (the hash) and
+    __removed (line numbers), and may have more columns, which are kept.
+    """
+    text = F.col(f"`{text_col}`")
+    lines = F.split(text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__removed"))
     rest = F.array_join(F.transform(kept, lambda i: F.get(F.col("__split"), i)), "\n")
+    more = [c for c in removed.columns if not c.startswith("__")]
     return (rows.join(removed, F.col(f"`{id_col}`").eqNullSafe(F.col("__id"))
                       & (F.col("__text") == F.col("__same")), "left")
-            .withColumn("__split", F.when(F.col("__removed").isNotNull(), all_lines))
+            .withColumn("__split", F.when(F.col("__removed").isNotNull(), lines))
             .select(*(F.when(F.col("__removed").isNull(), text).otherwise(rest).alias(c)
                       if c == text_col else F.col(f"`{c}`") for c in names),
-                    F.coalesce(F.size("__removed"), F.lit(0)).alias("n_removed")))
+                    F.coalesce(F.size("__removed"), F.lit(0)).alias("n_removed"), *more))
