@@ -9,24 +9,20 @@ auditing or joining with other data:
 * the fitted IDF table and Naive Bayes parameters;
 * per-class log scores and probabilities of each text.
 
-Term counts are computed per term occurrence with :func:`with_term_bucket`, an
-exact, codegen-compiled equivalent of ``HashingTF``'s index, then summed per
-``(id, bucket)``. Because exploding a text keeps its occurrences in one task, the
-map-side partial aggregate already collapses each text to its distinct buckets,
-so the shuffle carries no more than the result.
+Counts and weights are the vectors of the model's own stages with their non-zero
+entries as rows, so they need neither a shuffle nor a join.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinari.functions.hashing import with_term_bucket
 from opinari.functions.text import SPANISH_LETTERS, text_stages
 from opinari.operators import model as M
-from opinari.operators.parallel import spread
 
 
 def with_terms(df: DataFrame, text_col: str = "text", letters: str = SPANISH_LETTERS,
@@ -34,38 +30,48 @@ def with_terms(df: DataFrame, text_col: str = "text", letters: str = SPANISH_LET
                ) -> DataFrame:
     """Add the classifier's text columns (any of clean_text, tokens, terms) to ``df``."""
     hidden = {c: f"__in_{i}" for i, c in enumerate(df.columns)}
-    staged = spread(df).select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
+    staged = df.select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
                                F.col(f"`{text_col}`").alias("text"))
     out = PipelineModel(text_stages("text", letters, stop_words)).transform(staged)
     return out.select(*[F.col(h).alias(c) for c, h in hidden.items()], *keep)
 
 
-def _explode_terms(df: DataFrame, id_cols: list[str], terms_col: str) -> DataFrame:
-    """One row per term occurrence.
+def _entries(df: DataFrame, id_cols: list[str], vector_col: str, value: str) -> DataFrame:
+    """One row per non-zero entry of a sparse vector column: ids, bucket and value.
 
-    ``explode_outer`` plus a null filter, rather than ``explode``: for ``explode``
-    the optimizer infers a ``size(terms) > 0`` filter and pushes it below any
-    shuffle into the text pipeline, which then runs twice per row.
+    ``explode_outer`` plus a null filter, rather than ``explode``: for ``explode`` the
+    optimizer infers a filter on the vector's size and runs the text pipeline twice per row.
     """
-    occ = df.select(*id_cols, F.explode_outer(terms_col).alias("term"))
-    return occ.where(F.col("term").isNotNull())
+    vector = F.unwrap_udt(vector_col)
+    pairs = F.arrays_zip(vector["indices"].alias("bucket"), vector["values"].alias("value"))
+    return (df.select(*id_cols, F.explode_outer(pairs).alias("entry"))
+            .where(F.col("entry").isNotNull())
+            .select(*id_cols, F.col("entry.bucket").alias("bucket"),
+                    F.col("entry.value").alias(value)))
 
 
 def term_counts(df: DataFrame, id_cols: list[str], terms_col: str = "terms",
                 num_features: int = M.NUM_FEATURES) -> DataFrame:
     """Sparse term frequencies: one row per id and non-zero bucket, ``tf`` as double."""
-    occ = with_term_bucket(_explode_terms(df, id_cols, terms_col), "term", "bucket",
-                           num_features)
-    return (occ.groupBy(*id_cols, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf")))
+    counted = HashingTF(inputCol=terms_col, outputCol="__tf", numFeatures=num_features)
+    return _entries(counted.transform(df), id_cols, "__tf", "tf")
+
+
+def tfidf_weights(model: PipelineModel, df: DataFrame, id_cols: list[str]) -> DataFrame:
+    """TF-IDF weights of ``df``'s texts: one row per id and non-zero bucket."""
+    end = next(i for i, s in enumerate(model.stages) if isinstance(s, IDFModel)) + 1
+    weighted = PipelineModel(model.stages[:end]).transform(df.select(*id_cols, "text"))
+    return _entries(weighted, id_cols, "features", "weight")
 
 
 def term_document_counts(df: DataFrame, terms_col: str = "terms",
                          num_features: int = M.NUM_FEATURES) -> DataFrame:
     """Each distinct term with its bucket and the number of rows whose terms contain it."""
-    occ = _explode_terms(df.select(F.array_distinct(terms_col).alias("terms")), [], "terms")
-    counts = occ.groupBy("term").agg(F.count(F.lit(1)).alias("n_rows"))
-    return with_term_bucket(counts, "term", "bucket", num_features) \
-        .select("term", "bucket", "n_rows")
+    terms = df.select(F.explode_outer(F.array_distinct(terms_col)).alias("term"))
+    counts = terms.where(F.col("term").isNotNull()).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_rows")).withColumn("one", F.array("term"))
+    hashed = HashingTF(inputCol="one", outputCol="tf", numFeatures=num_features).transform(counts)
+    return hashed.select("term", F.unwrap_udt("tf")["indices"][0].alias("bucket"), "n_rows")
 
 
 def idf_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -102,14 +108,6 @@ def nb_parameters(spark: SparkSession, model: PipelineModel) -> DataFrame:
                     "log_likelihood"))
 
 
-def tfidf_weights(counts: DataFrame, idf: DataFrame) -> DataFrame:
-    """``tf * idf`` per row and bucket. ``idf`` has one row per bucket, a size fixed
-    by the model (not the data), so it is broadcast."""
-    return (counts.join(F.broadcast(idf.select("bucket", "idf")), "bucket")
-            .select(*[c for c in counts.columns if c not in ("bucket", "tf")], "bucket",
-                    (F.col("tf") * F.col("idf")).alias("weight")))
-
-
 def class_scores(model: PipelineModel, df: DataFrame, id_cols: list[str],
                  text_col: str = "text") -> DataFrame:
     """One row per input row and class: raw (log) score, probability, winning index.

@@ -34,7 +34,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
     StructType
 
 from opinari.functions.text import SPANISH_LETTERS, text_stages
-from opinari.operators.parallel import spread
 
 NUM_FEATURES = 2048
 
@@ -64,14 +63,17 @@ def training_rows(corpus: DataFrame, text_col: str = "text",
 
 def fit(corpus: DataFrame, text_col: str = "text", label_col: str = "label",
         num_features: int = NUM_FEATURES, letters: str = SPANISH_LETTERS,
-        stop_words: list[str] | None = None, smoothing: float = 1.0) -> PipelineModel:
+        stop_words: list[str] | None = None, smoothing: float = 1.0,
+        partitions: int | None = None) -> PipelineModel:
     """Fit the classifier on every corpus row with non-null text and label.
 
-    Labels are taken exactly as stored. There is no hold-out.
+    Labels are taken exactly as stored. There is no hold-out. ``partitions`` deals the rows
+    out to so many tasks first, for a corpus stored in fewer parts than there are cores.
     """
     features = text_stages("text", letters, stop_words) + [
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features, binary=False)]
-    rows = spread(training_rows(corpus, text_col, label_col))
+    rows = training_rows(corpus, text_col, label_col)
+    rows = rows.repartition(partitions) if partitions else rows
     tf = PipelineModel(features).transform(rows).select("label", "tf")
     tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -130,26 +132,29 @@ def class_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per class: label, label_index, training rows and log prior.
 
     The row count is recovered exactly from the smoothed prior
-    ``ln((n_c + 1) / (N + C))`` and the document count the IDF stage kept.
+    ``ln((n_c + s) / (N + C * s))`` and the document count the IDF stage kept.
     """
     names = labels(model)
     priors = nb_model(model).pi.toArray().tolist()
-    total = idf_model(model).numDocs + len(names)
-    rows = [(lab, i, int(round(math.exp(p) * total)) - 1, float(p))
+    smoothing = nb_model(model).getSmoothing()
+    total = idf_model(model).numDocs + len(names) * smoothing
+    rows = [(lab, i, int(round(math.exp(p) * total - smoothing)), float(p))
             for i, (lab, p) in enumerate(zip(names, priors))]
     return spark.createDataFrame(rows, CLASS_SCHEMA)
 
 
 def score(model: PipelineModel, df: DataFrame, text_col: str = "text",
-          keep_vectors: bool = False) -> DataFrame:
+          keep_vectors: bool = False, partitions: int | None = None) -> DataFrame:
     """Score every row of a batch or streaming DataFrame.
 
     Returns the input columns plus ``sentiment`` and ``confidence`` (the largest
     class probability); with ``keep_vectors`` also ``log_scores``, ``probability``
     and ``prediction``. Null text scores as empty text. No Python runs per row.
+    ``partitions`` deals the rows out to so many tasks first.
     """
     hidden = {c: f"__in_{i}" for i, c in enumerate(df.columns)}
-    staged = spread(df).select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
+    df = df.repartition(partitions) if partitions else df
+    staged = df.select(*[F.col(f"`{c}`").alias(h) for c, h in hidden.items()],
                                F.col(f"`{text_col}`").cast("string").alias("text"))
     out = model.transform(staged)
     cols = [F.col(h).alias(c) for c, h in hidden.items()]

@@ -38,6 +38,19 @@ def sentiment_distribution(log: DataFrame) -> DataFrame:
     return log.groupBy("sentiment").agg(F.count(F.lit(1)).alias("n"))
 
 
+def confidence_histogram(log: DataFrame) -> DataFrame:
+    """Records per sentiment and tenth of confidence: band b holds b/10 up to (b + 1)/10.
+
+    Band 9 also holds 1.0. A confidence that is null, not a number or outside 0 to 1 is
+    in band -1.
+    """
+    c = F.col("confidence")
+    # Compared with the decimals themselves: 0.3 * 10 would round to a neighbouring band.
+    band = sum((c >= F.lit(b / 10)).cast("int") for b in range(1, 10))
+    return (log.withColumn("band", F.when(c.between(0.0, 1.0) & ~F.isnan(c), band).otherwise(-1))
+            .groupBy("sentiment", "band").agg(F.count(F.lit(1)).alias("n")))
+
+
 def avg_confidence(log: DataFrame) -> DataFrame:
     """Mean confidence over the whole log; 0.0 (never null) when it is empty."""
     return log.agg(F.coalesce(F.avg("confidence"), F.lit(0.0)).alias("avg_confidence"))

@@ -1,9 +1,8 @@
 """Classifier jobs: train on a folder's labelled corpus, inspect the model, score tables.
 
 The model of these jobs is trained on ``labelled_texts`` (rows with text and
-label, labels as stored, no hold-out). Within one Spark application a corpus is
-fitted once and the fitted model reused by later jobs on the same table, since
-fitting is by far the most expensive step.
+label, labels as stored, no hold-out). Jobs that only use a model take one as
+``model``; without it they fit one.
 """
 
 from __future__ import annotations
@@ -15,21 +14,14 @@ from pyspark.sql import functions as F
 from opinari.functions.text import spanish_stop_words, text_stages
 from opinari.operators import features as X
 from opinari.operators import model as M
-from opinari.plans.tables import prediction_log, read_table, table_path
+from opinari.plans.tables import prediction_log, read_table
 from opinari.session import new_folder
 from opinari.sources.log import new_prediction_id, prediction_records
 
-_FITTED: dict[tuple[str, str], PipelineModel] = {}
-
 
 def corpus_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The classifier fitted on ``labelled_texts`` of ``data_dir`` (fitted once per app)."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "labelled_texts"))
-    model = _FITTED.get(key)
-    if model is None:
-        model = M.fit(read_table(spark, data_dir, "labelled_texts"))
-        _FITTED[key] = model
-    return model
+    """The classifier fitted on ``labelled_texts`` of ``data_dir``."""
+    return M.fit(read_table(spark, data_dir, "labelled_texts"))
 
 
 def sentiment_overview(scored: DataFrame) -> DataFrame:
@@ -79,9 +71,10 @@ def load_or_train_model(spark: SparkSession, data_dir: str, model_dir: str | Non
     return M.class_table(spark, model)
 
 
-def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_labels(spark: SparkSession, data_dir: str,
+                 model: PipelineModel | None = None) -> DataFrame:
     """The class order: label, n_rows, label_index (by descending count, then label)."""
-    return M.class_table(spark, corpus_model(spark, data_dir)) \
+    return M.class_table(spark, model or corpus_model(spark, data_dir)) \
         .select("label", "n_rows", "label_index")
 
 
@@ -93,47 +86,51 @@ GROUP BY label
 """
 
 
-def idf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def idf_fit(spark: SparkSession, data_dir: str,
+            model: PipelineModel | None = None) -> DataFrame:
     """The fitted IDF weight, document frequency and corpus size of every bucket."""
-    return X.idf_table(spark, corpus_model(spark, data_dir))
+    return X.idf_table(spark, model or corpus_model(spark, data_dir))
 
 
-def nb_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def nb_fit(spark: SparkSession, data_dir: str,
+           model: PipelineModel | None = None) -> DataFrame:
     """Fitted log priors and per-bucket log likelihoods: classes x buckets rows."""
-    return X.nb_parameters(spark, corpus_model(spark, data_dir))
+    return X.nb_parameters(spark, model or corpus_model(spark, data_dir))
 
 
-def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_texts(spark: SparkSession, data_dir: str,
+                model: PipelineModel | None = None) -> DataFrame:
     """Score the log's texts as unlabelled input: prediction_id, text, sentiment, confidence."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
-    return M.score(corpus_model(spark, data_dir), log)
+    return M.score(model or corpus_model(spark, data_dir), log)
 
 
-def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def nb_predict(spark: SparkSession, data_dir: str,
+               model: PipelineModel | None = None) -> DataFrame:
     """Per logged text and class: raw log score, probability and the winner's index."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
-    return X.class_scores(corpus_model(spark, data_dir), log, ["prediction_id"])
+    return X.class_scores(model or corpus_model(spark, data_dir), log, ["prediction_id"])
 
 
-def decode_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_label(spark: SparkSession, data_dir: str,
+                 model: PipelineModel | None = None) -> DataFrame:
     """Each logged text's winning class index and its label."""
     log = prediction_log(spark, data_dir).select("prediction_id", "text")
-    scored = M.score(corpus_model(spark, data_dir), log, keep_vectors=True)
+    scored = M.score(model or corpus_model(spark, data_dir), log, keep_vectors=True)
     return scored.select("prediction_id",
                          F.col("prediction").cast("int").alias("prediction_index"), "sentiment")
 
 
-def confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence(spark: SparkSession, data_dir: str,
+               model: PipelineModel | None = None) -> DataFrame:
     """Each logged text's largest class probability."""
-    return score_texts(spark, data_dir).select("prediction_id", "confidence")
+    return score_texts(spark, data_dir, model).select("prediction_id", "confidence")
 
 
-def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """TF-IDF weights of the log's texts under the corpus model's IDF."""
-    model = corpus_model(spark, data_dir)
-    log = X.with_terms(prediction_log(spark, data_dir).select("prediction_id", "text"))
-    counts = X.term_counts(log, ["prediction_id"])
-    return X.tfidf_weights(counts, X.idf_table(spark, model))
+    return X.tfidf_weights(model or corpus_model(spark, data_dir), prediction_log(spark, data_dir),
+                           ["prediction_id"])
 
 
 def sentiment_overview_entry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,15 +150,16 @@ def model_roundtrip(spark: SparkSession, data_dir: str, model_dir: str | None =
         M.save(PipelineModel(text_stages()), target)
     M.save(corpus_model(spark, data_dir), target)
     other = spark.newSession()
-    loaded = M.load(target)
+    loaded = PipelineModel.read().session(other).load(target)
     log = prediction_log(other, data_dir).select("prediction_id", "text")
     return M.score(loaded, log).select("prediction_id", "sentiment", "confidence")
 
 
-def prediction_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_record(spark: SparkSession, data_dir: str,
+                      model: PipelineModel | None = None) -> DataFrame:
     """Every corpus row scored and shaped as a prediction-log record."""
     corpus = read_table(spark, data_dir, "labelled_texts").select("text", "label")
-    return prediction_records(M.score(corpus_model(spark, data_dir), corpus))
+    return prediction_records(M.score(model or corpus_model(spark, data_dir), corpus))
 
 
 def rescore_prediction_log(spark: SparkSession, data_dir: str, output: str | None = None

@@ -33,6 +33,22 @@ SELECT sentiment, count(*) AS n FROM prediction_log GROUP BY sentiment
 """
 
 
+def confidence_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per predicted sentiment and tenth of confidence."""
+    return R.confidence_histogram(prediction_log(spark, data_dir))
+
+
+CONFIDENCE_HISTOGRAM_SQL = """
+SELECT sentiment,
+       (CASE WHEN isnan(confidence) OR confidence < 0 OR confidence > 1 OR confidence IS NULL
+             THEN -1
+             ELSE (SELECT max(b) FROM range(10) t(b) WHERE b = 0 OR confidence >= b / 10) END
+       )::INTEGER AS band,
+       count(*) AS n
+FROM prediction_log GROUP BY ALL
+"""
+
+
 def avg_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean confidence of the whole log; 0.0 when it is empty."""
     return R.avg_confidence(prediction_log(spark, data_dir))

@@ -155,3 +155,16 @@ def test_save_refuses_to_replace_something_else(spark, tiny, tmp_path):
     with pytest.raises(ValueError):
         M.save(tiny, str(other))
     assert (other / "notes.txt").read_text() == "kept"
+
+
+def test_class_counts_with_other_smoothing_and_new_training_data(spark, tmp_path):
+    from opinari.plans import classifier
+
+    rows = [("bueno", "a")] * 6 + [("malo", "b")] * 2
+    corpus = spark.createDataFrame(rows, "text string, label string")
+    assert [r.n_rows for r in M.class_table(spark, M.fit(corpus, smoothing=5.0)).collect()] == [6, 2]
+    table = str(tmp_path / "labelled_texts.parquet")
+    for label in ("x", "y"):
+        spark.createDataFrame([("bueno", label), ("malo", "z")], "text string, label string"
+                              ).write.mode("overwrite").parquet(table)
+        assert {r.label for r in classifier.train_model(spark, str(tmp_path)).collect()} == {label, "z"}

@@ -1,19 +1,3 @@
-from opinari.operators.parallel import spread
-
-
-def test_spread_only_inputs_with_few_splits(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 1000, numPartitions=cores)
-    assert spread(many) is many
-    assert spread(many).count() == 1000
-    folder = tmp_path / "in"
-    one.write.parquet(str(folder))
-    stream = spark.readStream.schema("id long").parquet(str(folder))
-    assert spread(stream) is stream
-
-
 def test_positions_follow_a_distributed_sort(spark):
     from pyspark.sql import functions as F
 

@@ -26,6 +26,7 @@ CHECKED = [
     (L.listing_document, L.LISTING_DOCUMENT_SQL),
     (L.prediction_timeline, L.PREDICTION_TIMELINE_SQL),
     (L.log_scan, L.LOG_SCAN_SQL),
+    (L.confidence_histogram, L.CONFIDENCE_HISTOGRAM_SQL),
     (L.writer_activity, L.WRITER_ACTIVITY_SQL),
     (L.batch_throughput, L.BATCH_THROUGHPUT_SQL),
     (C.clean_text, C.CLEAN_TEXT_SQL),

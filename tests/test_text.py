@@ -1,12 +1,8 @@
-import random
-
-import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import functions as F
+from pyspark.ml.feature import StopWordsRemover
 
-from opinari.functions.hashing import term_bucket
 from opinari.functions.text import clean_text, spanish_stop_words, text_stages, tokenize
+from opinari.operators import features
 
 # (input, cleaned): nulls, URLs, accents, other alphabets, symbols and whitespace.
 CLEANING_CASES = [
@@ -73,24 +69,11 @@ KNOWN_BUCKETS = {"bueno": 1934, "servicio": 1959, "malo": 251, "pedido": 2037,
                  "excelente": 314, "desconocido": 1758}
 
 
-def test_term_bucket_known_values(spark):
-    df = spark.createDataFrame([(t,) for t in KNOWN_BUCKETS], "t string")
-    got = {r.t: r.b for r in df.select("t", term_bucket("t").alias("b")).collect()}
-    assert got == KNOWN_BUCKETS
-
-
-@pytest.mark.parametrize("buckets", [2048, 1000])
-def test_term_bucket_equals_hashing_tf_on_random_terms(spark, buckets):
-    rng = random.Random(7)
-    alphabet = "abcdefghijklmnopqrstuvwxyzáéíóúñü😀çßİ€  "
-    terms = [""] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 17)))
-                    for _ in range(2000)]
-    hashing = HashingTF(numFeatures=buckets)
-    df = spark.createDataFrame([(t,) for t in terms], "t string")
-    # The filter on top is pushed through the expression by the optimizer.
-    out = df.select("t", term_bucket("t", buckets).alias("b")).where(F.col("b") >= 0)
-    got = {r.t: r.b for r in out.collect()}
-    assert all(got[t] == hashing.indexOf(t) for t in terms)
+def test_term_buckets_known_values(spark):
+    rows = [([t, t],) for t in KNOWN_BUCKETS] + [(["bueno", "a"],), ([],), (None,)]
+    df = spark.createDataFrame(rows, "terms array<string>")
+    got = {r.term: (r.bucket, r.n_rows) for r in features.term_document_counts(df).collect()}
+    assert got == {t: (b, 2 if t in ("bueno", "a") else 1) for t, b in KNOWN_BUCKETS.items()}
 
 
 def test_clean_text_matches_python_statement_on_generated_text(spark):
