@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinari.llm.textbytes import NOT_ALPHANUMERIC, flat, slices, words
+from opinari.llm.textbytes import NOT_ALPHANUMERIC, flat, slices, text_rows, words
 from opinari.session import shared_folder
 
 K1, B = 1.2, 0.75
@@ -96,8 +96,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     found. Other columns are dropped.
     """
     shared_folder(docs.sparkSession)
-    texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text")
-                        ).where("id IS NOT NULL")
+    texts = text_rows(docs, id_col, text_col).withColumn("id", F.col("id").cast("long")).where(
+        "id IS NOT NULL")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row() -> pa.RecordBatch:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opinari.llm.textbytes import NOT_ALPHANUMERIC, flat, slices, words
+from opinari.llm.textbytes import NOT_ALPHANUMERIC, flat, slices, text_rows, words
 
 #: Words of benchmark text in a block.
 BLOCK_WORDS = 1_000_000
@@ -182,7 +182,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                 pa.array([b and dict(zip(("length", "start", "item"), b)) for b in best], _LONGEST)],
                 ["id", "n_words", "hits", "items", "longest"])
 
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
         search, f"id {kind}, n_words long, hits array<struct<start:long,end:long>>, "

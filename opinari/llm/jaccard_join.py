@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinari.llm.components import connected_components
-from opinari.llm.textbytes import WHITE_SPACE, flat, mix, slices, words
+from opinari.llm.textbytes import WHITE_SPACE, flat, mix, slices, text_rows, words
 from opinari.session import shared_folder
 
 #: Documents that share an n-gram are compared in blocks of about this many.
@@ -276,8 +276,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     empty table gives no rows.
     """
     shared_folder(docs.sparkSession)
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"),
-                        F.xxhash64(docs[text_col]).alias("text_hash"))
+    texts = text_rows(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     profiles = _profiles(texts, n, percent, word_counts(texts)).checkpoint()
     sets = profiles.where("n > 0").dropDuplicates(["node"])
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opinari.llm.textbytes import LOWER, flat, slices
+from opinari.llm.textbytes import LOWER, flat, slices, small_batches
 
 BUCKETS = 4096
 #: Rows of a batch that are held as full vectors at a time.
@@ -84,6 +84,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     the sample's texts to their own language's centres. A model without any labelled text
     finds every text undetermined and rejects only those without letters.
     """
+    small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang IS NOT NULL AND text IS NOT NULL").where(has_letter(F.col("text")))
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().toLocalIterator()}
@@ -145,6 +146,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     score 0 and rejected. Equal texts get equal results; among equally near centres the
     first language by name wins. Input columns with the new names are replaced.
     """
+    small_batches(docs.sparkSession)
     new = ("lang_pred", "score", "rejected")
     rows = docs.select(*(f"`{c}`" for c in docs.columns if c.lower() not in new))
 

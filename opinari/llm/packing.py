@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinari.llm.textbytes import flat, slices
+from opinari.llm.textbytes import flat, slices, text_rows
 from opinari.llm.tokens import encoder, read_tokenizer
 from opinari.session import shared_folder
 
@@ -91,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
                     piece.astype(np.int32), start, length, np.array(crc, np.int64)))], names)
 
     names = ["id", "piece", "start", "length", "ids_crc32"]
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     columns = f"id {kind}, piece int, start long, length long, ids_crc32 long"
     # The pieces are encoded once; their partitions stay as they are from here on.

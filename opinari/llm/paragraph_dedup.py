@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from opinari.llm.jaccard_join import linked_sets, ngram_sets, sketches, texts_at
 from opinari.llm.line_dedup import without_lines
-from opinari.llm.textbytes import WHITE_SPACE, flat, mix, slices, words
+from opinari.llm.textbytes import WHITE_SPACE, flat, mix, slices, text_rows, words
 from opinari.session import shared_folder
 
 #: MinHashes in a band.
@@ -55,8 +55,7 @@ def remove_repeated_paragraphs(docs: DataFrame, n: int = 5, percent: int = 80,
     shared_folder(docs.sparkSession)
     names = [c for c in docs.columns if c.lower() not in ("n_removed", "kept_in")]
     rows = docs.select(*(f"`{c}`" for c in names), F.xxhash64(f"`{text_col}`").alias("__text"))
-    texts = rows.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
-                        F.col("__text").alias("text_hash"))
+    texts = text_rows(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     bands, counts = bands_for(percent, recall), np.zeros(1 << 16, np.int64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from opinari.llm.textbytes import flat, slices
+from opinari.llm.textbytes import flat, slices, text_rows
 
 #: kind: (regular expression, least length of its group "run"; %s stands for the repeat)
 RULES = {
@@ -221,7 +221,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(found, _SPANS)], ["id", "secrets"])
 
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
         scan, f"id {kind}, secrets array<struct<kind:string,start:long,end:long>>"

@@ -7,9 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Rows that Spark hands to Python at a time; ten thousand whole texts would take much memory.
+BATCH_ROWS = 1000
 
 #: Byte values A to Z as a to z, all others as they are.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -26,6 +29,19 @@ _VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) |
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's number of rows in an Arrow batch to BATCH_ROWS if it is larger."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
+def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The two columns as ``id`` and ``text``, to be handed to Python in small batches."""
+    small_batches(docs.sparkSession)
+    return docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut so that each part's texts take about SLICE_BYTES; a longer text is
     a part of its own."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from opinari.llm.textbytes import flat, slices
+from opinari.llm.textbytes import flat, slices, text_rows
 from opinari.llm.tokens import encoder, read_tokenizer
 
 #: Ids in a word by selector; each is 60 // count bits wide. Selector 15 is the escape.
@@ -122,7 +122,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1,
                 "words": words.astype("<u8").tobytes()}], schema)
             block += 1
 
-    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    rows = text_rows(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
     schema = pa.schema([
         ("shard", pa.int32()), ("block", pa.int32()), ("n_ids", pa.int64()),
