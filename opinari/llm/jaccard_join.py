@@ -29,6 +29,8 @@ from opinari.session import shared_folder
 BLOCK = 1000
 #: So many documents to fetch are sent to all tasks (about 30 bytes each); more are joined.
 BROADCAST_ROWS = 300_000
+#: Pairs compared at a time, which bounds a task's memory.
+PAIRS = 100_000
 #: 64-bit parts of the bitmap of a set.
 BITMAP = 16
 
@@ -155,7 +157,8 @@ def _candidates(members: DataFrame, percent: int, tree: bool) -> DataFrame:
             if (component[a:b] == component[a]).all():
                 continue
             i, j = np.triu_indices(b - a, 1)
-            ok = alike(i + a, j + a)
+            ok = np.concatenate([alike(i[k:k + PAIRS] + a, j[k:k + PAIRS] + a)
+                                 for k in range(0, len(i), PAIRS)])
             i, j = i[ok], j[ok]
             if tree and len(i) >= b - a:
                 i, j = _spanning(i, j, b - a)
@@ -230,17 +233,21 @@ def _verified(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: i
         compare, "a long, b long, alike boolean").checkpoint()
 
 
-def linked_sets(keys: DataFrame, bits: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
+def linked_sets(keys: DataFrame, sets: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
                 n: int, percent: int) -> DataFrame:
     """Components (node, component) of sets that share a key and are similar enough.
 
-    ``keys``: node, n (size of its set), place (of the key in the set) and gram (the key).
-    ``bits``: node and the bitmap of its set. ``texts_of`` gives (node, text) for nodes.
+    ``keys``: node, place (of the key in its set) and gram (the key); equal sets may repeat
+    theirs. ``sets``: each node once, with n (its set's size) and bits (its bitmap).
+    ``texts_of`` gives (node, text) for nodes.
     """
-    common = keys.groupBy("gram").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    members = keys.join(common, "gram").checkpoint()
+    # Most keys occur once; only the others' rows are looked at for equal sets.
+    repeated = keys.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1").select("gram")
+    members = keys.join(repeated, "gram").distinct().checkpoint()
+    common = members.groupBy("gram").agg(F.count("*").alias("n_members")).where("n_members > 1")
+    members = members.join(common, "gram").checkpoint()
     start = members.withColumn("component", F.col("node"))
-    pairs = _candidates(start.join(bits, "node"), percent, tree=True).checkpoint()
+    pairs = _candidates(start.join(sets, "node"), percent, tree=True).checkpoint()
     links = _verified(pairs, texts_of, n, percent)
     parts = connected_components(links.where("alike"))
 
@@ -248,7 +255,7 @@ def linked_sets(keys: DataFrame, bits: DataFrame, texts_of: Callable[[DataFrame]
         "component", F.coalesce("component", "node"))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("x"), F.max("component").alias("y")
                                        ).where("x != y").select("gram")
-    pairs = _candidates(placed.join(mixed, "gram").join(bits, "node"), percent, tree=False)
+    pairs = _candidates(placed.join(mixed, "gram").join(sets, "node"), percent, tree=False)
     pairs = pairs.join(links, ["a", "b"], "left_anti").checkpoint()
     links = links.union(_verified(pairs, texts_of, n, percent))
     return connected_components(links.where("alike"))
@@ -284,8 +291,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         return texts_at(nodes.join(sets.select("node", "id", "text_hash"), "node"), texts
                         ).select("node", "text").dropDuplicates(["node"])
 
-    parts = linked_sets(sets.select("node", "n", F.posexplode("grams").alias("place", "gram")),
-                        sets.select("node", "bits"), texts_of, n, percent)
+    keys = profiles.select("node", F.posexplode("grams").alias("place", "gram"))
+    parts = linked_sets(keys, sets.select("node", "n", "bits"), texts_of, n, percent)
     rows = profiles.select("id", "n", "node").join(parts, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = rows.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))

@@ -95,8 +95,8 @@ def remove_repeated_paragraphs(docs: DataFrame, n: int = 5, percent: int = 80,
             "node", F.get(F.split("text", "\n"), F.col("line")).alias("text")
         ).dropDuplicates(["node"])
 
-    keys = sets.select("node", "n", F.lit(0).alias("place"), F.explode("grams").alias("gram"))
-    parts = linked_sets(keys, sets.select("node", "bits"), texts_of, n, percent)
+    keys = found.select("node", F.lit(0).alias("place"), F.explode("grams").alias("gram"))
+    parts = linked_sets(keys, sets.select("node", "n", "bits"), texts_of, n, percent)
 
     place = F.struct("id", "text_hash", "line")
     placed = found.select("id", "text_hash", "line", "node").join(parts, "node", "left").withColumn(

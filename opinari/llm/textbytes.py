@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
-#: Rows that Spark hands to Python at a time; ten thousand whole texts would take much memory.
-BATCH_ROWS = 1000
+#: Rows that Spark hands to Python at a time; thousands of whole texts would take much memory.
+BATCH_ROWS = 500
 
 #: Byte values A to Z as a to z, all others as they are.
 LOWER = np.arange(256, dtype=np.uint8)
