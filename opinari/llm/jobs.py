@@ -76,10 +76,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"], s["end"])), ",")
 
+    def of_kind(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     found = secret_scan.find_secrets(documents(spark, data_dir))
     return found.select(
-        "doc_id", *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long")
-                    .alias(f"n_{k}") for k in base),
+        "doc_id", *(of_kind(kind).alias(f"n_{kind}") for kind in base),
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*base))), 256)
         .alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
