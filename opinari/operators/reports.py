@@ -103,16 +103,16 @@ def latest_predictions(log: DataFrame, n: int = 50, sentiment: str | None = None
             .orderBy("position"))
 
 
-def latest_by_sentiment(log: DataFrame, n: int = 5) -> DataFrame:
-    """Each label's newest ``n`` rows. The rank filter is applied per map task
-    before the shuffle, so a label holding a third of the log moves only n rows
-    per task."""
-    w = Window.partitionBy("sentiment").orderBy(*newest_first())
-    ranked = log.select("sentiment", F.row_number().over(w).alias("position"),
-                        "prediction_id", "text", "confidence", "scored_at")
-    return (ranked.where(F.col("position") <= int(n))
-            .select("sentiment", F.col("position").cast("bigint"), "prediction_id", "text",
-                    "confidence", "scored_at"))
+def latest_by_sentiment(log: DataFrame, n: int = 5, parts: int = 64) -> DataFrame:
+    """Each label's newest ``n`` rows. Every label is ranked in ``parts`` parts first, so
+    one that holds a third of the log is spread over tasks however large ``n`` is."""
+    part = F.pmod(F.xxhash64("prediction_id"), F.lit(parts))
+    newest = (log.withColumn("rank", F.row_number().over(
+        Window.partitionBy("sentiment", part).orderBy(*newest_first()))).where(F.col("rank") <= int(n)))
+    position = F.row_number().over(Window.partitionBy("sentiment").orderBy(*newest_first()))
+    return (newest.select("sentiment", position.cast("bigint").alias("position"),
+                          "prediction_id", "text", "confidence", "scored_at")
+            .where(F.col("position") <= int(n)))
 
 
 def listing_document(log: DataFrame, sentiment: str | None) -> DataFrame:
@@ -203,30 +203,46 @@ def write_json_lines(log: DataFrame, path: str) -> None:
     export_documents(log).select("json").write.mode("errorifexists").text(path)
 
 
-def drop_replayed_writes(log: DataFrame, gap_seconds: float = 1.0) -> DataFrame:
-    """Undo a non-idempotent sink: keep only the first write of each stream micro-batch.
+def drop_replayed_writes(log: DataFrame, gap_seconds: float = 1.0,
+                         least_share: float = 0.25) -> DataFrame:
+    """Undo a non-idempotent sink: drop the copies that a replayed micro-batch left.
 
-    Rows of one ``(writer, batch_id)`` are written within moments of each other;
-    a replay of the batch comes after a failure and restart, later by more than
-    ``gap_seconds``. A batch's first write is its rows before the first such gap.
-    Rows without a batch id (on-demand appends) are all kept.
+    A pause of more than ``gap_seconds`` between two rows of a ``(writer, batch_id)``
+    splits it into writes. It counts as replayed if dropping every repetition of a record
+    (text, sentiment and confidence) in another write would drop at least ``least_share``
+    of the rows that remain; otherwise it was written once, with a pause, and keeps all
+    rows. Of a replayed batch each record stays as often as the write that has it most
+    often holds it, taken from the first such write. So rows that only one of the writes
+    has are kept, whether the first was cut short or the model changed in between. Rows
+    without a batch id or a writer are all kept.
 
-    A batch may be huge, so its rows are never gathered in one task: they are
-    summarised per time slot of width ``gap_seconds`` (earliest and latest write
-    time, a partial aggregate), which is exact because a gap wider than a slot
-    always falls between two occupied slots. The first gap of each batch is found
-    on those few slot rows, and every row is then filtered by its batch's cutoff.
+    A batch may be huge, so its rows are never gathered in one task: pauses are found on
+    the earliest and latest write time per slot of ``gap_seconds``, and records are
+    counted, for batches with a pause only.
     """
+    batch = ["writer", "batch_id"]
     gap = max(int(gap_seconds * MICROS_PER_SECOND), 1)
     t = F.unix_micros(F.col("scored_at"))
-    stream = log.where(F.col("batch_id").isNotNull())
-    slots = (stream.groupBy("writer", "batch_id", F.floor(t / F.lit(gap)).alias("slot"))
+    slots = (log.where(F.col("batch_id").isNotNull())
+             .groupBy(*batch, F.floor(t / F.lit(gap)).alias("slot"))
              .agg(F.min(t).alias("first_us"), F.max(t).alias("last_us")))
-    w = Window.partitionBy("writer", "batch_id").orderBy("slot")
-    starts = (slots.withColumn("previous_us", F.lag("last_us").over(w))
-              .where(F.col("first_us") - F.col("previous_us") > F.lit(gap)))
-    cutoffs = starts.groupBy("writer", "batch_id").agg(F.min("first_us").alias("cutoff_us"))
-    first = (stream.join(cutoffs, ["writer", "batch_id"], "left")
-             .where(F.col("cutoff_us").isNull() | (t < F.col("cutoff_us")))
-             .select(*log.columns))
-    return first.unionByName(log.where(F.col("batch_id").isNull()))
+    previous = F.lag("last_us").over(Window.partitionBy(*batch).orderBy("slot"))
+    starts = (slots.withColumn("previous_us", previous)
+              .where(F.col("first_us") - F.col("previous_us") > F.lit(gap))
+              .groupBy(*batch).agg(F.collect_list("first_us").alias("starts")))
+
+    paused = log.join(starts, batch).withColumns({
+        "write": F.size(F.filter("starts", lambda s: s <= t)),
+        "record": F.xxhash64(F.col("text").isNull(), "text", "sentiment", "confidence")})
+    records = (paused.groupBy(*batch, "record", "write").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*batch, "record")
+               .agg(F.sum("n").alias("n"),
+                    F.max(F.struct("n", (-F.col("write")).alias("before"))).alias("most")))
+    replayed = (records.groupBy(*batch).agg(F.sum("n").alias("n"), F.sum("most.n").alias("kept"))
+                .where(F.col("n") - F.col("kept") >= least_share * F.col("kept")).select(*batch))
+    chosen = records.join(replayed, batch).select(
+        *batch, "record", (-F.col("most.before")).alias("chosen"))
+    kept = (paused.join(chosen, [*batch, "record"], "left")
+            .where(F.col("chosen").isNull() | (F.col("chosen") == F.col("write"))))
+    return log.join(starts, batch, "left_anti").select(*log.columns).unionByName(
+        kept.select(*log.columns))

@@ -42,11 +42,13 @@ FROM extracted
 """
 
 
-def score_request_bodies(spark: SparkSession, data_dir: str, log_path: str | None = None
-                         ) -> DataFrame:
-    """Validate and score every request, log the accepted ones to ``log_path`` (a new
-    log by default) and return one result row per request."""
-    results = Q.score_requests(corpus_model(spark, data_dir),
-                               read_table(spark, data_dir, "score_requests"))
+def score_request_bodies(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                         output: str | None = None) -> DataFrame:
+    """Validate and score every request, write one result row per request to ``output``,
+    log the accepted ones to ``log_path`` (new folders by default) and return the results."""
+    output = output or new_folder(spark, "request-results")
+    Q.score_requests(corpus_model(spark, data_dir), read_table(spark, data_dir, "score_requests")
+                     ).write.parquet(output)
+    results = spark.read.parquet(output)
     Q.log_accepted(results, log_path or new_folder(spark, "prediction-log"))
     return results

@@ -171,6 +171,25 @@ def test_replayed_batch_writes_are_dropped(spark):
     assert kept == ["a1", "a2", "a3", "c1", "d1", "d2"]
 
 
+def kept_ids(spark, rows):
+    return sorted(r.prediction_id for r in R.drop_replayed_writes(made_up_log(spark, rows)).collect())
+
+
+def test_batch_written_once_with_a_pause_keeps_every_row(spark):
+    # Made-up log: one write of ten texts that pauses for a minute; one text comes up twice.
+    rows = [(f"a{i}", f"texto {i % 9}", "p", 0.9, T0 + dt.timedelta(minutes=i > 4), "s1", 7)
+            for i in range(10)]
+    assert kept_ids(spark, rows) == sorted(r[0] for r in rows)
+
+
+def test_replays_complete_a_write_that_was_cut_short(spark):
+    # Made-up log: the first write lacks "c" and one "a"; two whole replays follow.
+    writes = ["ab", "aabc", "aabc"]
+    rows = [(f"{w}{i}", text, "p", 0.9, T0 + dt.timedelta(minutes=w), "s1", 7)
+            for w, texts in enumerate(writes) for i, text in enumerate(texts)]
+    assert kept_ids(spark, rows) == ["01", "10", "11", "13"]
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_parameters_equal_sql(spark, odd_dir, sf001, which):
     folder = odd_dir if which == "odd" else sf001
@@ -188,3 +207,6 @@ def test_parameters_equal_sql(spark, odd_dir, sf001, which):
     top = L.latest_predictions_by_sentiment(spark, folder, n=1).collect()
     assert same_rows(top, duck(t, L.LATEST_PREDICTIONS_BY_SENTIMENT_SQL.replace(
         "position <= 5", "position <= 1")))
+    top = L.latest_predictions_by_sentiment(spark, folder, n=2000).collect()
+    assert same_rows(top, duck(t, L.LATEST_PREDICTIONS_BY_SENTIMENT_SQL.replace(
+        "position <= 5", "position <= 2000")))
