@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinari.llm.components import connected_components
@@ -243,9 +243,9 @@ def linked_sets(keys: DataFrame, sets: DataFrame, texts_of: Callable[[DataFrame]
     """
     # Most keys occur once; only the others' rows are looked at for equal sets.
     repeated = keys.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1").select("gram")
-    members = keys.join(repeated, "gram").distinct().checkpoint()
-    common = members.groupBy("gram").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    members = members.join(common, "gram").checkpoint()
+    # The join leaves each key's rows together, so counting them needs no further shuffle.
+    members = keys.join(repeated, "gram").distinct().withColumn(
+        "n_members", F.count("*").over(Window.partitionBy("gram"))).where("n_members > 1").checkpoint()
     start = members.withColumn("component", F.col("node"))
     pairs = _candidates(start.join(sets, "node"), percent, tree=True).checkpoint()
     links = _verified(pairs, texts_of, n, percent)
