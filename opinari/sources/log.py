@@ -1,26 +1,25 @@
 """The prediction log: a Parquet table that stream jobs and on-demand scoring append to.
 
-Layout under the log root (every file holds all seven columns)::
+Layout under the log root::
 
-    <root>/<writer>/batch-<n>/attempt-<t>-<id>/part-*.parquet   a stream micro-batch
+    <root>/<writer>/batch-<n>/attempt-<k>-<id>/part-*.parquet   a stream micro-batch
     <root>/<writer>/append-<id>/part-*.parquet                  an on-demand append
-
-Nothing is ever deleted or rewritten. Each attempt at a stream micro-batch
-writes a new attempt folder; readers take, per batch, only the newest attempt
-that completed (Spark's ``_SUCCESS`` marker), so a batch replayed after a failure
-replaces its earlier output instead of duplicating it, atomically for readers.
-Appends by other writers live in their own folders. Superseded attempts are
-filtered by file path at the scan, so resolving them costs a listing of the
-attempt folders, not a pass over the data. A plain Parquet file or folder with the
-same columns (for example an exported log) reads the same way. A stream writer's
-name should be tied to its checkpoint, because batch numbers restart with a new
-checkpoint.
+    <root>/_compacted/<g>/rows/part-*.parquet                   the log merged into few files
+    <root>/_compacted/<g>/<writer>/...                          what was written since
+
+Every write goes to a hidden folder first and is then renamed, so readers see all of it
+or nothing. A micro-batch that is written again is a new attempt, and readers take each
+batch's last attempt only. Which one that is comes from the file list that the scan itself
+uses, so a replay that ends while the log is read neither hides a batch nor repeats it.
+Nothing is deleted: superseded attempts and files from before a compaction are skipped,
+and may be removed once no reader uses them. A plain Parquet file or folder with the same
+columns reads the same way. A stream writer's name should be tied to its checkpoint,
+because batch numbers restart with a new checkpoint.
 """
 
 from __future__ import annotations
 
 import re
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -50,49 +49,90 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def read_resolved(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_batch` / :func:`append_records` style
-    writers: every file, except batch attempts superseded by a newer completed one."""
-    try:
-        df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-    stale = superseded_attempts(spark, path)
-    if not stale:
-        return df
-    attempt = F.regexp_extract(F.col("_metadata.file_path"), _ATTEMPT_OF_FILE, 1)
-    return df.where(~attempt.isin(stale)).select(*schema.fieldNames())
+    writers: every file, except batch attempts superseded by a later one."""
+    return _with_batches(spark, path, schema).select(*schema.fieldNames())
 
 
-# "<writer>/batch-<n>/attempt-<t>-<id>" of a data file's path.
-_ATTEMPT_OF_FILE = r"([^/]+/batch-[0-9]+/attempt-[^/]+)/[^/]+$"
+# "<writer>/batch-<n>" and "attempt-<k>-<id>" of a data file's path.
+_ATTEMPT_OF_FILE = r"([^/]+/batch-[0-9]+)/(attempt-[^/]+)/[^/]+$"
+# In compacted files: the batch folder that a record came from, null for appends.
+_BATCH = "__batch"
 
 
-def superseded_attempts(spark: SparkSession, root: str) -> list[str]:
-    """``writer/batch-n/attempt-...`` folders that readers must skip: every attempt
-    of a batch except its newest completed one (incomplete attempts included).
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and its class of paths."""
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return to_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), to_path
 
-    Two listings (all attempt folders, all completion markers) answer it, with no
-    per-folder calls to the file system.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path
-    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    pattern = f"{root.rstrip('/')}/*/batch-*/attempt-*"
 
-    def listed(glob: str) -> list:
-        return list(fs.globStatus(path(glob)) or [])
+def _current_root(spark: SparkSession, root: str) -> str:
+    """The folder to read and to write: that of the last compaction, if there was one."""
+    fs, to_path = _file_system(spark, root)
+    done = fs.globStatus(to_path(f"{root.rstrip('/')}/_compacted/*/rows")) or []
+    numbers = [s.getPath().getParent().getName() for s in done]
+    return f"{root.rstrip('/')}/_compacted/{max(numbers)}" if numbers else root
 
-    def key(p) -> str:
-        batch = p.getParent()
-        return f"{batch.getParent().getName()}/{batch.getName()}/{p.getName()}"
 
-    attempts = [key(s.getPath()) for s in listed(pattern)]
-    completed = {key(s.getPath().getParent()) for s in listed(pattern + "/_SUCCESS")}
-    newest: dict[str, str] = {}
-    for a in sorted(completed):
-        newest[a.rsplit("/", 1)[0]] = a
-    return [a for a in attempts if newest.get(a.rsplit("/", 1)[0]) != a]
+def _with_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records that count, with the batch folder of each as ``__batch``."""
+    stored = StructType([*schema.fields, StructField(_BATCH, StringType())])
+    try:
+        df = (spark.read.schema(stored).option("recursiveFileLookup", "true")
+              .parquet(_current_root(spark, path)))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], stored)
+    # One call for the scan's whole file list, however many files there are.
+    files = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join(
+        "\n", df._jdf.inputFiles())
+    attempts = set(re.findall(_ATTEMPT_OF_FILE, files, re.MULTILINE))
+    last: dict[str, str] = {}
+    for batch, attempt in sorted(attempts):
+        last[batch] = attempt
+    stale = [f"{b}/{a}" for b, a in attempts if last[b] != a]
+
+    file = F.col("_metadata.file_path")
+    if stale:
+        attempt = F.concat_ws("/", *(F.regexp_extract(file, _ATTEMPT_OF_FILE, i) for i in (1, 2)))
+        df = df.where(~attempt.isin(stale))
+    own = F.regexp_extract(file, _ATTEMPT_OF_FILE, 1)
+    df = df.select(*schema.fieldNames(), F.col(_BATCH).alias("__merged"),
+                   F.coalesce(_BATCH, F.when(own != "", own)).alias(_BATCH))
+    if last and re.search(r"/_compacted/[0-9]+/rows/[^/]+$", files, re.MULTILINE):
+        # A batch written again since the compaction replaces its merged records.
+        again = spark.createDataFrame([(b,) for b in last], "__merged string")
+        df = df.join(again, "__merged", "left_anti")
+    return df.drop("__merged")
+
+
+def _publish(df: DataFrame, target: str) -> None:
+    """Write ``df`` so that the folder ``target`` appears at once and whole."""
+    parent, name = target.rsplit("/", 1)
+    hidden = f"{parent}/_writing-{name}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(hidden)
+    fs, to_path = _file_system(df.sparkSession, parent)
+    if fs.exists(to_path(target)) or not fs.rename(to_path(hidden), to_path(target)):
+        raise OSError(f"could not rename {hidden} to {target}")
+
+
+def compact_log(spark: SparkSession, path: str, rows_per_file: int = 5_000_000) -> bool:
+    """Merge the log's files into few, each of about ``rows_per_file`` records of one time.
+
+    No record changes, and copies that replays left stay. Readers may go on meanwhile; no
+    writer may be active. A compaction that stops midway leaves the log as it was. Files
+    from before stay where they are but are no longer listed. Returns whether the log had
+    any records to merge.
+    """
+    rows = _with_batches(spark, path, LOG_SCHEMA)
+    n = rows.count()
+    if not n:
+        return False
+    done = re.search(r"/_compacted/([0-9]+)$", _current_root(spark, path))
+    number = int(done[1]) + 1 if done else 1
+    _publish(rows.repartitionByRange(-(-n // rows_per_file), "scored_at", "prediction_id"),
+             f"{path.rstrip('/')}/_compacted/{number:06d}/rows")
+    return True
 
 
 def new_prediction_id() -> Column:
@@ -137,8 +177,9 @@ def append_records(records: DataFrame, log_path: str, writer: str = "api") -> st
 
     Existing log files are never rewritten. Returns the folder written.
     """
-    folder = f"{log_path.rstrip('/')}/{_check_writer(writer)}/append-{uuid.uuid4().hex}"
-    _as_log_rows(records, writer, None).write.mode("errorifexists").parquet(folder)
+    root = _current_root(records.sparkSession, log_path).rstrip("/")
+    folder = f"{root}/{_check_writer(writer)}/append-{uuid.uuid4().hex}"
+    _publish(_as_log_rows(records, writer, None), folder)
     return folder
 
 
@@ -146,17 +187,19 @@ def write_attempt(df: DataFrame, root: str, key: str, batch_id: int,
                   check_empty: bool = True) -> bool:
     """Write ``df`` as a new attempt of ``<root>/<key>/batch-<n>``; nothing if empty.
 
-    Read such folders with :func:`read_resolved`: only the newest completed attempt
+    Read such folders with :func:`read_resolved`: only the last attempt
     of each batch counts, so writing a batch again replaces it for readers while
     nothing is deleted. Callers that know ``df`` is not empty pass
     ``check_empty=False`` to save a job.
     """
     if check_empty and df.isEmpty():
         return False
-    attempt = f"attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = (f"{root.rstrip('/')}/{_check_writer(key)}/"
-              f"batch-{int(batch_id):012d}/{attempt}")
-    df.write.mode("errorifexists").parquet(target)
+    root = _current_root(df.sparkSession, root).rstrip("/")
+    batch = f"{root}/{_check_writer(key)}/batch-{int(batch_id):012d}"
+    fs, to_path = _file_system(df.sparkSession, root)
+    earlier = fs.globStatus(to_path(f"{batch}/attempt-*")) or []
+    number = max((int(s.getPath().getName().split("-")[1]) for s in earlier), default=0) + 1
+    _publish(df, f"{batch}/attempt-{number:015d}-{uuid.uuid4().hex[:8]}")
     return True
 
 
