@@ -143,20 +143,63 @@ def writer_activity(log: DataFrame) -> DataFrame:
 
 
 def batch_throughput(log: DataFrame) -> DataFrame:
-    """Per stream micro-batch: rows, first and last write, the write span in seconds
-    and rows per second (null when all rows share one write time). On-demand rows,
-    which have no batch, are left out; a replayed batch's writes count together."""
-    first, last = F.min("scored_at"), F.max("scored_at")
-    per_batch = (log.where(F.col("batch_id").isNotNull())
-                 .groupBy("writer", "batch_id")
-                 .agg(F.count(F.lit(1)).alias("n"), first.alias("first_scored_at"),
-                      last.alias("last_scored_at")))
-    span = (F.unix_micros("last_scored_at") - F.unix_micros("first_scored_at")) \
-        / F.lit(float(MICROS_PER_SECOND))
-    return per_batch.select(
-        "writer", "batch_id", "n", "first_scored_at", "last_scored_at",
-        span.alias("span_seconds"),
-        F.when(span > 0, F.col("n") / span).alias("rows_per_second"))
+    """Per stream micro-batch: rows, first and last write, the seconds since the writer's
+    previous batch was written, and rows per second over that time (both null for a first
+    batch). On-demand rows, which have no batch, are left out. Replayed writes should be
+    gone (:func:`drop_replayed_writes`), or they count as late rows of their batch."""
+    per_batch = (log.where(F.col("batch_id").isNotNull()).groupBy("writer", "batch_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("scored_at").alias("first_scored_at"),
+                      F.max("scored_at").alias("last_scored_at")))
+    last = F.unix_micros("last_scored_at")
+    before = F.lag(last).over(Window.partitionBy("writer").orderBy("batch_id"))
+    seconds = F.col("seconds_since_previous")
+    return (per_batch.withColumn("seconds_since_previous", (last - before) / MICROS_PER_SECOND)
+            .withColumn("rows_per_second", F.when(seconds > 0, F.col("n") / seconds)))
+
+
+def top_terms(log: DataFrame, k: int = 20) -> DataFrame:
+    """Per sentiment the ``k`` terms that most of its predictions hold, ties by term.
+
+    ``log`` has ``sentiment`` and ``terms``; a prediction counts once per distinct term.
+    ``n`` counts the sentiment's predictions with the term, ``n_all`` those of all.
+    """
+    counts = (log.select("sentiment", F.explode(F.array_distinct("terms")).alias("term"))
+              .groupBy("sentiment", "term").agg(F.count(F.lit(1)).alias("n")))
+    order = Window.partitionBy("sentiment").orderBy(F.desc("n"), "term")
+    return (counts.withColumn("n_all", F.sum("n").over(Window.partitionBy("term")))
+            .withColumn("position", F.row_number().over(order).cast("bigint"))
+            .where(F.col("position") <= k)
+            .select("sentiment", "position", "term", "n", "n_all"))
+
+
+def label_scores(scored: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of every true ``label`` against the predicted ``sentiment``.
+
+    A label that was never predicted has no precision; predictions of labels that no row
+    has are wrong but get no row of their own.
+    """
+    pairs = scored.groupBy("label", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+    hit = F.when(F.col("label") == F.col("sentiment"), F.col("n")).otherwise(0)
+    predicted = pairs.groupBy(F.col("sentiment").alias("label")).agg(F.sum("n").alias("predicted"))
+    return (pairs.groupBy("label").agg(F.sum("n").alias("n_rows"), F.sum(hit).alias("n_correct"))
+            .join(predicted, "label", "left")
+            .withColumn("n_predicted", F.coalesce("predicted", F.lit(0)).cast("bigint"))
+            .select("label", "n_rows", "n_predicted", "n_correct",
+                    F.try_divide("n_correct", "n_predicted").alias("precision"),
+                    (F.col("n_correct") / F.col("n_rows")).alias("recall"),
+                    (2 * F.col("n_correct") / (F.col("n_rows") + F.col("n_predicted"))).alias("f1")))
+
+
+def daily_accuracy(scored: DataFrame, time_col: str) -> DataFrame:
+    """Per UTC day of ``time_col``: records, those with a true label, how many of these were
+    predicted right, and their mean confidence (null without labelled records)."""
+    labelled = F.col("label").isNotNull()
+    return (scored.groupBy(utc_bucket(F.col(time_col), "day").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_records"), F.count("label").alias("n_labelled"),
+                 F.count_if(F.col("label") == F.col("sentiment")).alias("n_correct"),
+                 F.avg(F.when(labelled, F.col("confidence"))).alias("avg_confidence"))
+            .select("day", "n_records", "n_labelled", "n_correct",
+                    F.try_divide("n_correct", "n_labelled").alias("accuracy"), "avg_confidence"))
 
 
 def utc_bucket(ts: Column, grain: str) -> Column:

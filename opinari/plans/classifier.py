@@ -7,13 +7,17 @@ label, labels as stored, no hold-out). Jobs that only use a model take one as
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinari.functions.text import clean_text as clean_text_column
 from opinari.functions.text import spanish_stop_words, text_stages
 from opinari.operators import features as X
 from opinari.operators import model as M
+from opinari.operators import reports as R
 from opinari.plans.tables import prediction_log, read_table
 from opinari.session import new_folder
 from opinari.sources.log import new_prediction_id, prediction_records
@@ -40,6 +44,16 @@ SELECT * FROM labelled_texts WHERE text IS NOT NULL AND label IS NOT NULL
 """
 
 
+def evaluate_model(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Precision, recall and F1 per label, each row predicted by a model that saw neither it
+    nor any text that cleans alike."""
+    fold = F.crc32(clean_text_column("text").cast("binary")) % folds
+    rows = M.training_rows(read_table(spark, data_dir, "labelled_texts")).withColumn("fold", fold)
+    scored = [M.score(M.fit(rows.where(F.col("fold") != i)), rows.where(F.col("fold") == i)
+                      ).select("label", "sentiment") for i in range(folds)]
+    return R.label_scores(reduce(DataFrame.union, scored))
+
+
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit on the corpus, save to ``model_dir`` (replacing a model saved there) and
     return one row per class: label, label_index, n_rows, log_prior."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinari.operators import reports as R
+from opinari.operators.features import with_terms
 from opinari.plans.tables import prediction_log
 from opinari.session import new_folder
 
@@ -187,24 +188,32 @@ FROM prediction_log GROUP BY writer
 
 
 def batch_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stream micro-batch: rows, write span and rows per second."""
-    return R.batch_throughput(prediction_log(spark, data_dir))
+    """Per stream micro-batch: rows, time since the writer's previous one, rows per second."""
+    return R.batch_throughput(R.drop_replayed_writes(prediction_log(spark, data_dir)))
 
 
+# Over a log without replayed writes.
 BATCH_THROUGHPUT_SQL = """
 WITH per_batch AS (
   SELECT writer, batch_id, count(*) AS n, min(scored_at) AS first_scored_at,
          max(scored_at) AS last_scored_at
-  FROM prediction_log WHERE batch_id IS NOT NULL GROUP BY writer, batch_id)
-SELECT writer, batch_id, n, first_scored_at, last_scored_at,
-       (epoch_us(last_scored_at) - epoch_us(first_scored_at)) / 1000000.0 AS span_seconds,
-       CASE WHEN last_scored_at > first_scored_at
-            THEN n / ((epoch_us(last_scored_at) - epoch_us(first_scored_at)) / 1000000.0)
-       END AS rows_per_second
-FROM per_batch
+  FROM prediction_log WHERE batch_id IS NOT NULL GROUP BY writer, batch_id),
+timed AS (
+  SELECT *, (epoch_us(last_scored_at) - epoch_us(lag(last_scored_at) OVER (
+               PARTITION BY writer ORDER BY batch_id))) / 1000000.0 AS seconds_since_previous
+  FROM per_batch)
+SELECT *, CASE WHEN seconds_since_previous > 0 THEN n / seconds_since_previous END
+            AS rows_per_second
+FROM timed
 """
 
 
+def sentiment_top_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per predicted sentiment, the terms found in most of its predictions."""
+    log = prediction_log(spark, data_dir).select("sentiment", "text")
+    return R.top_terms(with_terms(log), k)
+
+
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log under its fixed schema."""
     return prediction_log(spark, data_dir)

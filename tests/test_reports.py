@@ -28,7 +28,6 @@ CHECKED = [
     (L.log_scan, L.LOG_SCAN_SQL),
     (L.confidence_histogram, L.CONFIDENCE_HISTOGRAM_SQL),
     (L.writer_activity, L.WRITER_ACTIVITY_SQL),
-    (L.batch_throughput, L.BATCH_THROUGHPUT_SQL),
     (C.clean_text, C.CLEAN_TEXT_SQL),
     (C.tokenize, C.TOKENIZE_SQL),
     (C.remove_stopwords, C.REMOVE_STOPWORDS_SQL),
@@ -210,3 +209,44 @@ def test_parameters_equal_sql(spark, odd_dir, sf001, which):
     top = L.latest_predictions_by_sentiment(spark, folder, n=2000).collect()
     assert same_rows(top, duck(t, L.LATEST_PREDICTIONS_BY_SENTIMENT_SQL.replace(
         "position <= 5", "position <= 2000")))
+
+
+@pytest.mark.parametrize("which", ["odd", "sf0.01"])
+def test_throughput_of_a_log_without_replays_equals_sql(spark, odd_dir, sf001, tmp_path, which):
+    folder = odd_dir if which == "odd" else sf001
+    cleaned = str(tmp_path / "prediction_log.parquet")
+    L.log_replay_dedup(spark, folder).coalesce(1).write.parquet(cleaned)
+    expected = duck({"prediction_log": f"{cleaned}/*.parquet"}, L.BATCH_THROUGHPUT_SQL)
+    assert same_rows(L.batch_throughput(spark, folder).collect(), expected)
+
+
+def test_throughput_of_batches_stamped_with_one_time(spark):
+    log = made_up_log(spark, [(f"{b}{i}", "x", "p", 0.5, T0 + dt.timedelta(seconds=4 * b), "s", b)
+                              for b in range(3) for i in range(8)])
+    got = {r.batch_id: r.rows_per_second for r in R.batch_throughput(log).collect()}
+    assert got == {0: None, 1: 2.0, 2: 2.0}
+
+
+def test_top_terms_count_each_prediction_once(spark):
+    log = spark.createDataFrame(
+        [("p", ["b", "b", "a"]), ("p", ["a", "c"]), ("n", ["b"]), ("n", []), ("q", None)],
+        "sentiment string, terms array<string>")
+    assert [tuple(r) for r in R.top_terms(log, 2).orderBy("sentiment", "position").collect()] == [
+        ("n", 1, "b", 1, 2), ("p", 1, "a", 2, 2), ("p", 2, "b", 1, 2)]
+
+
+def test_label_scores(spark):
+    scored = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("c", "a"), ("a", "a")],
+                                   "label string, sentiment string")
+    assert {tuple(r) for r in R.label_scores(scored).collect()} == {
+        ("a", 3, 3, 2, 2 / 3, 2 / 3, 4 / 6), ("b", 1, 2, 1, 0.5, 1.0, 2 / 3),
+        ("c", 1, 0, 0, None, 0.0, 0.0)}
+
+
+def test_accuracy_per_day_of_labelled_records(spark):
+    day, later = dt.datetime(2025, 3, 1), T0 + dt.timedelta(days=1)
+    scored = spark.createDataFrame(
+        [(T0, "p", "p", 0.5), (T0, "P", "p", 1.0), (T0, None, "p", 0.1), (later, None, "n", 0.9)],
+        "at timestamp, label string, sentiment string, confidence double")
+    assert {tuple(r) for r in R.daily_accuracy(scored, "at").collect()} == {
+        (day, 3, 2, 1, 0.5, 0.75), (day + dt.timedelta(days=1), 1, 0, 0, None, None)}
