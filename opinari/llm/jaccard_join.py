@@ -241,11 +241,12 @@ def linked_sets(keys: DataFrame, sets: DataFrame, texts_of: Callable[[DataFrame]
     theirs. ``sets``: each node once, with n (its set's size) and bits (its bitmap).
     ``texts_of`` gives (node, text) for nodes.
     """
-    # Most keys occur once; only the others' rows are looked at for equal sets.
-    repeated = keys.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1").select("gram")
-    # The join leaves each key's rows together, so counting them needs no further shuffle.
-    members = keys.join(repeated, "gram").distinct().withColumn(
-        "n_members", F.count("*").over(Window.partitionBy("gram"))).where("n_members > 1").checkpoint()
+    # One shuffle by key serves both counts. Most keys occur once; only the others' rows are
+    # looked at for equal sets.
+    alike = Window.partitionBy("gram")
+    members = (keys.withColumn("rows", F.count("*").over(alike)).where("rows > 1").drop("rows")
+               .distinct().withColumn("n_members", F.count("*").over(alike))
+               .where("n_members > 1").checkpoint())
     start = members.withColumn("component", F.col("node"))
     pairs = _candidates(start.join(sets, "node"), percent, tree=True).checkpoint()
     links = _verified(pairs, texts_of, n, percent)
