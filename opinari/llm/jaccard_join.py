@@ -32,7 +32,7 @@ BROADCAST_ROWS = 300_000
 #: Pairs compared at a time, which bounds a task's memory.
 PAIRS = 100_000
 #: 64-bit parts of the bitmap of a set.
-BITMAP = 16
+BITMAP = 8
 
 
 def word_counts(texts: DataFrame) -> np.ndarray:
