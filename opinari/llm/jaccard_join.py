@@ -296,7 +296,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     parts = linked_sets(keys, sets.select("node", "n", "bits"), texts_of, n, percent)
     rows = profiles.select("id", "n", "node").join(parts, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    smallest = rows.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
+    # Written first, so that Spark can split the join's share of a large group.
+    smallest = (rows.where("n > 0").groupBy("component")
+                .agg(F.min("id").alias("component_id"), F.count("*").alias("size"))
+                .where("size > 1").drop("size").checkpoint())
     return rows.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"))
