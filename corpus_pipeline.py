@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from opinari.llm import decontaminate, jaccard_join, language_id, line_dedup, packing
 from opinari.llm.jobs import vocabulary
-from opinari.session import new_folder
+from opinari.session import new_folder, shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,8 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop passages that an earlier document has, and documents of which nothing is left."""
-    found = line_dedup.remove_repeated_lines(docs)
+    """Drop runs of lines that an earlier document has, and documents of which nothing is left."""
+    found = line_dedup.remove_repeated_lines(docs, by_words=False)
     return found.where("n_removed = 0 OR trim(text) != ''").select(docs.columns)
 
 
@@ -39,10 +39,22 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that hold too much benchmark text."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = decontaminate.with_contamination(decontaminate.find_benchmark_text(docs, benchmark))
-    dropped = found.where("contaminated").select(F.col("doc_id").alias("dropped"))
+    shared_folder(spark)
+    dropped = found.where("contaminated").select(F.col("doc_id").alias("dropped")).checkpoint()
     return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
 
 
+def drop_contaminated_and_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop contaminated documents, then long passages that an earlier document has.
+
+    No document is dropped whole after that, so each passage's first place stays. Sooner,
+    near copies would be cut to the few words that are their own, and those would stay.
+    """
+    clean = drop_contaminated(spark, docs, data_dir)
+    found = line_dedup.remove_repeated_lines(clean, by_lines=False)
+    return found.where("n_removed = 0 OR trim(text) != ''").select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document's token ids in training sequences."""
     return packing.pack_documents(docs, vocabulary())
@@ -52,7 +64,7 @@ STAGES = [
     ("language", identify_language),
     ("lines", drop_repeated_lines),
     ("near duplicates", drop_near_duplicates),
-    ("benchmark", drop_contaminated),
+    ("benchmark", drop_contaminated_and_passages),
     ("packing", pack),
 ]
 

@@ -120,3 +120,10 @@ def shingles(h: np.ndarray, k: int) -> np.ndarray:
     for i in range(k):
         out = mix(out * np.uint64(0xA0761D6478BD642F) + h[i:i + n])
     return out
+
+
+def run_hashes(h: np.ndarray, k: int) -> np.ndarray:
+    """Like shingles, with other hashes, in a time that does not grow with k."""
+    power, inverse = _power(len(h))
+    sums = np.r_[np.uint64(0), np.cumsum(h * power, dtype=np.uint64)]
+    return mix((sums[k:] - sums[:-k]) * inverse[:max(len(h) - k + 1, 0)])

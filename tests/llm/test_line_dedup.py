@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 from opinari.llm import line_dedup
-from tests.llm.rows import empty_documents, odd_documents
+from tests.llm.rows import empty_documents, odd_documents, prose
 
 
 def expected(docs):
@@ -36,3 +36,44 @@ def test_equals_brute_force(spark):
     assert out.columns == [*docs.columns, "n_removed"]
     assert Counter((x.doc_id, x.text, x.n_removed) for x in out.collect()) == expected(docs.collect())
     assert line_dedup.remove_repeated_lines(empty_documents(spark)).count() == 0
+
+
+def test_removes_long_passages_whatever_their_lines_are(spark):
+    passage, wrapped = prose(20, 50), prose(21, 70).split()
+    folded = [" ".join(wrapped[:33]), " ".join(wrapped[33:])]
+    texts = [f"{prose(30, 9)}\n{passage}\n{prose(31, 9)}", passage, f"start {passage} end",
+             f"other {prose(20, 49)} end", " ".join(wrapped), "\n".join(["own", *folded]),
+             "again " * 120, copied := f" {prose(22, 60)}\n\n{prose(23, 8)}\t", copied]
+    out = {r.doc_id: (r.text, r.n_removed) for r in
+           line_dedup.remove_repeated_lines(odd_documents(spark, texts)).collect()}
+    assert out[100] == (texts[0], 0) and out[104] == (texts[4], 0)
+    assert out[101] == ("", 1)
+    assert out[102] == ("start end", 1)
+    assert out[103] == (texts[3], 0)
+    assert out[105] == ("own", 2)
+    assert out[106] == (" ".join(["again"] * 50), 1)
+    assert out[107] == (copied, 0) and out[108] == ("", 2)
+
+
+def test_equals_all_runs_of_fifty_words(spark):
+    r = random.Random(5)
+    source = [prose(40 + i, 150).split() for i in range(4)]
+    texts = []
+    for i in range(50):
+        words = []
+        for _ in range(3):
+            part, a = r.choice(source), r.randrange(100)
+            words += [*part[a:a + r.randrange(40, 62)], f"own{i}"]
+        texts.append(" ".join(words))
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        gone = set()
+        for a in range(len(words) - 49):
+            run = tuple(words[a:a + 50])
+            gone.update(range(a, a + 50) if run in seen else ())
+            seen.add(run)
+        expected[100 + i] = " ".join(w for k, w in enumerate(words) if k not in gone)
+    assert expected != {100 + i: t for i, t in enumerate(texts)}
+    out = line_dedup.remove_repeated_lines(odd_documents(spark, texts)).collect()
+    assert {x.doc_id: x.text for x in out if (x.doc_id or 0) >= 100} == expected

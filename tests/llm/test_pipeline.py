@@ -37,3 +37,13 @@ def test_run_packs_what_is_left_and_takes_empty_tables(spark, data_dir, tmp_path
         spark.read.parquet(f"{data_dir}/{t}.parquet").where("false").write.parquet(
             f"{empty}/{t}.parquet")
     assert corpus_pipeline.run(spark, str(empty)).count() == 0
+
+
+def test_long_passages_go_whatever_their_lines_are(spark, data_dir):
+    passage = prose(730, 60)
+    docs = spark.createDataFrame([(1, f"{prose(731, 90)} {passage}"), (2, f"{passage} {prose(732, 90)}")],
+                                 "doc_id long, text string")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, data_dir).checkpoint()
+    assert {r.doc_id: r.text for r in docs.collect()} == {
+        1: f"{prose(731, 90)} {passage}", 2: prose(732, 90)}
