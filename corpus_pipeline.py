@@ -7,7 +7,7 @@ next one reads it, so that a stage which is cut short can be repeated from there
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinari.llm import decontaminate, jaccard_join, language_id, line_dedup, packing
@@ -27,21 +27,33 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where("n_removed = 0 OR trim(text) != ''").select(docs.columns)
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """Ids and texts, the id with the text's hash: ids may be null or stand for several texts."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+
+
+def is_same(other: str) -> Column:
+    """Whether a document is the one that ``other``, an id of ``by_text``, stands for."""
+    return F.col("doc_id").eqNullSafe(F.col(f"{other}.doc_id")) & (
+        F.xxhash64("text") == F.col(f"{other}.text_hash"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    kept = jaccard_join.near_duplicates(docs).where("doc_id <=> component_id").select(
+    """Keep the document with the smallest id (null before all) of each group of near
+    duplicates; of several texts under that id, the one with the smallest hash."""
+    kept = jaccard_join.near_duplicates(by_text(docs)).where("doc_id = component_id").select(
         F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi"
-                     ).dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, is_same("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold too much benchmark text."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = decontaminate.with_contamination(decontaminate.find_benchmark_text(docs, benchmark))
+    found = decontaminate.with_contamination(
+        decontaminate.find_benchmark_text(by_text(docs), benchmark))
     shared_folder(spark)
     dropped = found.where("contaminated").select(F.col("doc_id").alias("dropped")).checkpoint()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    return docs.join(dropped, is_same("dropped"), "left_anti")
 
 
 def drop_contaminated_and_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -47,3 +47,15 @@ def test_long_passages_go_whatever_their_lines_are(spark, data_dir):
         docs = stage(spark, docs, data_dir).checkpoint()
     assert {r.doc_id: r.text for r in docs.collect()} == {
         1: f"{prose(731, 90)} {passage}", 2: prose(732, 90)}
+
+
+def test_null_and_repeated_ids_do_not_share_their_fate(spark, data_dir):
+    near, item = prose(720, 300), prose(700, 60)
+    rows = [(None, near), (None, near + " more"), (None, prose(721, 80)), (None, item), (7, item + " x"),
+            (7, prose(722, 80)), (8, prose(723, 300)), (8, prose(723, 300) + " more"), (9, prose(723, 300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, data_dir)
+    assert {tuple(r) for r in clean.collect()} == {r for r in rows if not (r[1] or "").startswith(item)}
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, data_dir).collect()]
+    assert len(kept) == 5 and {rows[2], rows[5]} < set(kept)
+    assert len({rows[0], rows[1]} & set(kept)) == len({rows[6], rows[7]} & set(kept)) == 1
