@@ -13,27 +13,29 @@ for training; ``clean_text``, ``tokens``, ``terms``, ``tf``, ``features``,
 ``log_scores``, ``probability``, ``prediction``, ``sentiment`` out); :func:`score`
 hides the caller's columns while the model runs, so they can use any names.
 
-Fitting reads the corpus once into a persisted table of ``(label, tf)`` and fits
-the label index, the IDF weights and Naive Bayes from it. Each fit is a
-distributed aggregation (per-bucket document counts, per-label sums); only the
-model parameters, about ``classes x buckets`` doubles, reach the driver.
+Fitting is one distributed aggregation of the corpus into training counts
+(:mod:`opinari.operators.counts`); only those, about ``classes x buckets`` doubles, reach the
+driver, where they become the model's parameters.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark import StorageLevel
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, IDF, IDFModel, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IDFModel, IndexToString
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, \
     StructType
 
 from opinari.functions.text import SPANISH_LETTERS, text_stages
+from opinari.operators.counts import TrainingCounts, count_rows, load_counts, save_counts
 
 NUM_FEATURES = 2048
 
@@ -70,25 +72,45 @@ def fit(corpus: DataFrame, text_col: str = "text", label_col: str = "label",
     Labels are taken exactly as stored. There is no hold-out. ``partitions`` deals the rows
     out to so many tasks first, for a corpus stored in fewer parts than there are cores.
     """
-    features = text_stages("text", letters, stop_words) + [
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features, binary=False)]
     rows = training_rows(corpus, text_col, label_col)
     rows = rows.repartition(partitions) if partitions else rows
-    tf = PipelineModel(features).transform(rows).select("label", "tf")
-    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        indexer = StringIndexer(inputCol="label", outputCol="label_index",
-                                stringOrderType="frequencyDesc", handleInvalid="error").fit(tf)
-        idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(tf)
-        nb = NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial",
-                        smoothing=smoothing, rawPredictionCol="log_scores",
-                        probabilityCol="probability", predictionCol="prediction")
-        nb_model = nb.fit(indexer.transform(idf.transform(tf)))
-    finally:
-        tf.unpersist()
-    decoder = IndexToString(inputCol="prediction", outputCol="sentiment",
-                            labels=list(indexer.labelsArray[0]))
-    return PipelineModel(features + [idf, nb_model, decoder])
+    return from_counts(count_rows(rows, num_features, letters, stop_words), letters, stop_words,
+                       smoothing)
+
+
+def from_counts(counts: TrainingCounts, letters: str = SPANISH_LETTERS,
+                stop_words: list[str] | None = None, smoothing: float = 1.0) -> PipelineModel:
+    """The classifier that training on the counted rows gives."""
+    if not counts.labels:
+        raise ValueError("no training row has both a text and a label")
+    spark = SparkSession.getActiveSession()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    n_docs, doc_freq = int(counts.rows.sum()), counts.documents.sum(axis=0)
+    weights = np.log((n_docs + 1) / (doc_freq + 1))
+
+    # The IDF stage has no other way to take known frequencies.
+    buckets = len(doc_freq)
+    frequencies, values = gateway.new_array(jvm.long, buckets), gateway.new_array(jvm.double, buckets)
+    wrap = jvm.java.nio.ByteBuffer.wrap
+    wrap(doc_freq.astype(">i8").tobytes()).asLongBuffer().get(frequencies)
+    wrap(weights.astype(">f8").tobytes()).asDoubleBuffer().get(values)
+    fitted = jvm.org.apache.spark.mllib.feature.IDFModel(
+        jvm.org.apache.spark.mllib.linalg.Vectors.dense(values), frequencies, n_docs)
+    idf = IDFModel(jvm.org.apache.spark.ml.feature.IDFModel(f"IDF_{uuid.uuid4().hex[:12]}", fitted))
+    idf._resetUid(idf._java_obj.uid())
+    idf.setInputCol("tf").setOutputCol("features")
+
+    # Naive Bayes sees one row per class: the mean of its rows, with their number as weight.
+    means = counts.terms * weights / counts.rows[:, None]
+    classes = spark.createDataFrame(
+        [(float(i), float(n), Vectors.dense(m)) for i, (n, m) in enumerate(zip(counts.rows, means))],
+        ["label_index", "n_rows", "features"])
+    nb = NaiveBayes(featuresCol="features", labelCol="label_index", weightCol="n_rows",
+                    modelType="multinomial", smoothing=smoothing, rawPredictionCol="log_scores",
+                    probabilityCol="probability", predictionCol="prediction").fit(classes)
+    hashing = HashingTF(inputCol="terms", outputCol="tf", numFeatures=buckets, binary=False)
+    decoder = IndexToString(inputCol="prediction", outputCol="sentiment", labels=counts.labels)
+    return PipelineModel(text_stages("text", letters, stop_words) + [hashing, idf, nb, decoder])
 
 
 def save(model: PipelineModel, path: str) -> None:
@@ -108,6 +130,21 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def save_with_counts(counts: TrainingCounts, path: str) -> PipelineModel:
+    """Save the model of the counts at ``path``, like :func:`save`, so that it can be updated."""
+    model = from_counts(counts)
+    save(model, path)
+    save_counts(counts, path)
+    return model
+
+
+def update(path: str, corpus: DataFrame) -> PipelineModel:
+    """Replace the model at ``path``, saved with its counts, by one that has also learned from
+    ``corpus``. It equals a model trained on old and new rows together, in any order; the old
+    rows aren't read."""
+    return save_with_counts(load_counts(path) + count_rows(training_rows(corpus)), path)
+
+
 def _stage(model: PipelineModel, kind: type):
     for s in model.stages:
         if isinstance(s, kind):

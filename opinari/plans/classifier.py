@@ -7,17 +7,16 @@ label, labels as stored, no hold-out). Jobs that only use a model take one as
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinari.functions.text import clean_text as clean_text_column
 from opinari.functions.text import spanish_stop_words, text_stages
 from opinari.operators import features as X
+from opinari.operators.annotators import annotator_reliability as annotator_reliability_of
 from opinari.operators import model as M
 from opinari.operators import reports as R
+from opinari.operators import validation as V
 from opinari.plans.tables import prediction_log, read_table
 from opinari.session import new_folder
 from opinari.sources.log import new_prediction_id, prediction_records
@@ -47,11 +46,45 @@ SELECT * FROM labelled_texts WHERE text IS NOT NULL AND label IS NOT NULL
 def evaluate_model(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Precision, recall and F1 per label, each row predicted by a model that saw neither it
     nor any text that cleans alike."""
-    fold = F.crc32(clean_text_column("text").cast("binary")) % folds
-    rows = M.training_rows(read_table(spark, data_dir, "labelled_texts")).withColumn("fold", fold)
-    scored = [M.score(M.fit(rows.where(F.col("fold") != i)), rows.where(F.col("fold") == i)
-                      ).select("label", "sentiment") for i in range(folds)]
-    return R.label_scores(reduce(DataFrame.union, scored))
+    return R.label_scores(V.cross_validated(read_table(spark, data_dir, "labelled_texts"), folds))
+
+
+def tune_model(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+               buckets: tuple[int, ...] = (512, 2048, 8192),
+               smoothings: tuple[float, ...] = (0.1, 1.0, 10.0)) -> DataFrame:
+    """Cross-validate every combination of settings, train with the best one and save that model
+    to ``model_dir``. Returns how many rows each combination predicted right."""
+    corpus = read_table(spark, data_dir, "labelled_texts")
+    found = V.compare_settings(corpus, buckets, smoothings)
+    size, smoothing = found[0][:2]
+    M.save(M.fit(corpus, num_features=size, smoothing=smoothing), model_dir or new_folder(spark, "model"))
+    return spark.createDataFrame(
+        [(b, s, right, right / n, i == 0) for i, (b, s, right, n) in enumerate(found)],
+        "buckets int, smoothing double, n_correct long, accuracy double, chosen boolean")
+
+
+def calibrated_confidence(spark: SparkSession, data_dir: str, curve_dir: str | None = None) -> DataFrame:
+    """Score the log's texts and say how often predictions of such a confidence are right. The
+    curve behind it is learned by cross-validation and saved to ``curve_dir``."""
+    corpus = read_table(spark, data_dir, "labelled_texts")
+    curve = V.calibration_curve(V.cross_validated(corpus))
+    curve.write().overwrite().save(curve_dir or new_folder(spark, "calibration"))
+    scored = M.score(M.fit(corpus), prediction_log(spark, data_dir).select("prediction_id", "text"))
+    return V.with_calibrated(curve, scored.select("prediction_id", "sentiment", "confidence"))
+
+
+def texts_to_label(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
+    """The ``k`` logged texts without a label on which the corpus model is least sure."""
+    corpus = read_table(spark, data_dir, "labelled_texts")
+    return V.least_sure(M.fit(corpus), prediction_log(spark, data_dir), corpus, k)
+
+
+def annotator_reliability(spark: SparkSession, data_dir: str, texts_dir: str | None = None) -> DataFrame:
+    """How reliable each annotator is. Every text's most probable label is written to
+    ``texts_dir`` as a table to train on."""
+    annotators, texts = annotator_reliability_of(read_table(spark, data_dir, "labelled_texts"))
+    texts.write.parquet(texts_dir or new_folder(spark, "agreed-labels"))
+    return annotators
 
 
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

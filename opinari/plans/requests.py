@@ -52,3 +52,26 @@ def score_request_bodies(spark: SparkSession, data_dir: str, log_path: str | Non
     results = spark.read.parquet(output)
     Q.log_accepted(results, log_path or new_folder(spark, "prediction-log"))
     return results
+
+
+def request_retries(spark: SparkSession, data_dir: str, window_seconds: int = 60) -> DataFrame:
+    """Requests that a client merely sent again, with the first one and the attempt's number."""
+    return Q.retries(read_table(spark, data_dir, "score_requests"), window_seconds)
+
+
+REQUEST_RETRIES_SQL = """
+WITH ordered AS (
+  SELECT request_id, client, body, received_at,
+         row_number() OVER w AS place,
+         coalesce(received_at - lag(received_at) OVER w > INTERVAL 60 SECOND, true) AS is_first
+  FROM score_requests
+  WINDOW w AS (PARTITION BY client, body ORDER BY received_at, request_id)),
+chains AS (
+  SELECT *, max(CASE WHEN is_first THEN place END) OVER (
+           PARTITION BY client, body ORDER BY place) AS first_place
+  FROM ordered)
+SELECT c.request_id, f.request_id AS first_request_id, c.place - c.first_place + 1 AS attempt
+FROM chains c JOIN ordered f
+  ON c.client IS NOT DISTINCT FROM f.client AND c.body = f.body AND f.place = c.first_place
+WHERE NOT c.is_first
+"""
