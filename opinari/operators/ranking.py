@@ -1,38 +1,41 @@
-"""Global row positions in a sort order, without funnelling all rows into one task.
+"""Global row positions in a sort order, without moving all rows into one task.
 
-``row_number()`` over an unpartitioned window moves every row to a single task.
-:func:`with_position` instead range-partitions and sorts the rows (a distributed
-sort), saves that result to the shared checkpoint folder so its partitioning is
-fixed, counts rows per partition (one small number per partition), and adds each
-partition's offset to the row's index within its partition.
+``row_number()`` over an unpartitioned window would do that. :func:`with_position` cuts the
+sort order into slots of bounded size instead: a sample of the keys gives the slots' limits, a
+count per slot gives the number of rows before it, and rows are numbered within their slot.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinari.session import shared_folder
+#: Rows in a slot, about, and keys that are sampled for each.
+SLOT_ROWS, SAMPLED = 1_000_000, 50
 
 
-def with_position(df: DataFrame, order: list[Column],
-                  name: str = "position") -> tuple[DataFrame, int]:
-    """Sort ``df`` by ``order`` (which must be a total order) and number the rows from 1.
+def with_position(df: DataFrame, keys: list[str], name: str = "position") -> tuple[DataFrame, int]:
+    """Number the rows from 1 by descending ``keys`` (nulls last), which no two rows may share.
 
     Returns the numbered rows, delivered in position order, and the row count.
     """
-    spark = df.sparkSession
-    shared_folder(spark)  # make sure the checkpoint folder exists
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    counts = {r["pid"]: r["n"] for r in
-              ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_parts = ordered.rdd.getNumPartitions()
-    sizes = [counts.get(i, 0) for i in range(n_parts)]
-    offsets = [0] + list(accumulate(sizes))[:-1]
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"),
-                          pid + 1) if offsets else F.lit(0)
-    index_in_partition = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    return ordered.withColumn(name, offset + index_in_partition + 1), sum(sizes)
+    key = F.struct(*keys)
+    n_slots = -(-df.count() // SLOT_ROWS)
+    limits = []
+    if n_slots > 1:
+        share = min(SAMPLED / SLOT_ROWS, 1.0)
+        sampled = df.select(key.alias("k")).sample(share, seed=1).orderBy(F.desc("k")).collect()
+        limits = [r.k for r in sampled[SAMPLED::SAMPLED]]
+    # A key's slot is the number of limits that come before it.
+    kinds = {f.name: f.dataType for f in df.select(*keys).schema}
+    literals = [F.struct(*(F.lit(x[k]).cast(kinds[k]).alias(k) for k in keys)) for x in limits]
+    slot = F.size(F.filter(F.array(*literals), lambda x: x > key)) if limits else F.lit(0)
+    slotted = df.withColumn("__slot", slot)
+    counts = dict(slotted.groupBy("__slot").count().collect())
+    before, offsets = 0, []
+    for slot in range(len(limits) + 1):
+        offsets.append(before)
+        before += counts.get(slot, 0)
+    place = F.row_number().over(Window.partitionBy("__slot").orderBy(*(F.desc(k) for k in keys)))
+    offset = F.get(F.array(*map(F.lit, offsets)).cast("array<bigint>"), F.col("__slot"))
+    return (slotted.repartitionByRange("__slot").withColumn(name, place + offset).drop("__slot")), before

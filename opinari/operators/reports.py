@@ -89,7 +89,7 @@ def stats_document(log: DataFrame) -> DataFrame:
 def list_predictions(log: DataFrame, sentiment: str | None) -> DataFrame:
     """Every match, newest first, numbered from 1, with the match count on each row."""
     matches = filter_sentiment(log, sentiment).select(*RECORD_FIELDS)
-    numbered, total = with_position(matches, newest_first())
+    numbered, total = with_position(matches, ["scored_at", "prediction_id"])
     return numbered.select("position", F.lit(total).cast("bigint").alias("total"),
                            *RECORD_FIELDS)
 

@@ -1,18 +1,15 @@
-def test_positions_follow_a_distributed_sort(spark):
-    from pyspark.sql import functions as F
+from opinari.operators import ranking
 
-    from opinari.operators.ranking import with_position
 
-    df = spark.range(0, 20000, numPartitions=8).select(
-        (F.col("id") % 97).alias("k"), F.col("id"))
-    # Keep the sorted output in several partitions, as large data would be.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered, total = with_position(df, [F.col("k").desc(), F.col("id").asc()])
-        rows = numbered.collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert total == 20000 and numbered.rdd.getNumPartitions() > 1
+def test_positions_over_many_slots(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SLOT_ROWS", 700)
+    monkeypatch.setattr(ranking, "SAMPLED", 20)
+    # A third of the rows share one key, and some have none.
+    df = spark.range(20000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 5 WHEN id % 50 > 0 THEN id % 977 END AS k")
+    numbered, total = ranking.with_position(df, ["k", "id"])
+    rows = numbered.collect()
+    assert total == 20000 and numbered.columns == ["id", "k", "position"]
     assert [r.position for r in rows] == list(range(1, 20001))
-    assert [(r.k, r.id) for r in rows] == sorted(((r.k, r.id) for r in rows),
-                                                 key=lambda kv: (-kv[0], kv[1]))
+    order = [(-1 if r.k is None else r.k, r.id) for r in rows]
+    assert order == sorted(order, reverse=True)
+    assert ranking.with_position(df.where("false"), ["k"])[1] == 0
