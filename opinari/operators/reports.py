@@ -247,21 +247,19 @@ def write_json_lines(log: DataFrame, path: str) -> None:
 
 
 def drop_replayed_writes(log: DataFrame, gap_seconds: float = 1.0,
-                         least_share: float = 0.25) -> DataFrame:
+                         least_share: float = 0.7) -> DataFrame:
     """Undo a non-idempotent sink: drop the copies that a replayed micro-batch left.
 
-    A pause of more than ``gap_seconds`` between two rows of a ``(writer, batch_id)``
-    splits it into writes. It counts as replayed if dropping every repetition of a record
-    (text, sentiment and confidence) in another write would drop at least ``least_share``
-    of the rows that remain; otherwise it was written once, with a pause, and keeps all
-    rows. Of a replayed batch each record stays as often as the write that has it most
-    often holds it, taken from the first such write. So rows that only one of the writes
-    has are kept, whether the first was cut short or the model changed in between. Rows
-    without a batch id or a writer are all kept.
-
-    A batch may be huge, so its rows are never gathered in one task: pauses are found on
-    the earliest and latest write time per slot of ``gap_seconds``, and records are
-    counted, for batches with a pause only.
+    A pause of more than ``gap_seconds`` between two rows of a ``(writer, batch_id)`` splits it
+    into writes. A replay repeats the batch's records in their order. So a write counts as one
+    if at least ``least_share`` of its rows have the text, sentiment and confidence that the row
+    at the same place has in an earlier write, as far as that goes. Of its records it then keeps
+    only those that no earlier write has as often, for example because that was cut short. All
+    else stays: a batch that was written once, with a pause, and rows without a batch id or a
+    writer.
+
+    Pauses are found on the earliest and latest write time per slot of ``gap_seconds``, and only
+    batches with a pause are looked at row by row, each write on its own.
     """
     batch = ["writer", "batch_id"]
     gap = max(int(gap_seconds * MICROS_PER_SECOND), 1)
@@ -274,18 +272,17 @@ def drop_replayed_writes(log: DataFrame, gap_seconds: float = 1.0,
               .where(F.col("first_us") - F.col("previous_us") > F.lit(gap))
               .groupBy(*batch).agg(F.collect_list("first_us").alias("starts")))
 
-    paused = log.join(starts, batch).withColumns({
-        "write": F.size(F.filter("starts", lambda s: s <= t)),
-        "record": F.xxhash64(F.col("text").isNull(), "text", "sentiment", "confidence")})
-    records = (paused.groupBy(*batch, "record", "write").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy(*batch, "record")
-               .agg(F.sum("n").alias("n"),
-                    F.max(F.struct("n", (-F.col("write")).alias("before"))).alias("most")))
-    replayed = (records.groupBy(*batch).agg(F.sum("n").alias("n"), F.sum("most.n").alias("kept"))
-                .where(F.col("n") - F.col("kept") >= least_share * F.col("kept")).select(*batch))
-    chosen = records.join(replayed, batch).select(
-        *batch, "record", (-F.col("most.before")).alias("chosen"))
-    kept = (paused.join(chosen, [*batch, "record"], "left")
-            .where(F.col("chosen").isNull() | (F.col("chosen") == F.col("write"))))
-    return log.join(starts, batch, "left_anti").select(*log.columns).unionByName(
-        kept.select(*log.columns))
+    in_write = Window.partitionBy(*batch, "write").orderBy("scored_at", "prediction_id")
+    at_place = Window.partitionBy(*batch, "place").orderBy("write")
+    copies = Window.partitionBy(*batch, "write", "record").orderBy("scored_at", "prediction_id")
+    paused = (log.join(starts, batch).withColumn("write", F.size(F.filter("starts", lambda s: s <= t)))
+              .withColumn("record", F.xxhash64(F.col("text").isNull(), "text", "sentiment", "confidence"))
+              .withColumns({"place": F.row_number().over(in_write), "copy": F.row_number().over(copies)})
+              .withColumns({"before": F.when(F.row_number().over(at_place) > 1, F.first("record").over(at_place)),
+                            "again": F.row_number().over(Window.partitionBy(*batch, "record", "copy")
+                                                         .orderBy("write")) > 1}))
+    same = F.avg((F.col("before") == F.col("record")).cast("int"))
+    replays = (paused.groupBy(*batch, "write").agg(same.alias("share")).where(F.col("share") >= least_share)
+               .select(*batch, "write", F.lit(True).alias("again")))
+    kept = paused.join(replays, [*batch, "write", "again"], "left_anti")
+    return log.join(starts, batch, "left_anti").select(*log.columns).unionByName(kept.select(*log.columns))

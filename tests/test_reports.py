@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,11 +183,25 @@ def test_batch_written_once_with_a_pause_keeps_every_row(spark):
 
 
 def test_replays_complete_a_write_that_was_cut_short(spark):
-    # Made-up log: the first write lacks "c" and one "a"; two whole replays follow.
-    writes = ["ab", "aabc", "aabc"]
+    # Made-up log: the first write broke off after two records; two whole replays follow.
+    writes = ["aa", "aabc", "aabc"]
     rows = [(f"{w}{i}", text, "p", 0.9, T0 + dt.timedelta(minutes=w), "s1", 7)
             for w, texts in enumerate(writes) for i, text in enumerate(texts)]
-    assert kept_ids(spark, rows) == ["01", "10", "11", "13"]
+    assert kept_ids(spark, rows) == ["00", "01", "12", "13"]
+
+
+def test_pauses_and_replays_of_batches_with_few_different_texts(spark):
+    texts = [f"frase {random.Random(i).randrange(30)}" for i in range(1000)]
+
+    def write(name, n, seconds, batch):
+        return [(f"{name}{i:04d}", texts[i], "p", 0.9, T0 + dt.timedelta(seconds=seconds), "s1", batch)
+                for i in n]
+
+    # Made-up log: one batch written once with a pause, one cut off after 100 rows and replayed.
+    once = write("a", range(200), 0, 1) + write("a", range(200, 500), 3, 1)
+    replayed = write("b", range(100), 0, 2) + write("c", range(1000), 60, 2)
+    kept = kept_ids(spark, once + replayed)
+    assert kept == sorted(r[0] for r in once + replayed[:100] + replayed[200:])
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
