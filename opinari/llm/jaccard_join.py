@@ -31,6 +31,8 @@ BLOCK = 1000
 BROADCAST_ROWS = 300_000
 #: Pairs compared at a time, which bounds a task's memory.
 PAIRS = 100_000
+#: Texts that are compared with one copy of another.
+PARTNERS = 64
 #: 64-bit parts of the bitmap of a set.
 BITMAP = 8
 
@@ -209,43 +211,51 @@ def _spanning(i: np.ndarray, j: np.ndarray, n: int) -> tuple[np.ndarray, np.ndar
 
 def _verified(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: int,
               percent: int) -> DataFrame:
-    """The pairs with whether their texts' sets are similar enough."""
-    found = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    """The pairs with whether their texts' sets are similar enough.
+
+    Each text b is sent to its partner a, whose own text goes there once for about
+    PARTNERS pairs. So texts move once per pair at most.
+    """
+    partners = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
+    pairs = pairs.join(partners, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
+    sent = pairs.select("a", "part", F.col("b").alias("node")).union(
+        pairs.select("a", "part", F.col("a").alias("node")).distinct())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat_counts = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            for part in slices(slices(iter([batch]), "x"), "y"):
-                x, x_ends = ngram_sets(*words(*flat(part.column("x")), WHITE_SPACE), n, flat_counts)
-                y, y_ends = ngram_sets(*words(*flat(part.column("y")), WHITE_SPACE), n, flat_counts)
-                alike = []
-                for k in range(part.num_rows):
-                    p, q = x[x_ends[k]:x_ends[k + 1]], y[y_ends[k]:y_ends[k + 1]]
-                    shared = len(np.intersect1d(p, q, assume_unique=True))
-                    alike.append(100 * shared >= percent * (len(p) + len(q) - shared))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("a"), part.column("b"), pa.array(alike, pa.bool_())],
-                    ["a", "b", "alike"])
-
-    x, y = (found.select(F.col("node").alias(k), F.col("text").alias(t))
-            for k, t in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
-        compare, "a long, b long, alike boolean").checkpoint()
+        place, own = None, np.zeros(0, np.uint64)
+        for batch in slices(batches):
+            grams, ends = ngram_sets(*words(*flat(batch.column("text")), WHITE_SPACE), n, flat_counts)
+            left, right, alike = [], [], []
+            for k, (a, part, node) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "part", "node")))):
+                found = grams[ends[k]:ends[k + 1]]
+                if node == a:
+                    place, own = (a, part), found
+                    continue
+                if place != (a, part):
+                    raise ValueError("a text to compare with is missing")
+                shared = len(np.intersect1d(own, found, assume_unique=True))
+                left.append(a)
+                right.append(node)
+                alike.append(100 * shared >= percent * (len(own) + len(found) - shared))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(left, pa.int64()), pa.array(right, pa.int64()), pa.array(alike, pa.bool_())],
+                ["a", "b", "alike"])
+
+    return (texts_of(sent).select("a", "part", "node", "text").repartition("a", "part")
+            .sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
+            .mapInArrow(compare, "a long, b long, alike boolean").checkpoint())
 
 
 def linked_sets(keys: DataFrame, sets: DataFrame, texts_of: Callable[[DataFrame], DataFrame],
                 n: int, percent: int) -> DataFrame:
     """Components (node, component) of sets that share a key and are similar enough.
 
-    ``keys``: node, place (of the key in its set) and gram (the key); equal sets may repeat
-    theirs. ``sets``: each node once, with n (its set's size) and bits (its bitmap).
-    ``texts_of`` gives (node, text) for nodes.
+    ``keys``: node, place (of the key in its set) and gram (the key), each node's once.
+    ``sets``: each node once, with n (its set's size) and bits (its bitmap). ``texts_of`` adds
+    their texts to rows with a node.
     """
-    # One shuffle by key serves both counts. Most keys occur once; only the others' rows are
-    # looked at for equal sets.
-    alike = Window.partitionBy("gram")
-    members = (keys.withColumn("rows", F.count("*").over(alike)).where("rows > 1").drop("rows")
-               .distinct().withColumn("n_members", F.count("*").over(alike))
+    members = (keys.withColumn("n_members", F.count("*").over(Window.partitionBy("gram")))
                .where("n_members > 1").checkpoint())
     start = members.withColumn("component", F.col("node"))
     pairs = _candidates(start.join(sets, "node"), percent, tree=True).checkpoint()
@@ -286,13 +296,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     shared_folder(docs.sparkSession)
     texts = text_rows(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
     profiles = _profiles(texts, n, percent, word_counts(texts)).checkpoint()
-    sets = profiles.where("n > 0").dropDuplicates(["node"])
+    # Equal sets count as one from here on, however many there are.
+    sets = profiles.where("n > 0").dropDuplicates(["node"]).checkpoint()
 
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        return texts_at(nodes.join(sets.select("node", "id", "text_hash"), "node"), texts
-                        ).select("node", "text").dropDuplicates(["node"])
+    def texts_of(rows: DataFrame) -> DataFrame:
+        return texts_at(rows.join(sets.select("node", "id", "text_hash"), "node"), texts)
 
-    keys = profiles.select("node", F.posexplode("grams").alias("place", "gram"))
+    keys = sets.select("node", F.posexplode("grams").alias("place", "gram"))
     parts = linked_sets(keys, sets.select("node", "n", "bits"), texts_of, n, percent)
     rows = profiles.select("id", "n", "node").join(parts, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

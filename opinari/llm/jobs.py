@@ -21,6 +21,12 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def with_true_length(docs: DataFrame) -> DataFrame:
+    """The column ``n_chars``, if there is one, brought up to date with changed texts."""
+    kinds = dict(docs.dtypes)
+    return docs.withColumn("n_chars", F.length("text").cast(kinds["n_chars"])) if "n_chars" in kinds else docs
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all documents whose three-word shingles are at least 90 per cent alike."""
     return jaccard_join.near_duplicates(documents(spark, data_dir), n=3, percent=90)
@@ -28,12 +34,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that repeat a passage of an earlier one."""
-    return line_dedup.remove_repeated_lines(documents(spark, data_dir))
+    return with_true_length(line_dedup.remove_repeated_lines(documents(spark, data_dir)))
 
 
 def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the paragraphs that an earlier one has, exactly or nearly."""
-    return paragraph_dedup.remove_repeated_paragraphs(documents(spark, data_dir))
+    return with_true_length(paragraph_dedup.remove_repeated_paragraphs(documents(spark, data_dir)))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,22 +78,25 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
         per_language: int = 600, centres: int = 4) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each language, picked by hash.
+    """Learn from about ``per_language`` different texts of each language, picked by hash, or from
+    all if there are fewer.
 
-    Rows without a text or a language are left out. A limit is half the least cosine of
-    the sample's texts to their own language's centres. A model without any labelled text
+    Rows without a text or a language are left out. A limit is a third of the cosine to their own
+    language's centres that all but one in a hundred of the sample's texts exceed. A model without any labelled text
     finds every text undetermined and rejects only those without letters.
     """
     small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "lang IS NOT NULL AND text IS NOT NULL").where(has_letter(F.col("text")))
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().toLocalIterator()}
+    different = F.approx_count_distinct(F.xxhash64("text"))
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(different.alias("n")).toLocalIterator()}
     if not counts:
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1),
                              np.ones(BUCKETS, np.float32))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (
-        lang, per_language / n)))[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / (1 << 30) < share)
+        lang, per_language / max(n, 1))))[F.col("lang")]
+    sample = rows.where(F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1 << 30)) / (1 << 30) < share
+                        ).dropDuplicates(["lang", "text"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -122,7 +125,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
             units = unit_rows(matrix(group), idf)
             own = clusters(units, centres)
             return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [c.tobytes() for c in own],
-                                 "least": float((units @ own.T).max(axis=1).min())})
+                                 "least": float(np.quantile((units @ own.T).max(axis=1), 0.01))})
 
         found = features.groupBy("lang").applyInPandas(
             centre, "lang string, centre binary, least double").collect()
@@ -131,7 +134,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     found.sort(key=lambda r: (r.lang, r.centre))
     return LanguageModel([r.lang for r in found],
                          np.array([np.frombuffer(r.centre, np.float32) for r in found]),
-                         np.array([r.least / 2 for r in found]), idf)
+                         np.array([r.least / 3 for r in found]), idf)
 
 
 def has_letter(text: Column) -> Column:

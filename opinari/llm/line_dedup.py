@@ -2,7 +2,7 @@
 document already.
 
 Every run of three consecutive lines is hashed. Of the runs that occur more than once
-anywhere, all but the first are removed, by merging the lines that they cover.
+anywhere, all but the first are removed, by merging the words that they cover.
 
 Runs of 50 words are treated alike, wherever they begin and however their lines are broken.
 There is one at almost every word, so only some shorter runs are hashed at first, chosen by
@@ -17,22 +17,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinari.llm.jaccard_join import texts_at
-from opinari.llm.textbytes import WHITE_SPACE, flat, hashes, run_hashes, runs, slices, text_rows
+from opinari.llm.textbytes import (WHITE_SPACE, flat, hashes, run_hashes, runs, shingles, slices,
+                                   span_hashes, text_rows)
 from opinari.session import shared_folder
 
 WINDOW = 3
 #: Words of a passage that is removed whatever its lines are.
 PASSAGE = 50
 #: Words of the shorter runs that are looked up first.
-ANCHOR = 25
+ANCHOR = 15
 
 _WORD = re.compile(r"[^\t-\r ]+")
-_LONG = rf"^[\t-\r ]*+(?:[^\t-\r ]++[\t-\r ]++){{{PASSAGE - 1}}}[^\t-\r ]"
-_SPAN = "struct<start:int,end:int>"
+#: What a run is looked up by: its hash, and its number of words. That is 0 for the shorter
+#: runs, and negative for whole texts.
+_KEY = ["h", "size"]
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -41,58 +43,115 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     number of lines that were removed or lost a part.
 
     The first occurrence is that of the smallest ``id_col`` (null before all), then the
-    earliest place. Blank lines are passed over when windows are formed and stay in the text;
-    lines are compared without the white space around them, and runs of 50 words without
-    regard to any white space. Texts of fewer than three lines and 50 words, null and empty
-    texts stay as they are. Rows with equal id and text count as one document and are
-    treated alike. An input column named n_removed is replaced.
+    earliest place; it stays whole if only its own document repeats it. Blank lines are passed
+    over when windows are formed and stay in the text; lines and runs of 50 words are compared
+    without regard to the kind and amount of white space. Texts of fewer than three lines and
+    50 words, null and empty texts stay as they are. Rows with equal id and text count as one
+    document and are treated alike. An input column named n_removed is replaced.
 
     ``by_lines`` and ``by_words`` say which runs are removed, those of lines, of words or both.
     """
     shared_folder(docs.sparkSession)
     names = [c for c in docs.columns if c.lower() != "n_removed"]
     text = F.col(f"`{text_col}`")
-    rows = docs.select(*(f"`{c}`" for c in names), F.xxhash64(text).alias("__text"))
+    texts = text_rows(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    kind = texts.schema["id"].dataType.simpleString()
+    columns = f"id {kind}, text_hash long, h long, size int, places array<int>"
 
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.trim(F.translate(line, "\t\r", "  ")).alias("line"))),
-        lambda s: s["line"] != "")
-
-    def window(i: Column) -> Column:
-        run = [F.get("__lines", i + k) for k in range(WINDOW)]
-        text = [s["line"] for s in run]
-        return F.struct(F.xxhash64(*text).alias("h"), F.xxhash64(F.lit(1), *text).alias("g"),
-                        F.array(*(s["at"] for s in run)).alias("at"))
-
-    # One occurrence of each window: where it lies, and two hashes that stand for its text.
-    windows = (rows.select(F.col(f"`{id_col}`").alias("__id"), "__text", lines.alias("__lines"))
-               .where(F.size("__lines") >= WINDOW)
-               .select("__id", "__text", F.explode(F.transform(
-                   F.sequence(F.lit(0), F.size("__lines") - WINDOW), window)).alias("w"))
-               .select("__id", "__text", "w.*"))
-    place = F.struct("__id", "__text", "at")
-    repeated = windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("n")
-                                             ).where("n > 1").drop("n")
-    found = (windows.join(repeated, ["h", "g"]).where(~place.eqNullSafe(F.col("first")))
-             .select("__id", "__text", "at", F.lit(None).cast(_SPAN).alias("span"))
-             .where(F.lit(by_lines)))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            h, ends, lines = _words(batch)
+            n_lines = np.diff(np.searchsorted(lines, ends))
+            long = (by_lines & (n_lines >= WINDOW)) | (by_words & (np.diff(ends) >= PASSAGE))
+            yield _rows(batch, ends, ends[:-1][long], batch.column("text_hash").to_numpy()[long].view(np.uint64),
+                        -np.diff(ends)[long])
+            if by_lines:
+                yield _rows(batch, ends, *_line_windows(h, ends, lines))
+            if by_words:
+                yield _rows(batch, ends, *anchors(h, ends), 0)
+
+    # Most runs occur once. They are only counted, and then left out where they are found.
+    found = texts.mapInArrow(find, columns)
+    found = found.join(_repeated(found), _KEY).checkpoint()
+    spans = _later_spans(found.where("size != 0"))
     if by_words:
-        found = found.union(_repeated_words(text_rows(docs, id_col, text_col)))
-    removed = found.groupBy("__id", F.col("__text").alias("__same")).agg(
-        F.array_distinct(F.flatten(F.collect_set("at"))).alias("__lines"),
+        spans = spans.union(_repeated_words(texts, found.where("size = 0"), columns))
+    removed = spans.groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__same")).agg(
         F.collect_set("span").alias("__spans"))
 
     # Only the texts that change are handed to Python.
-    rest = F.udf(_without, "text string, n int", useArrow=False)(
-        F.when(F.col("__same").isNotNull(), text), "__lines", "__spans")
+    rows = docs.select(*(f"`{c}`" for c in names), F.xxhash64(text).alias("__text"))
+    changed = F.col("__same").isNotNull()
+    rest = F.arrow_udf(_without, "text string, n int")(F.when(changed, text), "__spans")
     return (rows.join(removed, F.col(f"`{id_col}`").eqNullSafe(F.col("__id"))
                       & (F.col("__text") == F.col("__same")), "left")
             .withColumn("__rest", rest)
-            .select(*(F.when(F.col("__same").isNull(), text).otherwise(F.col("__rest.text")).alias(c)
+            .select(*(F.when(changed, F.col("__rest.text")).otherwise(text).alias(c)
                       if c == text_col else F.col(f"`{c}`") for c in names),
                     F.coalesce("__rest.n", F.lit(0)).alias("n_removed")))
 
 
+def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every word as it is written, where each text's words begin, and the first word
+    of each line that isn't blank."""
+    data, offsets = flat(batch.column("text"))
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64)
+    starts, stops = runs(~WHITE_SPACE[data], offsets)
+    ends = np.searchsorted(starts, offsets)
+    first = np.searchsorted(starts, np.flatnonzero(data == 10))
+    lines = np.unique(np.r_[ends[:-1], first])
+    return hashes(data, starts, stops), ends, lines[lines < len(starts)]
+
+
+def _line_windows(h: np.ndarray, ends: np.ndarray, lines: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of WINDOW lines begins, its hash and its number of words."""
+    stops = np.r_[lines[1:], len(h)]
+    value = shingles(span_hashes(h, lines, stops), WINDOW)
+    text = np.searchsorted(ends, lines, side="right")
+    whole = np.flatnonzero(text[:len(value)] == text[len(lines) - len(value):])
+    return lines[whole], value[whole], stops[whole + WINDOW - 1] - lines[whole]
+
+
+def _rows(batch: pa.RecordBatch, ends: np.ndarray, at: np.ndarray, h: np.ndarray,
+          size: np.ndarray | int) -> pa.RecordBatch:
+    """One row for each text and hash, however often the text repeats itself. ``at`` are places
+    in the words of all texts."""
+    doc = np.searchsorted(ends, at, side="right") - 1
+    order = np.lexsort((h, doc))
+    doc, h, at, size = doc[order], h[order], at[order], np.broadcast_to(size, len(at))[order]
+    new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (h[1:] != h[:-1])][:len(doc)])
+    return pa.RecordBatch.from_arrays([
+        batch.column("id").take(pa.array(doc[new])), batch.column("text_hash").take(pa.array(doc[new])),
+        pa.array(h[new].view(np.int64)), pa.array(size[new].astype(np.int32)),
+        pa.ListArray.from_arrays(pa.array(np.r_[new, len(doc)].astype(np.int32)),
+                                 pa.array((at - ends[doc]).astype(np.int32)))],
+        ["id", "text_hash", "h", "size", "places"])
+
+
+def _repeated(found: DataFrame) -> DataFrame:
+    """The runs that occur more than once, with their ``first`` place. Those of equal texts
+    count once: such texts are repeated as a whole."""
+    own = F.struct("id")
+    place = F.struct("id", "text_hash", F.get("places", F.lit(0)).alias("at"))
+    return found.groupBy(*_KEY).agg(
+        F.min(place).alias("first"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"),
+        F.min(own).alias("from"), F.max(own).alias("to"), F.max(F.size("places")).alias("n")
+    ).where("low != high OR n > 1 OR (size < 0 AND from != to)").select(*_KEY, "first")
+
+
+def _later_spans(found: DataFrame) -> DataFrame:
+    """``span``: the words (counted in the text) that each run covers, but for its first
+    occurrence."""
+    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    size = F.abs("size")
+    spans = F.transform("places", lambda at: F.struct(
+        F.greatest(at, F.col("kept")).alias("start"), (at + F.col("n")).alias("end")))
+    return (found.withColumns({"n": size, "kept": F.when(same, F.col("first.at") + size).otherwise(0)})
+            .select("id", "text_hash", F.explode(spans).alias("span")).where("span.start < span.end"))
+
+
 def _slide(least: Callable, values: np.ndarray, width: int) -> np.ndarray:
     """``least`` (np.minimum or np.maximum) of each run of ``width`` values."""
     size = 1
@@ -119,37 +178,11 @@ def anchors(h: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chosen, values[chosen]
 
 
-def _repeated_words(texts: DataFrame) -> DataFrame:
-    """Words (``span``, counted in the text) that lie in a later occurrence of PASSAGE words.
-
-    Words that the first occurrence covers too are left out.
-    """
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    columns = f"id {kind}, text_hash long, h long, places array<int>"
-
-    def rows_at(batch: pa.RecordBatch, ends: np.ndarray, at: np.ndarray, h: np.ndarray
-                ) -> pa.RecordBatch:
-        """One row for each text and hash, however often the text repeats itself."""
-        doc = np.searchsorted(ends, at, side="right") - 1
-        order = np.lexsort((h, doc))
-        doc, h, at = doc[order], h[order], at[order]
-        new = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (h[1:] != h[:-1])][:len(doc)])
-        return pa.RecordBatch.from_arrays([
-            batch.column("id").take(pa.array(doc[new])),
-            batch.column("text_hash").take(pa.array(doc[new])), pa.array(h[new].view(np.int64)),
-            pa.ListArray.from_arrays(pa.array(np.r_[new, len(doc)].astype(np.int32)),
-                                     pa.array((at - ends[doc]).astype(np.int32)))],
-            ["id", "text_hash", "h", "places"])
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            h, ends = _words(batch)
-            yield rows_at(batch, ends, *anchors(h, ends))
-
+def _repeated_words(texts: DataFrame, anchored: DataFrame, columns: str) -> DataFrame:
+    """The spans of later occurrences of PASSAGE words, around the runs in ``anchored``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            h, ends = _words(batch)
+            h, ends, _ = _words(batch)
             places = batch.column("places")
             doc = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
             at = places.flatten().to_numpy() + ends[doc]
@@ -157,69 +190,40 @@ def _repeated_words(texts: DataFrame) -> DataFrame:
             np.add.at(inside, np.maximum(at - PASSAGE + ANCHOR, ends[doc]), 1)
             np.add.at(inside, np.minimum(at, ends[doc + 1] - PASSAGE) + 1, -1)
             at = np.flatnonzero(np.cumsum(inside) > 0)
-            yield rows_at(batch, ends, at, run_hashes(h, PASSAGE)[at])
-
-    # Of texts that occur whole under several ids, only the first is looked into.
-    long = texts.where(F.col("text").rlike(_LONG)).select("id", "text_hash")
-    whole = long.groupBy("text_hash").agg(F.min(F.struct("id")).alias("first"), F.count("*").alias("n")
-                                          ).where("n > 1").drop("n")
-    copies = long.join(whole, "text_hash").where(~F.col("id").eqNullSafe(F.col("first.id"))).select(
-        "id", "text_hash", F.lit(None).cast("array<int>"),
-        F.struct(F.lit(0).alias("start"), F.lit((1 << 31) - 1).alias("end")).alias("span"))
-
-    chosen = texts.mapInArrow(choose, columns)
-    common = chosen.groupBy("h").agg(
-        F.min("text_hash").alias("low"), F.max("text_hash").alias("high"),
-        F.max(F.size("places")).alias("n")).where("low != high OR n > 1").select("h")
-    places = chosen.join(common, "h").groupBy("text_hash").agg(
-        F.min(F.struct("id")).alias("first"), F.flatten(F.collect_set("places")).alias("places")
-    ).select("first.id", "text_hash", "places")
-    found = texts_at(places, texts).select("id", "text_hash", "text", "places").dropDuplicates(
-        ["id", "text_hash"]).mapInArrow(compare, columns)
-
-    # The words of a common passage begin many runs, so no task gets many rows of one hash.
-    found = found.withColumn("first", F.min(F.struct("id", "text_hash", F.get("places", F.lit(0)).alias("at"))
-                                            ).over(Window.partitionBy("h")))
-    same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    kept = F.when(same, F.col("first.at") + PASSAGE).otherwise(0)
-    spans = F.transform("places", lambda at: F.struct(
-        F.greatest(at, F.col("kept")).alias("start"), (at + PASSAGE).alias("end")))
-    return found.where(~same | (F.size("places") > 1)).withColumn("kept", kept).select(
-        "id", "text_hash", F.lit(None).cast("array<int>"), F.explode(spans).alias("span")
-    ).where("span.start < span.end").union(copies)
-
-
-def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word as it is written, and where each text's words begin."""
-    data, offsets = flat(batch.column("text"))
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    starts, ends = runs(~WHITE_SPACE[data], offsets)
-    return hashes(data, starts, ends), np.searchsorted(starts, offsets)
-
-
-def _without(text: str | None, lines: list[int], spans: list) -> tuple[str, int] | None:
-    """The text without some lines and words, and how many lines were removed or cut."""
-    if text is None:
-        return None
-    kept, n, at, lines = [], 0, 0, set(lines)
-    gone = bytearray(len(_WORD.findall(text)) if spans else 0)
-    for start, end in spans:
-        gone[start:end] = b"\1" * (min(end, len(gone)) - start)
-    for i, line in enumerate(text.split("\n")):
-        places = [m.span() for m in _WORD.finditer(line)] if spans else []
+            yield _rows(batch, ends, at, run_hashes(h, PASSAGE)[at], PASSAGE)
+
+    # Of equal texts, only the first is looked into.
+    places = anchored.groupBy("text_hash").agg(
+        F.min(F.struct("id")).alias("own"), F.flatten(F.collect_set("places")).alias("places")
+    ).select("own.id", "text_hash", "places")
+    found = texts_at(places, texts).select("id", "text_hash", "text", "places").mapInArrow(
+        compare, columns).checkpoint()
+    return _later_spans(found.join(_repeated(found), _KEY))
+
+
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without some words, and how many lines were removed or cut."""
+    return pa.array([text and _cut(text, own) for text, own in zip(texts.to_pylist(), spans.to_pylist())],
+                    pa.struct([("text", pa.string()), ("n", pa.int32())]))
+
+
+def _cut(text: str, spans: list[dict]) -> dict:
+    kept, n, at = [], 0, 0
+    gone = bytearray(len(_WORD.findall(text)))
+    for span in spans:
+        gone[span["start"]:span["end"]] = b"\1" * (span["end"] - span["start"])
+    for line in text.split("\n"):
+        places = [m.span() for m in _WORD.finditer(line)]
         left = [k for k in range(len(places)) if not gone[at + k]]
         at += len(places)
-        if i in lines or (places and not left):
-            n += 1
-        elif len(left) == len(places):
+        n += len(left) < len(places)
+        if len(left) == len(places):
             kept.append(line)
-        else:
-            n += 1
+        elif left:
             cuts = [k for k in range(1, len(left)) if left[k] != left[k - 1] + 1]
             kept.append(" ".join(line[places[left[a]][0]:places[left[b - 1]][1]]
                                  for a, b in zip([0, *cuts], [*cuts, len(left)])))
-    return "\n".join(kept), n
+    return {"text": "\n".join(kept), "n": n}
 
 
 def without_lines(rows: DataFrame, removed: DataFrame, names: list[str], id_col: str,

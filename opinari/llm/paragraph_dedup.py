@@ -45,10 +45,10 @@ def remove_repeated_paragraphs(docs: DataFrame, n: int = 5, percent: int = 80,
                                least_words: int = 20, recall: float = 0.99,
                                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns, the text without repeated paragraphs, and two more columns:
-    ``n_removed`` paragraphs, and ``kept_in``, the ids of the documents that keep their like.
+    ``n_removed`` lines, and ``kept_in``, the ids of the documents that keep their like.
 
-    Paragraphs are lines of at least ``least_words`` words; shorter ones, null and empty texts
-    stay as they are. The first place is that of the smallest id (null before all), then the
+    Paragraphs are lines of at least ``least_words`` words, and all shorter ones between two of
+    them together, if they have as many. What is shorter still, null and empty texts stay as they are. The first place is that of the smallest id (null before all), then the
     earliest line; null ids aren't listed. Rows with equal id and text count as one document and are treated alike.
     Input columns with the new names are replaced.
     """
@@ -67,44 +67,51 @@ def remove_repeated_paragraphs(docs: DataFrame, n: int = 5, percent: int = 80,
             # Places of equal start are empty texts; the last of them is the one with words.
             doc = np.searchsorted(offsets[:-1], starts, side="right") - 1
             line = np.arange(len(starts)) - np.searchsorted(starts, offsets[:-1][doc], side="right") + 1
-            long = np.flatnonzero(np.diff(ends) >= least_words)
+            # Short lines that follow one another are one paragraph.
+            short = np.diff(ends) < least_words
+            joined = short[1:] & short[:-1] & (doc[1:] == doc[:-1])
+            first = np.flatnonzero(np.r_[True, ~joined][:len(starts)])
+            last = np.r_[first[1:], len(starts)] - 1
+            n_words = ends[last + 1] - ends[first]
+            long = first[n_words >= least_words]
+            last, n_words = last[n_words >= least_words], n_words[n_words >= least_words]
             inside = np.zeros(len(h) + 1, np.int64)
-            np.add.at(inside, ends[:-1][long], 1)
-            np.add.at(inside, ends[1:][long], -1)
+            np.add.at(inside, ends[long], 1)
+            np.add.at(inside, ends[last + 1], -1)
             h = h[np.cumsum(inside)[:-1] > 0]
-            grams, ends = ngram_sets(h, np.r_[0, np.cumsum(np.diff(ends)[long])], n, counts)
+            grams, ends = ngram_sets(h, np.r_[0, np.cumsum(n_words)], n, counts)
             node, bitmaps = sketches(grams, ends, parts=4)
             keys = band_keys(grams, ends, bands)
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(doc[long])),
                 batch.column("text_hash").take(pa.array(doc[long])),
-                pa.array(line[long].astype(np.int32)), pa.array(np.diff(ends)), pa.array(node),
+                pa.array(line[long].astype(np.int32)), pa.array(line[last].astype(np.int32)),
+                pa.array(np.diff(ends)), pa.array(node),
                 pa.array(bitmaps, pa.binary()), pa.ListArray.from_arrays(
                     pa.array(np.arange(len(node) + 1, dtype=np.int32) * bands),
                     pa.array(keys.ravel().view(np.int64)))],
-                ["id", "text_hash", "line", "n", "node", "bits", "grams"])
+                ["id", "text_hash", "line", "last", "n", "node", "bits", "grams"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(sketch, f"id {kind}, text_hash long, line int, n long, node long, "
+    found = texts.mapInArrow(sketch, f"id {kind}, text_hash long, line int, last int, n long, node long, "
                                      "bits binary, grams array<long>").checkpoint()
-    sets = found.dropDuplicates(["node"])
+    sets = found.dropDuplicates(["node"]).checkpoint()
 
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        places = nodes.join(sets.select("node", "id", "text_hash", "line"), "node")
-        return texts_at(places, texts).select(
-            "node", F.get(F.split("text", "\n"), F.col("line")).alias("text")
-        ).dropDuplicates(["node"])
+    def texts_of(rows: DataFrame) -> DataFrame:
+        places = rows.join(sets.select("node", "id", "text_hash", "line", "last"), "node")
+        own = F.slice(F.split("text", "\n"), F.col("line") + 1, F.col("last") - F.col("line") + 1)
+        return texts_at(places, texts).withColumn("text", F.array_join(own, "\n"))
 
-    keys = found.select("node", F.lit(0).alias("place"), F.explode("grams").alias("gram"))
+    keys = sets.select("node", F.lit(0).alias("place"), F.explode("grams").alias("gram"))
     parts = linked_sets(keys, sets.select("node", "n", "bits"), texts_of, n, percent)
 
     place = F.struct("id", "text_hash", "line")
-    placed = found.select("id", "text_hash", "line", "node").join(parts, "node", "left").withColumn(
+    placed = found.select("id", "text_hash", "line", "last", "node").join(parts, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     first = placed.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("n")
                                             ).where("n > 1").drop("n")
     removed = (placed.join(first, "component").where(~place.eqNullSafe(F.col("first")))
                .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__same"))
-               .agg(F.collect_set("line").alias("__removed"),
+               .agg(F.flatten(F.collect_set(F.sequence("line", "last"))).alias("__removed"),
                     F.sort_array(F.collect_set("first.id")).alias("kept_in")))
     return without_lines(rows, removed, names, id_col, text_col)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 #: Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: Rows that Spark hands to Python at a time; thousands of whole texts would take much memory.
 BATCH_ROWS = 500
 
@@ -122,6 +122,13 @@ def shingles(h: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
+def span_hashes(h: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of entries, whatever its length."""
+    power, inverse = _power(len(h) + 1)
+    sums = np.r_[np.uint64(0), np.cumsum(h * power[:-1], dtype=np.uint64)]
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def run_hashes(h: np.ndarray, k: int) -> np.ndarray:
     """Like shingles, with other hashes, in a time that does not grow with k."""
     power, inverse = _power(len(h))

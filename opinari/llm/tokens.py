@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from opinari.llm.textbytes import LOWER, WHITE_SPACE, hashes, runs
 
 #: Words kept per Python worker, and the longest that is kept, in bytes.
-KEPT_WORDS, KEPT_LENGTH = 400_000, 60
+KEPT_WORDS, KEPT_LENGTH = 150_000, 60
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")

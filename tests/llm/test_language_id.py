@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from opinari.llm import language_id
-from tests.llm.rows import empty_documents, odd_documents
+from tests.llm.rows import empty_documents, odd_documents, prose
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
@@ -20,3 +20,12 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert by_id[101].rejected and by_id[101].lang_pred in model.languages
     assert odd.where(~F.col("score").between(0, 1)).count() == 0
     assert language_id.predict(empty_documents(spark), model).count() == 0
+
+
+def test_copies_of_one_text_neither_hide_a_language_nor_crowd_the_sample(spark):
+    one = "una sola frase que se repite muchas veces"
+    rows = [(one, "es")] * 5000 + [(prose(i, 40), "en") for i in range(30)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    for part in (table, table.where("lang = 'es'")):
+        found = language_id.predict(part, language_id.fit(part)).where("lang != lang_pred OR rejected")
+        assert found.count() == 0

@@ -6,7 +6,8 @@ from tests.llm.rows import empty_documents, odd_documents, prose
 
 
 def expected(docs):
-    """Whole texts in id order: a run of three lines seen before is marked for removal."""
+    """Whole texts in id order: a run of three lines seen before is marked for removal, but for
+    lines of the first such run."""
     seen, out = {}, []
     runs = []
     for doc in sorted({(d.doc_id is not None, d.doc_id or 0, d.text or "") for d in docs}):
@@ -16,8 +17,8 @@ def expected(docs):
             seen.setdefault(runs[-1][0], (doc, runs[-1][2]))
     gone = {}
     for key, doc, at in runs:
-        if seen[key] != (doc, at):
-            gone.setdefault(doc, set()).update(at)
+        first, lines = seen[key]
+        gone.setdefault(doc, set()).update(set(at) - set(lines if first == doc else ()))
     for d in docs:
         marked = gone.get((d.doc_id is not None, d.doc_id or 0, d.text or ""), set())
         kept = None if d.text is None else "\n".join(
@@ -38,6 +39,12 @@ def test_equals_brute_force(spark):
     assert line_dedup.remove_repeated_lines(empty_documents(spark)).count() == 0
 
 
+def test_a_first_occurrence_stays_whole(spark):
+    texts = ["same\nsame\nsame\nsame", "x\ny\nz\nx\ny\nz\nown"]
+    out = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(odd_documents(spark, texts)).collect()}
+    assert out[100] == "same\nsame\nsame" and out[101] == "x\ny\nz\nown"
+
+
 def test_removes_long_passages_whatever_their_lines_are(spark):
     passage, wrapped = prose(20, 50), prose(21, 70).split()
     folded = [" ".join(wrapped[:33]), " ".join(wrapped[33:])]

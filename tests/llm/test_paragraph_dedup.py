@@ -52,3 +52,12 @@ def test_equals_brute_force(spark):
         assert set(r.kept_in or ()) == kept_in.get(key, set())
     assert shingles("a b", 5) and paragraph_dedup.remove_repeated_paragraphs(
         empty_documents(spark)).count() == 0
+
+
+def test_short_lines_count_together(spark):
+    words = prose(7, 60).split()
+    wrapped = "\n".join(" ".join(words[i:i + 6]) for i in range(0, 60, 6))
+    texts = [f"{prose(8, 30)}\n{wrapped}\n{prose(9, 30)}", f"{wrapped}\n\nend\n{prose(10, 30)}", "end"]
+    out = {r.doc_id: r.text for r in
+           paragraph_dedup.remove_repeated_paragraphs(odd_documents(spark, texts)).collect()}
+    assert out[100] == texts[0] and out[101] == prose(10, 30) and out[102] == "end"
