@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinari.llm import decontaminate, jaccard_join, language_id, line_dedup, packing
-from opinari.llm.jobs import vocabulary
+from opinari.llm.jobs import vocabulary, with_true_length
 from opinari.session import new_folder, shared_folder
 
 
@@ -24,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop runs of lines that an earlier document has, and documents of which nothing is left."""
     found = line_dedup.remove_repeated_lines(docs, by_words=False)
-    return found.where("n_removed = 0 OR trim(text) != ''").select(docs.columns)
+    return with_true_length(found.where("n_removed = 0 OR trim(text) != ''").select(docs.columns))
 
 
 def by_text(docs: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def drop_contaminated_and_passages(spark: SparkSession, docs: DataFrame, data_di
     """
     clean = drop_contaminated(spark, docs, data_dir)
     found = line_dedup.remove_repeated_lines(clean, by_lines=False)
-    return found.where("n_removed = 0 OR trim(text) != ''").select(docs.columns)
+    return with_true_length(found.where("n_removed = 0 OR trim(text) != ''").select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
