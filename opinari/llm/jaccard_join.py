@@ -214,17 +214,33 @@ def _verified(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: i
     """The pairs with whether their texts' sets are similar enough.
 
     Each text b is sent to its partner a, whose own text goes there once for about
-    PARTNERS pairs. So texts move once per pair at most.
+    PARTNERS pairs. So texts move once per pair at most, compressed.
     """
     partners = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
     pairs = pairs.join(partners, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
     sent = pairs.select("a", "part", F.col("b").alias("node")).union(
         pairs.select("a", "part", F.col("a").alias("node")).distinct())
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(x or "").encode() for x in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("a", "part", "node")), pa.array(map(len, texts), pa.int64()),
+                 pa.array([pa.compress(x, "zstd", asbytes=True) for x in texts], pa.binary())],
+                ["a", "part", "node", "size", "packed"])
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [pa.decompress(x, n, "zstd", asbytes=True).decode() for x, n in zip(
+                batch.column("packed").to_pylist(), batch.column("size").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("a", "part", "node")), pa.array(texts, pa.string())],
+                ["a", "part", "node", "text"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat_counts = np.zeros(1 << 16, np.int64)
         place, own = None, np.zeros(0, np.uint64)
-        for batch in slices(batches):
+        for batch in slices(unpacked(batches)):
             grams, ends = ngram_sets(*words(*flat(batch.column("text")), WHITE_SPACE), n, flat_counts)
             left, right, alike = [], [], []
             for k, (a, part, node) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("a", "part", "node")))):
@@ -242,7 +258,9 @@ def _verified(pairs: DataFrame, texts_of: Callable[[DataFrame], DataFrame], n: i
                 [pa.array(left, pa.int64()), pa.array(right, pa.int64()), pa.array(alike, pa.bool_())],
                 ["a", "b", "alike"])
 
-    return (texts_of(sent).select("a", "part", "node", "text").repartition("a", "part")
+    return (texts_of(sent).select("a", "part", "node", "text")
+            .mapInArrow(packed, "a long, part long, node long, size long, packed binary")
+            .repartition("a", "part")
             .sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
             .mapInArrow(compare, "a long, b long, alike boolean").checkpoint())
 

@@ -33,8 +33,8 @@ ANCHOR = 15
 
 _WORD = re.compile(r"[^\t-\r ]+")
 #: What a run is looked up by: its hash, and its number of words. That is 0 for the shorter
-#: runs, and negative for whole texts.
-_KEY = ["h", "size"]
+#: runs, and WHOLE, which no text's end is beyond, for whole texts.
+_KEY, WHOLE = ["h", "size"], -(1 << 30)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -63,8 +63,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             h, ends, lines = _words(batch)
             n_lines = np.diff(np.searchsorted(lines, ends))
             long = (by_lines & (n_lines >= WINDOW)) | (by_words & (np.diff(ends) >= PASSAGE))
-            yield _rows(batch, ends, ends[:-1][long], batch.column("text_hash").to_numpy()[long].view(np.uint64),
-                        -np.diff(ends)[long])
+            yield _rows(batch, ends, ends[:-1][long], batch.column("text_hash").to_numpy()[long].view(np.uint64), WHOLE)
             if by_lines:
                 yield _rows(batch, ends, *_line_windows(h, ends, lines))
             if by_words:
@@ -72,7 +71,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Most runs occur once. They are only counted, and then left out where they are found.
     found = texts.mapInArrow(find, columns)
-    found = found.join(_repeated(found), _KEY).checkpoint()
+    found = found.join(_repeated(found).union(_repeated_texts(texts)), _KEY).checkpoint()
     spans = _later_spans(found.where("size != 0"))
     if by_words:
         spans = spans.union(_repeated_words(texts, found.where("size = 0"), columns))
@@ -133,23 +132,29 @@ def _rows(batch: pa.RecordBatch, ends: np.ndarray, at: np.ndarray, h: np.ndarray
 def _repeated(found: DataFrame) -> DataFrame:
     """The runs that occur more than once, with their ``first`` place. Those of equal texts
     count once: such texts are repeated as a whole."""
-    own = F.struct("id")
     place = F.struct("id", "text_hash", F.get("places", F.lit(0)).alias("at"))
-    return found.groupBy(*_KEY).agg(
-        F.min(place).alias("first"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"),
-        F.min(own).alias("from"), F.max(own).alias("to"), F.max(F.size("places")).alias("n")
-    ).where("low != high OR n > 1 OR (size < 0 AND from != to)").select(*_KEY, "first")
+    return found.where("size >= 0").groupBy(*_KEY).agg(
+        F.min(F.when(F.col("size") > 0, place)).alias("first"), F.min("text_hash").alias("low"),
+        F.max("text_hash").alias("high"), F.max(F.size("places")).alias("n")
+    ).where("low != high OR n > 1").select(*_KEY, "first")
+
+
+def _repeated_texts(texts: DataFrame) -> DataFrame:
+    """The same for whole texts, whose hash is looked up with the size WHOLE."""
+    return texts.groupBy(F.col("text_hash").alias("h")).agg(
+        F.min(F.struct("id", "text_hash", F.lit(0).alias("at"))).alias("first"), F.count("*").alias("n")
+    ).where("n > 1").select("h", F.lit(WHOLE).alias("size"), "first")
 
 
 def _later_spans(found: DataFrame) -> DataFrame:
     """``span``: the words (counted in the text) that each run covers, but for its first
-    occurrence."""
+    occurrence, as the first one's number and, in the low 32 bits, that after the last."""
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
     size = F.abs("size")
-    spans = F.transform("places", lambda at: F.struct(
-        F.greatest(at, F.col("kept")).alias("start"), (at + F.col("n")).alias("end")))
+    spans = F.transform("places", lambda at: F.when(at + F.col("n") > F.col("kept"), F.shiftleft(
+        F.greatest(at, F.col("kept")).cast("long"), 32) + at + F.col("n")))
     return (found.withColumns({"n": size, "kept": F.when(same, F.col("first.at") + size).otherwise(0)})
-            .select("id", "text_hash", F.explode(spans).alias("span")).where("span.start < span.end"))
+            .select("id", "text_hash", F.explode(spans).alias("span")).where("span IS NOT NULL"))
 
 
 def _slide(least: Callable, values: np.ndarray, width: int) -> np.ndarray:
@@ -207,11 +212,12 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
                     pa.struct([("text", pa.string()), ("n", pa.int32())]))
 
 
-def _cut(text: str, spans: list[dict]) -> dict:
+def _cut(text: str, spans: list[int]) -> dict:
     kept, n, at = [], 0, 0
     gone = bytearray(len(_WORD.findall(text)))
     for span in spans:
-        gone[span["start"]:span["end"]] = b"\1" * (span["end"] - span["start"])
+        start, end = span >> 32, min(span & 0xFFFFFFFF, len(gone))
+        gone[start:end] = b"\1" * (end - start)
     for line in text.split("\n"):
         places = [m.span() for m in _WORD.finditer(line)]
         left = [k for k in range(len(places)) if not gone[at + k]]
