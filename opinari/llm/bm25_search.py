@@ -1,8 +1,9 @@
 """Exact BM25 search for the best documents, with an inverted index and block maxima.
 
-Each shard of the corpus has its own inverted index, which also keeps, for each term and each
-block of documents, the largest score that the term gives there. A query adds up these maxima
-first and then scores only blocks that can still reach its best results (block-max WAND).
+Each shard of the corpus has its own inverted index, which keeps, for each frequent term and
+each small block of documents, the largest score that the term gives there. A query adds these
+maxima to what its rare terms give, and then scores only blocks that can still reach its best
+results (block-max WAND). The maxima are added up as matrix products, many queries at once.
 Scores use document frequencies and lengths of the whole corpus, so that the shards' results
 merge exactly.
 """
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinari.llm.textbytes import NOT_ALPHANUMERIC, flat, slices, text_rows, words
+from opinari.llm.textbytes import NOT_ALPHANUMERIC, flat, mix, slices, text_rows, words
 from opinari.session import shared_folder
 
 K1, B = 1.2, 0.75
 #: Documents in a block.
-BLOCK = 64
+BLOCK = 2
+#: Terms in more than one of so many documents count as frequent.
+FREQUENT = 16
 #: Postings in a shard's index, and terms of all queries that are searched for at a time.
 SHARD_POSTINGS, QUERY_TERMS = 4_000_000, 1_000_000
 
@@ -38,44 +41,101 @@ def term_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 class Shard:
-    """The inverted index of some documents."""
+    """The inverted index of some documents.
+
+    Rare terms have lists of documents. Frequent terms have a matrix of their scores in every
+    document, and one of their largest scores in every block. Documents with the same least
+    hash stand side by side, so that blocks hold similar texts and their maxima tell more.
+    """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, terms: np.ndarray, docs: np.ndarray,
-                 counts: np.ndarray, mean_length: float) -> None:
-        self.ids, self.n_blocks = ids, -(-len(ids) // BLOCK)
-        self.terms, self.starts = np.unique(terms, return_index=True)
-        self.docs = docs
+                 counts: np.ndarray, mean_length: float, k: int) -> None:
+        first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
+        ids, lengths = ids[docs[first]], lengths[docs[first]]
+        ends = np.r_[first[1:], len(docs)]
+        h = mix(terms)
+        marks = (np.minimum.reduceat(h, first),
+                 np.add.reduceat(mix(h + counts.astype(np.uint64)), first), lengths)
+        order = np.lexsort((ids, *marks[::-1]))
+        fresh = np.r_[True, np.any([m[order][1:] != m[order][:-1] for m in marks], axis=0)]
+        copy = np.arange(len(order)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+        order = order[copy < k]  # of equal texts, only those with the k smallest ids can be found
+
+        posting, doc = _ranges(first[order], ends[order], np.arange(len(order)))
+        terms, counts = terms[posting], counts[posting]
+        self.ids, self.n_blocks = ids[order], -(-len(order) // BLOCK)
+        self.ends = np.r_[0, np.cumsum((ends - first)[order])]
         self.scores = counts * (K1 + 1) / (
-            counts + K1 * (1 - B + B * lengths[docs] / max(mean_length, 1e-9)))
-        block = docs // BLOCK
-        first = np.flatnonzero(np.r_[True, (terms[1:] != terms[:-1]) | (block[1:] != block[:-1])])
-        self.cells = np.r_[first, len(docs)]  # postings of one term in one block
-        self.block, self.most = block[first], np.maximum.reduceat(self.scores, first)
-        self.cell_starts = np.r_[np.searchsorted(first, self.starts), len(first)]
-
-    def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents, by score and then id, and their scores."""
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        known = self.terms[at] == terms
-        at, weights = at[known], weights[known]
-        cell, weight = _ranges(self.cell_starts[at], self.cell_starts[at + 1], weights)
-        bound = np.bincount(self.block[cell], self.most[cell] * weight, self.n_blocks)
-        order = np.argsort(-bound, kind="stable")
-        total, least, done, step = np.zeros(len(self.ids)), 0.0, 0, 2
-        while done < len(order) and bound[order[done]] > 0 and bound[order[done]] >= least:
-            chosen = np.zeros(self.n_blocks, bool)
-            chosen[order[done:done + step]] = True
-            chosen &= bound >= least
-            inside = chosen[self.block[cell]]
-            posting, w = _ranges(self.cells[cell[inside]], self.cells[cell[inside] + 1],
-                                 weight[inside])
-            total += np.bincount(self.docs[posting], self.scores[posting] * w, len(self.ids))
-            if len(total) > k:  # a little less, for sums that round differently
-                least = np.partition(total, -k)[-k] * (1 - 1e-9)
-            done, step = done + step, step * 4
-        found = np.flatnonzero((total > 0) & (total >= least))
-        found = found[np.lexsort((self.ids[found], -total[found]))][:k]
-        return self.ids[found], total[found]
+            counts + K1 * (1 - B + B * lengths[order][doc] / max(mean_length, 1e-9)))
+
+        by_term = np.argsort(terms)
+        ordered = terms[by_term]
+        fresh = np.r_[True, ordered[1:] != ordered[:-1]]
+        self.starts = np.r_[np.flatnonzero(fresh), len(terms)]
+        self.terms = ordered[fresh]
+        self.term = np.empty(len(terms), np.int32)
+        self.term[by_term] = np.cumsum(fresh) - 1
+        self.listed, self.listed_scores = doc[by_term], self.scores[by_term]
+        frequent = np.diff(self.starts) * FREQUENT > len(order)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.single = np.zeros((self.n_blocks * BLOCK, frequent.sum()), np.float32)
+        inside = frequent[self.term]
+        self.single[doc[inside], self.row[self.term[inside]]] = self.scores[inside]
+        self.most = self.single.reshape(self.n_blocks, BLOCK, -1).max(axis=1).T.copy()
+
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int
+               ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query's terms and weights the ``k`` best documents, by score and then id,
+        and their scores."""
+        for start in range(0, len(queries), 64):
+            known = []
+            for terms, weights in queries[start:start + 64]:
+                at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+                same = self.terms[at] == terms
+                known.append((at[same].astype(np.int32), weights[same]))
+            factors = np.zeros((len(known), len(self.most)), np.float32)
+            for i, (at, weights) in enumerate(known):
+                frequent = self.row[at] >= 0
+                factors[i, self.row[at[frequent]]] = weights[frequent]
+            for (at, weights), factor, most in zip(known, factors, factors @ self.most):
+                yield self.best(at, weights, factor, most, k)
+
+    def best(self, at: np.ndarray, weights: np.ndarray, factor: np.ndarray, most: np.ndarray,
+             k: int) -> tuple[np.ndarray, np.ndarray]:
+        """One query's result. ``factor`` has the weights of the frequent terms, ``most`` what
+        these can give in each block."""
+        rare = self.row[at] < 0
+        posting, weight = _ranges(self.starts[at[rare]], self.starts[at[rare] + 1], weights[rare])
+        total = np.bincount(self.listed[posting], self.listed_scores[posting] * weight,
+                            self.n_blocks * BLOCK)
+        bound = most + np.maximum.reduceat(total, np.arange(0, len(total), BLOCK))
+        found, size, least = [np.zeros((0, 2))], k, 0.0
+        while True:  # the most promising blocks first, then more and more of the others
+            left = np.flatnonzero((bound > 0) & (bound >= least))
+            if not len(left):
+                break
+            if len(left) > size:
+                left = left[np.argpartition(-bound[left], size)[:size]]
+            doc = (left[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            found.append(np.c_[doc, total[doc] + self.sums(doc, factor)])
+            bound[left], size = 0, size * 4
+            sums = np.concatenate([f[:, 1] for f in found])
+            if len(sums) > k:  # a little less, as single precision rounds sums
+                least = np.partition(sums, -k)[-k] * (1 - 1e-3)
+        doc, sums = np.concatenate(found).T
+        doc = doc[(sums > 0) & (sums >= least)].astype(np.int64)
+
+        # What is left is summed up once more in full precision.
+        exact = np.zeros(len(doc))
+        for i, (start, end) in enumerate(zip(self.ends[doc], self.ends[doc + 1])):
+            place = np.minimum(start + np.searchsorted(self.term[start:end], at), end - 1)
+            exact[i] = np.sum((self.scores[place] * weights)[self.term[place] == at])
+        order = np.lexsort((self.ids[doc], -exact))[:k]
+        return self.ids[doc[order]], exact[order]
+
+    def sums(self, docs: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        """What the frequent terms give in single documents."""
+        return self.single[docs] @ factor
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +162,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row() -> pa.RecordBatch:
             ids, lengths, terms, docs, counts = (np.concatenate(x) for x in zip(*held))
-            order = np.lexsort((docs, terms))
-            columns = (ids, lengths.astype(np.int32), terms[order], docs[order].astype(np.int32),
-                       counts[order].astype(np.int32))
+            columns = (ids, lengths.astype(np.int32), terms, docs.astype(np.int32),
+                       counts.astype(np.int32))
             return pa.RecordBatch.from_arrays(
                 [pa.array([c.tobytes()], pa.binary()) for c in columns]
                 + [pa.array([len(ids)]), pa.array([int(lengths.sum())])],
@@ -161,8 +220,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows if sent.value else 0):
-                    shard = Shard(*arrays(batch, i), mean_length)
-                    hits = [shard.best(terms, weights, k) for _, terms, weights in sent.value]
+                    shard = Shard(*arrays(batch, i), mean_length, k)
+                    hits = list(shard.search([q[1:] for q in sent.value], k))
                     query = np.repeat([q for q, _, _ in sent.value], [len(x) for x, _ in hits])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(query), *(pa.array(np.concatenate(x)) for x in zip(*hits))],

@@ -1,6 +1,8 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from opinari.llm import bm25_search
@@ -40,6 +42,24 @@ def test_equals_scoring_every_document(spark, monkeypatch, postings, terms):
     assert not rows[8] and not rows[9] and len(rows[10]) == 7
 
 
+def test_scores_few_blocks_and_finds_copies_with_the_smallest_ids(monkeypatch):
+    texts = [f"{prose(i, 60)} topic{i % 50} about{i % 50} name{i % 50}" for i in range(2000)]
+    texts += [texts[7]] * 500
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    docs, terms, counts, lengths = bm25_search.term_counts(batch)
+    ids = np.arange(len(texts))[::-1].copy()
+    shard = bm25_search.Shard(ids, lengths, terms, docs, counts, lengths.mean(), 10)
+    looked_at, sums = [], shard.sums
+    monkeypatch.setattr(shard, "sums", lambda d, f: looked_at.append(len(d)) or sums(d, f))
+    of = {t: np.log1p((len(texts) - n + .5) / (n + .5)) for t, n in zip(*np.unique(terms, return_counts=True))}
+    queries = [(t, np.array([of[x] for x in t])) for t in (terms[docs == i] for i in range(40))]
+    found = list(shard.search(queries, 10))
+    assert sum(looked_at) < .2 * len(queries) * len(texts)
+    assert found[7][0].tolist() == list(range(10))
+    for i, (best, _) in enumerate(found):
+        assert i == 7 or best[0] == len(texts) - 1 - i
+
+
 def test_empty_tables(spark):
     queries = spark.createDataFrame([(1, "wind")], "query_id long, text string")
     assert bm25_search.search(empty_documents(spark), queries).count() == 0
