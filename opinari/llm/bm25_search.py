@@ -53,35 +53,39 @@ class Shard:
         first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
         ids, lengths = ids[docs[first]], lengths[docs[first]]
         ends = np.r_[first[1:], len(docs)]
-        h = mix(terms)
-        marks = (np.minimum.reduceat(h, first),
-                 np.add.reduceat(mix(h + counts.astype(np.uint64)), first), lengths)
+        marks = (np.minimum.reduceat(mix(terms), first),
+                 np.add.reduceat(mix(mix(terms) + counts.astype(np.uint64)), first), lengths)
         order = np.lexsort((ids, *marks[::-1]))
         fresh = np.r_[True, np.any([m[order][1:] != m[order][:-1] for m in marks], axis=0)]
         copy = np.arange(len(order)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
         order = order[copy < k]  # of equal texts, only those with the k smallest ids can be found
 
-        posting, doc = _ranges(first[order], ends[order], np.arange(len(order)))
-        terms, counts = terms[posting], counts[posting]
+        posting, doc = _ranges(first[order], ends[order], np.arange(len(order), dtype=np.int32))
+        terms, self.counts = terms[posting], counts[posting]
+        del posting
         self.ids, self.n_blocks = ids[order], -(-len(order) // BLOCK)
         self.ends = np.r_[0, np.cumsum((ends - first)[order])]
-        self.scores = counts * (K1 + 1) / (
-            counts + K1 * (1 - B + B * lengths[order][doc] / max(mean_length, 1e-9)))
+        self.damping = K1 * (1 - B + B * lengths[order] / max(mean_length, 1e-9))
 
         by_term = np.argsort(terms)
-        ordered = terms[by_term]
-        fresh = np.r_[True, ordered[1:] != ordered[:-1]]
+        terms = terms[by_term]
+        fresh = np.r_[True, terms[1:] != terms[:-1]]
         self.starts = np.r_[np.flatnonzero(fresh), len(terms)]
-        self.terms = ordered[fresh]
+        self.terms = terms[fresh]
         self.term = np.empty(len(terms), np.int32)
-        self.term[by_term] = np.cumsum(fresh) - 1
-        self.listed, self.listed_scores = doc[by_term], self.scores[by_term]
+        self.term[by_term] = np.cumsum(fresh, dtype=np.int32) - 1
+        del terms
+        self.listed, listed_counts = doc[by_term], self.counts[by_term].astype(np.float32)
+        del by_term, doc
+        self.scores = listed_counts * np.float32(K1 + 1) / (
+            listed_counts + self.damping.astype(np.float32)[self.listed])
         frequent = np.diff(self.starts) * FREQUENT > len(order)
         self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
         self.single = np.zeros((self.n_blocks * BLOCK, frequent.sum()), np.float32)
-        inside = frequent[self.term]
-        self.single[doc[inside], self.row[self.term[inside]]] = self.scores[inside]
-        self.most = self.single.reshape(self.n_blocks, BLOCK, -1).max(axis=1).T.copy()
+        for row, term in enumerate(np.flatnonzero(frequent)):
+            inside = slice(self.starts[term], self.starts[term + 1])
+            self.single[self.listed[inside], row] = self.scores[inside]
+        self.most = np.maximum.reduceat(self.single, np.arange(0, len(self.single), BLOCK)).T.copy()
 
     def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int
                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -106,7 +110,7 @@ class Shard:
         these can give in each block."""
         rare = self.row[at] < 0
         posting, weight = _ranges(self.starts[at[rare]], self.starts[at[rare] + 1], weights[rare])
-        total = np.bincount(self.listed[posting], self.listed_scores[posting] * weight,
+        total = np.bincount(self.listed[posting], self.scores[posting] * weight,
                             self.n_blocks * BLOCK)
         bound = most + np.maximum.reduceat(total, np.arange(0, len(total), BLOCK))
         found, size, least = [np.zeros((0, 2))], k, 0.0
@@ -129,7 +133,8 @@ class Shard:
         exact = np.zeros(len(doc))
         for i, (start, end) in enumerate(zip(self.ends[doc], self.ends[doc + 1])):
             place = np.minimum(start + np.searchsorted(self.term[start:end], at), end - 1)
-            exact[i] = np.sum((self.scores[place] * weights)[self.term[place] == at])
+            n = self.counts[place]
+            exact[i] = np.sum((n * (K1 + 1) / (n + self.damping[doc[i]]) * weights)[self.term[place] == at])
         order = np.lexsort((self.ids[doc], -exact))[:k]
         return self.ids[doc[order]], exact[order]
 
