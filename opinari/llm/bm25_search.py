@@ -27,7 +27,7 @@ BLOCK = 2
 #: Terms in more than one of so many documents count as frequent.
 FREQUENT = 16
 #: Postings in a shard's index, and terms of all queries that are searched for at a time.
-SHARD_POSTINGS, QUERY_TERMS = 4_000_000, 1_000_000
+SHARD_POSTINGS, QUERY_TERMS = 1_000_000, 1_000_000
 
 
 def term_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -166,22 +166,22 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row() -> pa.RecordBatch:
-            ids, lengths, terms, docs, counts = (np.concatenate(x) for x in zip(*held))
-            columns = (ids, lengths.astype(np.int32), terms, docs.astype(np.int32),
-                       counts.astype(np.int32))
             return pa.RecordBatch.from_arrays(
-                [pa.array([c.tobytes()], pa.binary()) for c in columns]
-                + [pa.array([len(ids)]), pa.array([int(lengths.sum())])],
+                [pa.array([b"".join(x)], pa.binary()) for x in zip(*held)]
+                + [pa.array([n_docs]), pa.array([n_words])],
                 [*names, "n_docs", "n_words"])
 
-        held, n_docs, n_postings = [], 0, 0
+        held, n_docs, n_words, n_postings = [], 0, 0, 0
         for batch in slices(batches):
             doc, term, count, length = term_counts(batch)
-            held.append((batch.column("id").to_numpy(), length, term, doc + n_docs, count))
-            n_docs, n_postings = n_docs + batch.num_rows, n_postings + len(doc)
+            held.append((batch.column("id").to_numpy().tobytes(), length.astype(np.int32).tobytes(),
+                         term.tobytes(), (doc + n_docs).astype(np.int32).tobytes(),
+                         count.astype(np.int32).tobytes()))
+            n_docs, n_words = n_docs + batch.num_rows, n_words + int(length.sum())
+            n_postings += len(doc)
             if n_postings >= SHARD_POSTINGS:
                 yield row()
-                held, n_docs, n_postings = [], 0, 0
+                held, n_docs, n_words, n_postings = [], 0, 0, 0
         if n_postings:
             yield row()
 
