@@ -87,10 +87,10 @@ class Shard:
             self.single[self.listed[inside], row] = self.scores[inside]
         self.most = np.maximum.reduceat(self.single, np.arange(0, len(self.single), BLOCK)).T.copy()
 
-    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int
+    def search(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, least: np.ndarray
                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query's terms and weights the ``k`` best documents, by score and then id,
-        and their scores."""
+        and their scores. Those below the query's entry in ``least`` may be left out."""
         for start in range(0, len(queries), 64):
             known = []
             for terms, weights in queries[start:start + 64]:
@@ -101,11 +101,12 @@ class Shard:
             for i, (at, weights) in enumerate(known):
                 frequent = self.row[at] >= 0
                 factors[i, self.row[at[frequent]]] = weights[frequent]
-            for (at, weights), factor, most in zip(known, factors, factors @ self.most):
-                yield self.best(at, weights, factor, most, k)
+            for (at, weights), factor, most, enough in zip(
+                    known, factors, factors @ self.most, least[start:start + 64]):
+                yield self.best(at, weights, factor, most, k, enough)
 
     def best(self, at: np.ndarray, weights: np.ndarray, factor: np.ndarray, most: np.ndarray,
-             k: int) -> tuple[np.ndarray, np.ndarray]:
+             k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
         """One query's result. ``factor`` has the weights of the frequent terms, ``most`` what
         these can give in each block."""
         rare = self.row[at] < 0
@@ -113,7 +114,8 @@ class Shard:
         total = np.bincount(self.listed[posting], self.scores[posting] * weight,
                             self.n_blocks * BLOCK)
         bound = most + np.maximum.reduceat(total, np.arange(0, len(total), BLOCK))
-        found, size, least = [np.zeros((0, 2))], k, 0.0
+        # A little less in comparisons, as single precision rounds sums.
+        found, size, least = [np.zeros((0, 2))], k, least * (1 - 1e-3)
         while True:  # the most promising blocks first, then more and more of the others
             left = np.flatnonzero((bound > 0) & (bound >= least))
             if not len(left):
@@ -124,8 +126,8 @@ class Shard:
             found.append(np.c_[doc, total[doc] + self.sums(doc, factor)])
             bound[left], size = 0, size * 4
             sums = np.concatenate([f[:, 1] for f in found])
-            if len(sums) > k:  # a little less, as single precision rounds sums
-                least = np.partition(sums, -k)[-k] * (1 - 1e-3)
+            if len(sums) > k:
+                least = max(least, np.partition(sums, -k)[-k] * (1 - 1e-3))
         doc, sums = np.concatenate(found).T
         doc = doc[(sums > 0) & (sums >= least)].astype(np.int64)
 
@@ -223,14 +225,20 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
              np.log1p((size - np.array(r.df) + 0.5) / (np.array(r.df) + 0.5))) for r in block])
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            queries = [q[1:] for q in sent.value]
+            best, least = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries), np.zeros(len(queries))
             for batch in batches:
-                for i in range(batch.num_rows if sent.value else 0):
+                for i in range(batch.num_rows if queries else 0):
                     shard = Shard(*arrays(batch, i), mean_length, k)
-                    hits = list(shard.search([q[1:] for q in sent.value], k))
-                    query = np.repeat([q for q, _, _ in sent.value], [len(x) for x, _ in hits])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(query), *(pa.array(np.concatenate(x)) for x in zip(*hits))],
-                        ["query", "id", "score"])
+                    for q, hits in enumerate(shard.search(queries, k, least)):
+                        ids, scores = (np.concatenate(x) for x in zip(best[q], hits))
+                        order = np.lexsort((ids, -scores))[:k]
+                        best[q] = ids[order], scores[order]
+                        least[q] = scores[order[-1]] if len(order) == k else 0
+            if queries:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat([q for q, _, _ in sent.value], [len(x) for x, _ in best])),
+                     *(pa.array(np.concatenate(x)) for x in zip(*best))], ["query", "id", "score"])
 
         return shards.mapInArrow(find, "query long, id long, score double")
 

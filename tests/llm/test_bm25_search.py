@@ -53,7 +53,7 @@ def test_scores_few_blocks_and_finds_copies_with_the_smallest_ids(monkeypatch):
     monkeypatch.setattr(shard, "sums", lambda d, f: looked_at.append(len(d)) or sums(d, f))
     of = {t: np.log1p((len(texts) - n + .5) / (n + .5)) for t, n in zip(*np.unique(terms, return_counts=True))}
     queries = [(t, np.array([of[x] for x in t])) for t in (terms[docs == i] for i in range(40))]
-    found = list(shard.search(queries, 10))
+    found = list(shard.search(queries, 10, np.zeros(len(queries))))
     assert sum(looked_at) < .2 * len(queries) * len(texts)
     assert found[7][0].tolist() == list(range(10))
     for i, (best, _) in enumerate(found):
