@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from opinari.llm import decontaminate, jaccard_join, language_id, line_dedup, packing
 from opinari.llm.jobs import vocabulary, with_true_length
-from opinari.session import new_folder, shared_folder
+from opinari.session import freed_shuffles, new_folder, saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the document with the smallest id (null before all) of each group of near
     duplicates; of several texts under that id, the one with the smallest hash."""
     kept = jaccard_join.near_duplicates(by_text(docs)).where("doc_id = component_id").select(
-        F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, is_same("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+        F.xxhash64("doc_id.doc_id", "doc_id.text_hash").alias("__key")).distinct()
+    # Both steps deal rows out by the key, so that texts move once.
+    rows = docs.withColumn("__key", F.xxhash64("doc_id", F.xxhash64("text")))
+    return rows.join(kept, "__key", "left_semi").dropDuplicates(["__key", "doc_id", "text"]).drop("__key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = decontaminate.with_contamination(
         decontaminate.find_benchmark_text(by_text(docs), benchmark))
-    shared_folder(spark)
-    dropped = found.where("contaminated").select(F.col("doc_id").alias("dropped")).checkpoint()
+    dropped = saved(found.where("contaminated").select(F.col("doc_id").alias("dropped")))
     return docs.join(dropped, is_same("dropped"), "left_anti")
 
 
@@ -86,6 +87,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
         path = new_folder(spark, name.replace(" ", "-"))
-        stage(spark, rows, data_dir).write.parquet(path)
+        with freed_shuffles(spark):
+            stage(spark, rows, data_dir).write.parquet(path)
         rows = spark.read.parquet(path)
     return rows

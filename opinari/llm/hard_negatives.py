@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opinari.session import shared_folder
+from opinari.session import saved, shared_folder
 
 #: Rows in a part, anchors in a block, and rows that are scored at a time.
 PART, ANCHORS, STEP = 4096, 128, 512
@@ -120,10 +120,10 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, n_positives: int =
                     + [pa.array([len(planes)])], ["part", "ids", "labels", "planes", "bits"])
 
     # Rows are dealt out evenly, whatever their ids and labels are.
-    parts = (rows.withColumn("part", F.monotonically_increasing_id() % n_parts).groupBy("part")
-             .agg(F.sort_array(F.collect_list(F.struct("id", "label", "vector"))).alias("rows"))
-             .mapInArrow(index, "part long, ids binary, labels binary, planes binary, bits long")
-             .repartition(n_parts, "part").checkpoint())
+    parts = saved(rows.withColumn("part", F.monotonically_increasing_id() % n_parts).groupBy("part")
+                  .agg(F.sort_array(F.collect_list(F.struct("id", "label", "vector"))).alias("rows"))
+                  .mapInArrow(index, "part long, ids binary, labels binary, planes binary, bits long")
+                  .repartition(n_parts, "part"))
 
     def scored(asked: DataFrame, positives: bool) -> DataFrame:
         """What each part of the rows has for each block of anchors."""

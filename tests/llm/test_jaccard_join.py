@@ -49,6 +49,21 @@ def test_equals_all_pairs(spark, monkeypatch, n, percent, block):
         docs.collect(), n, percent)
 
 
+def test_long_texts_that_share_little_are_not_compared_word_for_word(spark, monkeypatch):
+    compared, verified = [], jaccard_join._verified
+
+    def counted(pairs, *rest):
+        compared.extend(pairs.collect())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    texts = [f"{prose(900 + i, 3000)} a line that all of them have" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    out = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert out == {**{i: i for i in range(6)}, 6: 0}
+    assert len(compared) == 1
+
+
 def test_empty_table(spark):
     assert jaccard_join.near_duplicates(empty_documents(spark)).count() == 0
 
