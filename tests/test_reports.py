@@ -265,3 +265,23 @@ def test_accuracy_per_day_of_labelled_records(spark):
         "at timestamp, label string, sentiment string, confidence double")
     assert {tuple(r) for r in R.daily_accuracy(scored, "at").collect()} == {
         (day, 3, 2, 1, 0.5, 0.75), (day + dt.timedelta(days=1), 1, 0, 0, None, None)}
+
+
+def test_compaction_searches_no_path_for_each_record(spark, tmp_path):
+    from opinari.sources import log
+
+    rows = spark.range(3).selectExpr("string(id) AS prediction_id", "'text' AS text", "'neutral' AS sentiment",
+                                     "0.5D AS confidence", "timestamp_seconds(id) AS scored_at")
+    log.append_records(rows, f"{tmp_path}/log")
+
+    def plan():
+        found = log._with_batches(spark, f"{tmp_path}/log", log.LOG_SCHEMA)
+        assert found.count() == 3
+        return found._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "regexp" not in plan()
+    for _ in range(2):  # the second attempt replaces the first one
+        log.write_batch(rows, f"{tmp_path}/other", "stream-a", 7)
+    found = log._with_batches(spark, f"{tmp_path}/other", log.LOG_SCHEMA)
+    assert {r["__batch"] for r in found.collect()} == {"stream-a/batch-000000000007"} and found.count() == 3
+    assert "substring_index" in found._jdf.queryExecution().optimizedPlan().toString()
