@@ -6,8 +6,8 @@ anywhere, all but the first are removed, by merging the words that they cover.
 
 Runs of 50 words are treated alike, wherever they begin and however their lines are broken.
 There is one at almost every word, so only some shorter runs are hashed at first, chosen by
-their content in such a way that equal passages have an equal one. Only around those that
-occur more than once all runs of 50 words are compared.
+their content in such a way that equal passages have an equal one. Runs of 50 words are only
+compared if theirs occurs more than once, and they move together with it, in one row.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,8 @@ _KEY, WHOLE = ["h", "size"], -(1 << 30)
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          by_lines: bool = True, by_words: bool = True) -> DataFrame:
+                          by_lines: bool = True, by_words: bool = True,
+                          within: bool = True) -> DataFrame:
     """All rows and columns, the text without repeated passages, and ``n_removed``, the
     number of lines that were removed or lost a part.
 
@@ -50,6 +52,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     document and are treated alike. An input column named n_removed is replaced.
 
     ``by_lines`` and ``by_words`` say which runs are removed, those of lines, of words or both.
+    Without ``within``, runs stay that no earlier document has, though their own repeats them.
     """
     shared_folder(docs.sparkSession)
     names = [c for c in docs.columns if c.lower() != "n_removed"]
@@ -72,9 +75,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Most runs occur once. They are only counted, and then left out where they are found.
     found = texts.mapInArrow(find, columns)
     found = saved(found.join(_repeated(found).union(_repeated_texts(texts)), _KEY))
-    spans = _later_spans(found.where("size != 0"))
+    spans = _later_spans(found.where("size != 0"), within)
     if by_words:
-        spans = spans.union(_repeated_words(texts, found.where("size = 0"), columns))
+        spans = spans.union(_repeated_words(texts, found.where("size = 0"), within))
     removed = spans.groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__same")).agg(
         F.collect_set("span").alias("__spans"))
 
@@ -146,14 +149,14 @@ def _repeated_texts(texts: DataFrame) -> DataFrame:
     ).where("n > 1").select("h", F.lit(WHOLE).alias("size"), "first")
 
 
-def _later_spans(found: DataFrame) -> DataFrame:
+def _later_spans(found: DataFrame, within: bool) -> DataFrame:
     """``span``: the words (counted in the text) that each run covers, but for its first
     occurrence, as the first one's number and, in the low 32 bits, that after the last."""
     same = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
     size = F.abs("size")
     spans = F.transform("places", lambda at: F.when(at + F.col("n") > F.col("kept"), F.shiftleft(
         F.greatest(at, F.col("kept")).cast("long"), 32) + at + F.col("n")))
-    return (found.withColumns({"n": size, "kept": F.when(same, F.col("first.at") + size).otherwise(0)})
+    return (found.where(F.lit(within) | ~same).withColumns({"n": size, "kept": F.when(same, F.col("first.at") + size).otherwise(0)})
             .select("id", "text_hash", F.explode(spans).alias("span")).where("span IS NOT NULL"))
 
 
@@ -183,27 +186,75 @@ def anchors(h: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return chosen, values[chosen]
 
 
-def _repeated_words(texts: DataFrame, anchored: DataFrame, columns: str) -> DataFrame:
+def _passages(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The runs of PASSAGE words whose least run of ANCHOR words begins at one of ``places``, a
+    row for each such place: the hash of the shorter run, where the first long one begins, and
+    the hashes of all."""
+    h, ends, _ = _words(batch)
+    doc = np.repeat(np.arange(batch.num_rows), batch.column("places").value_lengths().to_numpy())
+    wanted = np.zeros(len(h), bool)
+    wanted[batch.column("places").flatten().to_numpy() + ends[doc]] = True
+    values = run_hashes(h, ANCHOR)
+    least = _slide(lambda a, b: np.where(values[b] < values[a], b, a), np.arange(len(values)),
+                   PASSAGE - ANCHOR + 1)
+    last = np.repeat(ends[1:], np.diff(ends))[:len(least)]
+    at = np.flatnonzero(wanted[least] & (np.arange(len(least)) + PASSAGE <= last))
+    new = np.flatnonzero(np.diff(least[at], prepend=-1))
+    doc = np.searchsorted(ends, at[new], side="right") - 1
+    return pa.RecordBatch.from_arrays([
+        batch.column("id").take(pa.array(doc)), batch.column("text_hash").take(pa.array(doc)),
+        pa.array(values[least[at[new]]].view(np.int64)), pa.array((at[new] - ends[doc]).astype(np.int32)),
+        pa.ListArray.from_arrays(pa.array(np.r_[new, len(at)].astype(np.int32)),
+                                 pa.array(run_hashes(h, PASSAGE)[at].view(np.int64)))],
+        ["id", "text_hash", "h", "at", "runs"])
+
+
+def _repeated_words(texts: DataFrame, anchored: DataFrame, within: bool) -> DataFrame:
     """The spans of later occurrences of PASSAGE words, around the runs in ``anchored``."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            h, ends, _ = _words(batch)
-            places = batch.column("places")
-            doc = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
-            at = places.flatten().to_numpy() + ends[doc]
-            inside = np.zeros(len(h) + 1, np.int64)
-            np.add.at(inside, np.maximum(at - PASSAGE + ANCHOR, ends[doc]), 1)
-            np.add.at(inside, np.minimum(at, ends[doc + 1] - PASSAGE) + 1, -1)
-            at = np.flatnonzero(np.cumsum(inside) > 0)
-            yield _rows(batch, ends, at, run_hashes(h, PASSAGE)[at], PASSAGE)
-
-    # Of equal texts, only the first is looked into.
+            if pc.sum(pc.binary_length(batch.column("text"))).as_py():
+                yield _passages(batch)
+
+    def later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first place of each run that belongs to the last shorter run, which may go on.
+        known = np.zeros((4, 0), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            n = batch.column("runs").value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(n)), n)
+            at = batch.column("at").to_numpy()[row] + np.arange(len(row)) - (np.cumsum(n) - n)[row]
+            rows = np.c_[known, np.stack([
+                batch.column("h").to_numpy()[row], batch.column("runs").flatten().to_numpy(),
+                batch.column("text_hash").to_numpy()[row], at])]
+            _, first, which = np.unique(rows[1], return_index=True, return_inverse=True)
+            first = first[which]
+            own = rows[2] == rows[2][first]
+            start = np.maximum(rows[3], np.where(own, rows[3][first] + PASSAGE, 0))
+            gone = (start < rows[3] + PASSAGE) & (first != np.arange(len(first))) & (within | ~own)
+            old = known.shape[1]
+            known = rows[:, (first == np.arange(len(first))) & (rows[0] == rows[0, -1])]
+            # Runs that begin at one word after the other give one span.
+            k = np.flatnonzero(gone[old:])
+            new = np.flatnonzero(np.r_[True, (np.diff(k) != 1) | (np.diff(row[k]) != 0)][:len(k)])
+            if len(k):
+                ends = at[k[np.r_[new[1:], len(k)] - 1]] + PASSAGE
+                spans = np.minimum.reduceat(start[old:][k], new) << 32 | ends
+                took = pa.array(row[k[new]])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(took), batch.column("text_hash").take(took), pa.array(spans)],
+                    ["id", "text_hash", "span"])
+
+    # Of equal texts, only the first is looked into, so that a text's hash stands for its row.
     places = anchored.groupBy("text_hash").agg(
         F.min(F.struct("id")).alias("own"), F.flatten(F.collect_set("places")).alias("places")
     ).select("own.id", "text_hash", "places")
-    found = saved(texts_at(places, texts).select("id", "text_hash", "text", "places").mapInArrow(
-        compare, columns))
-    return _later_spans(found.join(_repeated(found), _KEY))
+    kind = texts.schema["id"].dataType.simpleString()
+    return saved(texts_at(places, texts).select("id", "text_hash", "text", "places")
+                 .mapInArrow(passages, f"id {kind}, text_hash long, h long, at int, runs array<long>")
+                 .repartition("h").sortWithinPartitions("h", "id", "text_hash", "at")
+                 .mapInArrow(later, f"id {kind}, text_hash long, span long"))
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:

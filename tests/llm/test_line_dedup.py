@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from opinari.llm import line_dedup
 from tests.llm.rows import empty_documents, odd_documents, prose
 
@@ -84,3 +86,16 @@ def test_equals_all_runs_of_fifty_words(spark):
     assert expected != {100 + i: t for i, t in enumerate(texts)}
     out = line_dedup.remove_repeated_lines(odd_documents(spark, texts)).collect()
     assert {x.doc_id: x.text for x in out if (x.doc_id or 0) >= 100} == expected
+
+
+def test_long_runs_move_together():
+    text = prose(24, 1000)
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text_hash": [3, 4], "text": [text, text]})
+    h, ends, _ = line_dedup._words(batch)
+    at, _ = line_dedup.anchors(h, ends)
+    places = [at[at < 1000].tolist(), (at[at >= 1000] - 1000).tolist()]
+    rows = line_dedup._passages(batch.append_column("places", pa.array(places, pa.list_(pa.int32()))))
+    assert rows.num_rows < 2 * 1000 / 10
+    starts = [(i, a + k) for i, a, runs in zip(*(rows.column(c).to_pylist() for c in ("id", "at", "runs")))
+              for k in range(len(runs))]
+    assert starts == [(i, a) for i in (1, 2) for a in range(951)]
