@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from opinari.llm import (bm25_search, decontaminate, jaccard_join, language_id, line_dedup, packing,
                          paragraph_dedup, secret_scan, sharding, token_files)
-from opinari.session import new_folder
+from opinari.session import freed_shuffles, new_folder
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,19 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the paragraphs that an earlier one has, exactly or nearly."""
-    return with_true_length(paragraph_dedup.remove_repeated_paragraphs(documents(spark, data_dir)))
+    """All documents without the paragraphs that an earlier one has, exactly or nearly, and
+    without any other passage of 50 or more words that an earlier one has.
+
+    Passages come second. Sooner, they would leave pieces of paragraphs that are like no other.
+    """
+    path = new_folder(spark, "paragraphs")
+    with freed_shuffles(spark):
+        paragraph_dedup.remove_repeated_paragraphs(documents(spark, data_dir)).withColumnRenamed(
+            "n_removed", "n_lines").write.parquet(path)
+    found = line_dedup.remove_repeated_lines(spark.read.parquet(path), by_lines=False, within=False)
+    names = [c for c in found.columns if c not in ("n_lines", "kept_in", "n_removed")]
+    return with_true_length(found.select(
+        *names, (F.col("n_lines") + F.col("n_removed")).alias("n_removed"), "kept_in"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from opinari.llm import paragraph_dedup
+from opinari.llm import jobs, paragraph_dedup
 from tests.llm.rows import empty_documents, odd_documents, prose
 from tests.llm.test_jaccard_join import expected, shingles
 
@@ -38,9 +38,9 @@ def test_equals_brute_force(spark):
     first = {int(i): g for i, _, g in groups}
     gone, kept_in = {}, {}
     for i, (doc, at, _) in enumerate(lines):
-        if first[i] != i:
+        known, kept, _ = lines[first[i]][0]
+        if lines[first[i]][0] != doc:
             gone.setdefault(doc, set()).add(at)
-            known, kept, _ = lines[first[i]][0]
             kept_in.setdefault(doc, set()).update([kept] if known else [])
     assert gone
     for r in out.collect():
@@ -61,3 +61,23 @@ def test_short_lines_count_together(spark):
     out = {r.doc_id: r.text for r in
            paragraph_dedup.remove_repeated_paragraphs(odd_documents(spark, texts)).collect()}
     assert out[100] == texts[0] and out[101] == prose(10, 30) and out[102] == "end"
+
+
+def test_a_document_that_repeats_only_itself_stays(spark):
+    texts = [f"{prose(11, 30)}\n{prose(12, 30)}\n{prose(11, 30)}", prose(12, 30), "\n".join([prose(13, 70)] * 3)]
+    out = {r.doc_id: r.text for r in
+           paragraph_dedup.remove_repeated_paragraphs(odd_documents(spark, texts)).collect()}
+    assert out[100] == texts[0] and out[101] == "" and out[102] == texts[2]
+
+
+def test_the_job_removes_passages_inside_other_paragraphs(spark, tmp_path):
+    passage, twice = prose(14, 55), " ".join([prose(15, 60)] * 2)
+    texts = [f"{prose(16, 90)} {passage} {prose(17, 90)}", f"{prose(18, 90)} {passage} {prose(19, 90)}", twice]
+    docs = odd_documents(spark, texts).selectExpr("doc_id", "text", "lang", "length(text) AS n_chars")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.deduplicated_paragraphs(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "text", "lang", "n_chars", "n_removed", "kept_in"]
+    out = {r.doc_id: r for r in found.collect()}
+    assert out[100].text == texts[0] and out[102].text == twice
+    assert (out[101].text, out[101].n_removed) == (f"{prose(18, 90)} {prose(19, 90)}", 1)
+    assert out[101].n_chars == len(out[101].text)
