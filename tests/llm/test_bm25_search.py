@@ -64,3 +64,14 @@ def test_empty_tables(spark):
     queries = spark.createDataFrame([(1, "wind")], "query_id long, text string")
     assert bm25_search.search(empty_documents(spark), queries).count() == 0
     assert bm25_search.search(odd_documents(spark), queries.where("false")).count() == 0
+
+
+def test_looks_up_a_term_once_for_all_queries(monkeypatch):
+    docs, terms, counts, lengths = bm25_search.term_counts(
+        pa.RecordBatch.from_pydict({"text": [prose(i, 60) for i in range(50)]}))
+    shard = bm25_search.Shard(np.arange(50), lengths, terms, docs, counts, lengths.mean(), 10)
+    looked_up, find = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda a, v, *x: looked_up.append(np.size(v)) or find(a, v, *x))
+    queries = [(terms[docs == i % 50], np.ones(np.sum(docs == i % 50))) for i in range(200)]
+    assert all(len(ids) == 10 for ids, _ in shard.search(queries, 10, np.zeros(200)))
+    assert sum(looked_up) == len(np.unique(terms))
