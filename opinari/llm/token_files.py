@@ -38,10 +38,20 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded[full:, :len(ids) - full * RUN] = ids[full * RUN:]
     flat_ids = padded.ravel()
     selector = np.full(len(flat_ids), ESCAPE, np.uint8)
+    most, fits = int(flat_ids.max()), None
     for s in range(13, -1, -1):  # a fuller word fits only where the ones before fit
         count = int(COUNTS[s])
-        wide = np.r_[0, np.cumsum(flat_ids >> np.uint64(60 // count) > 0, dtype=np.int32)]
-        fits = np.flatnonzero(wide[count:] == wide[:-count])
+        bits = 60 // count
+        if most >> bits == 0:  # as everywhere, except at the end, where no word begins
+            selector[:len(flat_ids) - count + 1] = s
+            continue
+        if fits is None or len(fits) * count > len(flat_ids):
+            wide = np.r_[0, np.cumsum(flat_ids >> np.uint64(bits) > 0, dtype=np.int32)]
+            fits = np.flatnonzero(wide[count:] == wide[:-count])
+        else:  # few places are left to look at
+            fits = fits[fits <= len(flat_ids) - count]
+            for k in range(count):
+                fits = fits[flat_ids[fits + k] >> np.uint64(bits) == 0]
         if not len(fits):
             break
         selector[fits] = s

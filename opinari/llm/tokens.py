@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-import struct
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 
 from opinari.llm.textbytes import LOWER, WHITE_SPACE, hashes, runs
 
-#: Words kept per Python worker, and the longest that is kept, in bytes.
-KEPT_WORDS, KEPT_LENGTH = 150_000, 60
+#: Places for words in a Python worker's table (a power of two), and how many ids it keeps
+#: before it starts anew.
+PLACES, KEPT_IDS = 1 << 20, 1 << 22
 
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
@@ -27,12 +28,14 @@ class Encoder:
     """Encodes many texts at once with a vocabulary of the tokenizers library.
 
     For vocabularies that lower the case, drop white space and part letters, digits and
-    punctuation, so that a text's ids are those of its parts one after another. Each
-    distinct part is encoded by the library once and then looked up.
+    punctuation, so that a text's ids are those of its parts one after another. The
+    library encodes a part when it is new, and then it is looked up: its hash says its
+    place in a table, where it stays until another part takes that place.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = t = Tokenizer.from_str(definition)
+        self.model = t.model
         steps, form = t.pre_tokenizer, t.normalizer
         probe = "ab,cd1e22(f.) g"
         if (form is None or steps is None or form.normalize_str("AbZ") != "abz"
@@ -51,15 +54,30 @@ class Encoder:
                          else 1 if chr(b).isalpha() else 3 for b in range(256)], np.uint8)
         self.kind = kind
         self.special = [x.content.lower().encode() for x in t.get_added_tokens_decoder().values()]
-        self.kept: dict[int, bytes] = {}
+        self._forget()
 
-    def _ids(self, part: bytes) -> bytes:
+    def _forget(self) -> None:
+        # Every place has a hash that belongs elsewhere, so that none is found.
+        self.names = ~np.arange(PLACES, dtype=np.uint64)
+        self.begins, self.sizes = np.zeros(PLACES, np.int64), np.zeros(PLACES, np.int64)
+        self.pool, self.used = np.zeros(1 << 16, "<u4"), 0
+
+    def _ids(self, part: bytes) -> list[int]:
         word = part.decode("utf-8", "replace")
         if self.letters and _PLAIN.fullmatch(word):
-            ids = [x.id for x in self.tokenizer.model.tokenize(word.translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+            return [x.id for x in self.model.tokenize(word.translate(self.letters))]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _keep(self, ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ids to the pool: where each part's begin there, and their numbers."""
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        ends = self.used + np.cumsum(sizes)
+        begins, end = ends - sizes, self.used + int(sizes.sum())
+        if end > len(self.pool):
+            self.pool = np.concatenate([self.pool[:self.used], np.zeros(end, "<u4")])
+        self.pool[self.used:end] = np.fromiter(chain.from_iterable(ids), "<u4", end - self.used)
+        self.used = end
+        return begins, sizes
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as UTF-8 bytes end to end, and where each text's ids begin."""
@@ -73,22 +91,26 @@ class Encoder:
         before = np.r_[np.uint8(0), kind[:-1]]
         cut = (kind > 0) & (before > 0) & ((kind != before) | (kind == 2))
         starts, ends = runs(~WHITE_SPACE[low], offsets, cut)
-        names, first, which = np.unique(hashes(low, starts, ends), return_index=True,
-                                        return_inverse=True)
-        if len(self.kept) > KEPT_WORDS:
-            self.kept.clear()
-        parts = list(map(self.kept.get, names.tolist()))
-        for i in [i for i, ids in enumerate(parts) if ids is None]:
-            a, b = int(starts[first[i]]), int(ends[first[i]])
-            parts[i] = self._ids(text[a:b])
-            if b - a <= KEPT_LENGTH:
-                self.kept[int(names[i])] = parts[i]
-        pool = np.frombuffer(b"".join(parts), "<u4")
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        begins = np.cumsum(sizes) - sizes
-        sizes, begins = sizes[which], begins[which]
+        if self.used > KEPT_IDS:
+            self._forget()
+        names = hashes(low, starts, ends)
+        place = (names & np.uint64(PLACES - 1)).astype(np.int64)
+        begins, sizes = self.begins[place], self.sizes[place]
+        new = np.flatnonzero(self.names[place] != names)
+        if len(new):
+            _, first, which = np.unique(names[new], return_index=True, return_inverse=True)
+            first = new[first]
+            found = self._keep([self._ids(text[a:b]) for a, b in zip(
+                starts[first].tolist(), ends[first].tolist())])
+            begins[new], sizes[new] = (x[which] for x in found)
+            # Of several new parts with one place, the last one takes it.
+            _, last = np.unique(place[first][::-1], return_index=True)
+            last = len(first) - 1 - last
+            at = place[first[last]]
+            self.names[at], self.begins[at], self.sizes[at] = (
+                names[first[last]], found[0][last], found[1][last])
         ends = np.r_[0, np.cumsum(sizes)]
-        ids = pool[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids = self.pool[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
         return ids, ends[np.searchsorted(starts, offsets)]
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from opinari.llm import packing, token_files
+from opinari.llm import packing, token_files, tokens
 from opinari.llm.textbytes import flat
 from opinari.llm.tokens import Encoder, read_tokenizer
 from tests.llm.rows import empty_documents, odd_documents, prose
@@ -33,6 +33,20 @@ def test_encoder_equals_the_library(texts):
     assert [found[a:b].tolist() + [1] for a, b in zip(ends, ends[1:])] == [ids(t) for t in texts]
 
 
+def test_words_are_encoded_once_and_stay_right_when_places_run_out(monkeypatch):
+    many = [" ".join(f"{a}{b}{c}" for b in "abcdefgh" for c in "uvwxyz") for a in "mnopqrst"]
+    asked = []
+    for places, kept, most in ((1 << 20, 1 << 22, 384), (64, 500, 10_000)):
+        monkeypatch.setattr(tokens, "PLACES", places)
+        monkeypatch.setattr(tokens, "KEPT_IDS", kept)
+        encode = Encoder(read_tokenizer(VOCABULARY))
+        alone = encode._ids
+        monkeypatch.setattr(encode, "_ids", lambda part: asked.append(part) or alone(part))
+        for text in many * 3:
+            assert encode.encode(*flat(pa.array([text])))[0].tolist() + [1] == ids(text)
+        assert len(asked) <= most
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 1), st.integers(0, 50_000), st.integers(0, 2**64 - 1))),
        st.integers(1, 900))
