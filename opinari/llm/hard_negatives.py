@@ -162,7 +162,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, n_positives: int =
                   .agg(F.collect_list(F.struct(*asked.columns)).alias("anchors"))
                   .withColumn("part", F.explode(F.expr(f"sequence(0L, {n_parts - 1}L)")))
                   .repartition(n_parts, "part"))
-        return parts.join(blocks, "part").mapInArrow(find, ", ".join(f"{c} long" for c in names))
+        return parts.hint("merge").join(blocks, "part").mapInArrow(find, ", ".join(f"{c} long" for c in names))
 
     def ranked(found: DataFrame, k: int) -> DataFrame:
         order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "id")
@@ -172,6 +172,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, n_positives: int =
                                                    ).select("id", "own.*")
     positives = ranked(scored(asked, True), n_positives).groupBy(F.col("anchor_id").alias("id")).agg(
         F.collect_list(F.struct("id", "score")).alias("positives"))
-    found = ranked(scored(asked.join(positives, "id"), False), n_negatives)
+    # Merge joins keep tables that grow with the input out of the driver's memory.
+    found = ranked(scored(asked.hint("merge").join(positives, "id"), False), n_negatives)
     return found.select("anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"),
                         "positive_score", F.col("score").alias("negative_score"))

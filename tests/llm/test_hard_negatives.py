@@ -46,3 +46,13 @@ def test_equals_all_pairs(spark, monkeypatch):
                                    (2, [0.5], 2, ""), (3, [], 2, "")], schema)
     assert [tuple(x) for x in H.mine_hard_negatives(short, F.col("vec_id") == 0).collect()] == [
         (0, 1, 1, 2, 65536, 32768)]
+
+
+def test_no_table_passes_through_the_driver(spark, capsys):
+    rows = [(i, [i % 7 / 4, i % 3 / 4], i % 3) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    found = H.mine_hard_negatives(table, F.col("vec_id") % 5 == 0)
+    assert sorted(tuple(x) for x in found.collect()) == brute_force(rows)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
