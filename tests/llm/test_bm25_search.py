@@ -60,6 +60,22 @@ def test_scores_few_blocks_and_finds_copies_with_the_smallest_ids(monkeypatch):
         assert i == 7 or best[0] == len(texts) - 1 - i
 
 
+def test_shards_are_searched_with_the_scores_of_earlier_ones(spark, monkeypatch):
+    known = spark.sparkContext.accumulator(0)
+
+    class Watched(bm25_search.Shard):
+        def search(self, queries, k, least):
+            known.add(int(least.min() > 0))
+            return super().search(queries, k, least)
+
+    monkeypatch.setattr(bm25_search, "Shard", Watched)
+    docs = spark.createDataFrame([(i, f"common {prose(i, 20)}") for i in range(90)],
+                                 "doc_id long, text string").repartition(30)
+    found = bm25_search.search(docs, docs.where("doc_id < 5").withColumnRenamed("doc_id", "query_id"), 1)
+    assert {(r.query_id, r.doc_id) for r in found.collect()} == {(i, i) for i in range(5)}
+    assert known.value == 30 - spark.sparkContext.defaultParallelism
+
+
 def test_empty_tables(spark):
     queries = spark.createDataFrame([(1, "wind")], "query_id long, text string")
     assert bm25_search.search(empty_documents(spark), queries).count() == 0
